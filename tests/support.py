@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
@@ -57,7 +59,7 @@ def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:
     """A DataFrame of rows in the form that ``arrow_table`` takes."""
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
 def write_tables(folder: Path, **tables: Iterable[Sequence | dict]) -> str:
@@ -90,10 +92,19 @@ def bag(result: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(rows_of(result) if isinstance(result, DataFrame) else result)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def tuple_text(row: Sequence) -> str:
-    """A row in the reports' format, which is how Python prints a tuple of byte strings."""
+    """A row in the reports' format: as Python prints a tuple of byte strings, but no exponents."""
 
     def literal(value: object) -> str:
+        if isinstance(value, float) and value.is_integer():
+            return f"{value:.1f}"
         return repr(str(value).encode())[1:] if isinstance(value, (str, date)) else repr(value)
 
     return f"({', '.join(map(literal, row))})"
