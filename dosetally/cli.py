@@ -11,16 +11,22 @@ from datetime import date
 
 from dosetally.catalog import all_queries
 from dosetally.functions.dates import Period
+from dosetally.plans.campaign import FIRST_HALF_2021
 from dosetally.plans.loading.files import load_new_files, reload_sites
+from dosetally.plans.loading.month_totals import MonthTotals
 from dosetally.plans.quality.files import audit_files
 from dosetally.plans.reports.from_files import REPORTS, ReportJob, write_report, write_reports
+from dosetally.plans.reports.from_tables import publish_site_rate
 from dosetally.session import build_session
 from dosetally.sources.deliveries import open_delivery, stream_text_files
 from dosetally.sources.layouts import LAYOUTS, SITES
 from dosetally.sources.loaded import LoadedTable
+from dosetally.sources.report_files import Publication
+from dosetally.sources.tables import SCHEMAS, read_tables
 from dosetally.streaming.loading import live_load
 
 _FILES = "a text file, a folder or pattern of them, or a line archive ending in .parquet"
+_DATA_DIR = "the folder of Parquet tables"
 _EVERY = "keep running, with a batch this often, such as '10 minutes'"
 
 
@@ -47,6 +53,22 @@ def _reports(options: argparse.Namespace) -> None:
         print(f"{name}: {'written' if name in written else 'already finished'}")
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Publish the per-site report from a data folder, or replace it after an update."""
+    spark, period = build_session(), _period(options, FIRST_HALF_2021)
+    summary, sites = read_tables(spark, options.data_dir, "dose_summary", "vaccination_sites")
+    publish_site_rate(summary, sites, options.output, options.replace, period)
+    print(Publication(spark, options.output).current().file)
+
+
+def _totals(options: argparse.Namespace) -> None:
+    """Add a load of summary rows to the stored monthly totals, unless it is already in them."""
+    spark = build_session()
+    rows = spark.read.schema(SCHEMAS["dose_summary"]).parquet(options.rows)
+    added = MonthTotals(spark, options.table).apply(rows, options.load_id)
+    print(f"{options.load_id}: {'added' if added else 'already added'}")
+
+
 def _load(options: argparse.Namespace) -> None:
     """Load the delivered files that a table lacks; site lists replace the table."""
     spark, layout = build_session(), LAYOUTS[options.feed]
@@ -125,11 +147,21 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument(f"--{feed}", help=_FILES)
         job.add_argument("--zones", help="a Parquet table of zones (default: Italy's)")
         job.add_argument("--women-above", type=int, help="leave out counts up to this (default: 1)")
-        job.add_argument("--coverage-before-month", type=int, help="first month left out (default: 7)")
+        job.add_argument("--coverage-before-month", type=int, help="1 to 13 (default: 7)")
         job.add_argument("--regions-per-zone", type=int, help="places per zone (default: 3)")
         job.add_argument("--quoted-sites", action="store_true", help="honour quotes in site lists")
         job.add_argument("--strict", action="store_true", help="fail on the first unusable line")
 
+    publish = command(_publish)
+    publish.add_argument("data_dir", help=_DATA_DIR)
+    publish.add_argument("output")
+    publish.add_argument("--replace", action="store_true", help="supersede what is published there")
+
+    totals = command(_totals)
+    totals.add_argument("load_id", help="the name by which the load is known again")
+    totals.add_argument("rows", help="Parquet files of summary rows")
+    totals.add_argument("table")
+
     load = command(_load)
     load.add_argument("feed", choices=["summary", "detail", "site"])
     load.add_argument("files", help=_FILES)
@@ -146,10 +178,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_list)
     run = command(_run)
     run.add_argument("name")
-    run.add_argument("data_dir", help="the folder of Parquet tables")
+    run.add_argument("data_dir", help=_DATA_DIR)
     run.add_argument("--output", help="where the job keeps its result; plain queries write Parquet")
 
-    for job in (report, reports, run):
+    for job in (report, reports, publish, run):
         job.add_argument("--start", type=date.fromisoformat, help="the period's first day")
         job.add_argument("--end", type=date.fromisoformat, help="the first day after the period")
     for job in (watch, run):

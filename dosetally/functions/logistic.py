@@ -24,12 +24,15 @@ def fit_logistic(
     can have several minima. So a grid is searched first, and its best point in each of a few bands
     of steepness is polished by Levenberg-Marquardt steps.
     """
-    bands, steps, series_at_once = 4, 30, 64
+    bands, steps, series_at_once, times_at_once = 4, 30, 128, 256
     low, high = np.transpose([plateau, growth, midpoint]).astype(float)
     growths, midpoints = np.geomspace(*growth, 6 * bands), np.linspace(*midpoint, 334)
     grid = np.array([(1.0, g, m) for g in growths for m in midpoints])
 
     # The helpers are nested so that they travel with the function, and executors need no import.
+    def slices(length: int, size: int) -> list[slice]:
+        return [slice(start, start + size) for start in range(0, length, size)]
+
     def shape(p: np.ndarray, t: np.ndarray) -> np.ndarray:
         return 0.5 + 0.5 * np.tanh(0.5 * p[:, 1:2] * (t - p[:, 2:3]))
 
@@ -53,7 +56,8 @@ def fit_logistic(
             if np.allclose(trial_error, error, rtol=1e-6, atol=1e-12):
                 break
             better = trial_error < error
-            p[better], s[better], error[better] = trial[better], trial_s[better], trial_error[better]
+            p[better], s[better] = trial[better], trial_s[better]
+            error = np.minimum(error, trial_error)
             damping = np.where(better, np.maximum(damping / 5, 1e-9), damping * 8)
         return np.column_stack([p, error])
 
@@ -65,8 +69,11 @@ def fit_logistic(
             columns = np.searchsorted(t, own_times)
             y[row, columns], used[row, columns] = own_values, 1
 
-        shapes = shape(grid, t)
-        overlap, energy = y @ shapes.T, used @ (shapes**2).T
+        overlap, energy = np.zeros((2, len(times), len(grid)))
+        for part in slices(len(t), times_at_once):
+            shapes = shape(grid, t[part])
+            overlap += y[:, part] @ shapes.T
+            energy += used[:, part] @ (shapes**2).T
         plateaus = np.clip(overlap / np.maximum(energy, 1e-30), low[0], high[0])
         errors = plateaus * (plateaus * energy - 2 * overlap)
 
@@ -80,7 +87,7 @@ def fit_logistic(
 
     @F.pandas_udf("plateau double, growth double, midpoint double, rmse double")
     def logistic_fit(times: pd.Series, values: pd.Series) -> pd.DataFrame:
-        chunks = (slice(n, n + series_at_once) for n in range(0, len(times), series_at_once))
+        chunks = slices(len(times), series_at_once)
         fits = [fit_together(times.iloc[chunk], values.iloc[chunk]) for chunk in chunks]
         return pd.DataFrame(np.vstack(fits), columns=["plateau", "growth", "midpoint", "rmse"])
 

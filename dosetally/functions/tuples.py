@@ -18,6 +18,9 @@ from dosetally.functions.columns import ColumnOrName, as_column
 
 _NULL = "None"
 
+# Enough for the smallest double.
+_MOST_DECIMALS = 330
+
 # Characters with a short escape. The backslash is first, so that no escape is escaped again.
 _SHORT_ESCAPES = {"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
@@ -38,7 +41,11 @@ _VALUE = r"""'(?:[^'\\]++|\\.)*+'|"[^"]*+"|[^(), ]++"""
 
 def number_text(number: ColumnOrName) -> Column:
     """A fraction with as few decimals as it needs, at least one, and never an exponent."""
-    return F.call_function("format_number", as_column(number), F.lit("0.0" + "#" * 339))
+    number = as_column(number)
+    whole = number.try_cast("long")
+    fraction = F.call_function("format_number", number, F.lit("0.0" + "#" * _MOST_DECIMALS))
+    # Java versions differ in the digits they print for very large doubles, but not for longs.
+    return F.when(number == whole, F.concat(whole.cast("string"), F.lit(".0"))).otherwise(fraction)
 
 
 def percent_label(percent: ColumnOrName) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -26,9 +26,9 @@ def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_BYTES) -> DataFr
         if isinstance(field.dataType, StringType)
     ]
     row_bytes = sum(text_bytes, F.lit(8 + 8 * len(frame.columns)).cast("long"))
-    size = Observation()
-    frame = checkpoint(frame.observe(size, F.sum(row_bytes).alias("bytes")))
-    return F.broadcast(frame) if (size.get["bytes"] or 0) <= limit else frame.hint("merge")
+    frame = checkpoint(frame)
+    size = frame.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(frame) if size <= limit else frame.hint("merge")
 
 
 def join_null_safe(

@@ -19,10 +19,33 @@ _PLACE_BITS = 33
 _MOST_RANGES = 100_000
 
 
-def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], n: int) -> DataFrame:
-    """The first ``n`` rows, led by ``row_no``. Each task passes on only its own first ``n``."""
-    row_no = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(n).select(row_no.alias("row_no"), "*")
+def highest_rows(
+    rows: DataFrame, score: str, tie_breaks: Sequence[ColumnOrName], n: int
+) -> DataFrame:
+    """The ``n`` rows with the highest non-null score, led by ``row_no``.
+
+    A scan of the score alone first finds the lowest that makes it. Otherwise, in a table that is
+    stored in order of the score, every whole row would be copied into the running top ``n``.
+    """
+    bound = rows.select(score).orderBy(F.desc(score)).limit(n).agg(F.min(score)).scalar()
+    order = [F.desc(score), *tie_breaks]
+    best = rows.where(F.col(score) >= bound).orderBy(*order).limit(n)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
+
+
+def highest_per_group(
+    rows: DataFrame, keys: Sequence[str], score: str, tie_breaks: Sequence[ColumnOrName], k: int
+) -> DataFrame:
+    """``top_per_group`` by a non-null score, for a large table with few groups.
+
+    A cheap first pass finds each group's ``k`` highest distinct scores, so that only the rows with
+    these are sorted instead of the whole table.
+    """
+    scores = rows.select(*keys, score).distinct()
+    best = top_per_group(scores, keys, [F.desc(score)], k)
+    bounds = broadcast_if_small(best.groupBy(*keys).agg(F.min(score).alias("_bound")))
+    contenders = join_null_safe(rows, bounds, keys).where(F.col(score) >= F.col("_bound"))
+    return top_per_group(contenders.drop("_bound"), keys, [F.desc(score), *tie_breaks], k)
 
 
 def top_per_group(
@@ -45,7 +68,9 @@ def sort_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """
     keys = [*order, "_source"]
     tagged = rows.withColumn("_source", F.spark_partition_id())
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MOST_RANGES:
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if int(initial or settings.get("spark.sql.shuffle.partitions")) > _MOST_RANGES:
         ranges = tagged.repartitionByRange(_MOST_RANGES, *keys)
     else:
         ranges = tagged.repartitionByRange(*keys)

@@ -1,7 +1,7 @@
 """Exact quantiles of counts, taken from a histogram instead of the rows.
 
 Whole numbers repeat: ``k`` different counts add up to at least ``k * k / 4`` in size, so a group
-with a trillion doses has at most two million. However many rows a group has, its histogram is small.
+with a trillion doses has at most two million of them, however many rows it has.
 """
 
 from __future__ import annotations

@@ -80,7 +80,7 @@ def _blocks(texts: DataFrame, text: str) -> DataFrame:
     """Cut the two pattern sizes that a text fits into blocks of about the root of that size.
 
     ``_filled`` is 1 where the text fills the gap, and 0 where it is the shorter partner.
-    ``_inside`` is its part in the block and ``_around`` the remainder, as SHA-256 if that is shorter.
+    ``_inside`` is its part in the block and ``_around`` the remainder, as SHA-256 if it is long.
     """
     size, start = F.col("_size"), F.col("_start")
     width = F.greatest(F.lit(_SHORTEST_BLOCK), F.sqrt(size).cast("int"))

@@ -44,7 +44,9 @@ def active_area_counts(detail: DataFrame, sketch_bits: int = 14) -> DataFrame:
     return (
         detail.where(present("dose_date", "area_id", "age_group") & (F.col("female") > 0))
         .groupBy("age_group", month_start("dose_date"))
-        .agg(F.count("*").alias("n_rows"), F.theta_sketch_agg("area_id", sketch_bits).alias("areas"))
+        .agg(
+            F.count("*").alias("n_rows"), F.theta_sketch_agg("area_id", sketch_bits).alias("areas")
+        )
         .withColumns({name: F.theta_sketch_estimate(sketch) for name, sketch in sketches.items()})
         .drop("areas")
     )

@@ -3,25 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dosetally.functions.columns import nulls_last, present
-from dosetally.operators.ordering import first_rows, top_per_group
+from dosetally.functions.columns import nulls_last
+from dosetally.operators.ordering import highest_per_group, highest_rows
 from dosetally.operators.sampling import sample_per_group
 from dosetally.sources.tables import read_table
 
 
 def latest_arrivals(rows: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` rows received last. The other columns break ties, so the choice is repeatable."""
-    order = [F.desc("received_at"), *nulls_last(*rows.drop("received_at").columns)]
-    return first_rows(rows, order, n)
+    return highest_rows(rows, "received_at", nulls_last(*rows.drop("received_at").columns), n)
 
 
 def largest_women_counts(detail: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` rows with the most doses given to women in each region and age group."""
     keys, tie_breaks = ("region_name", "age_group"), ("dose_date", "area_id", "vaccine")
-    rows = detail.where(present("female")).select(*keys, "female", *tie_breaks)
-    top = top_per_group(rows, keys, [F.desc("female"), *nulls_last(*tie_breaks)], k)
+    top = highest_per_group(detail, keys, "female", nulls_last(*tie_breaks), k)
     return top.select(*keys, "place", "female", *tie_breaks)
 
 

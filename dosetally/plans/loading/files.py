@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from dosetally.sources.deliveries import Delivery, open_archive
 from dosetally.sources.layouts import DETAIL, SITES, SUMMARY
 from dosetally.sources.loaded import LoadedTable, ReloadedTable
-from dosetally.sources.tables import SCHEMAS
 from dosetally.workspace import scratch_path
 
 FILES_PER_COMMIT = 10_000
@@ -63,8 +61,7 @@ def load_detail_files(spark: SparkSession, data_dir: str, output: str | None = N
     table = LoadedTable(spark, output or scratch_path(spark, "detail"), DETAIL)
     load_next_files(files, table, at_most=1)
     load_new_files(files, table)
-    in_table_order = StructType.fromDDL(SCHEMAS["dose_detail"]).names
-    return table.read().select("file_name", *(n for n in in_table_order if n in DETAIL.names))
+    return table.read()
 
 
 def load_site_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

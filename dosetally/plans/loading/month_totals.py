@@ -10,7 +10,7 @@ from dosetally.functions.dates import Period, month_start
 from dosetally.plans.campaign import SECOND_QUARTER
 from dosetally.sources.stored import MonthlyTable
 from dosetally.sources.tables import read_table
-from dosetally.workspace import scratch_path
+from dosetally.workspace import cached, scratch_path
 
 _SCHEMA = (
     "area_id bigint, month_start date, total bigint, n_rows bigint, last_received_at timestamp_ntz"
@@ -30,26 +30,23 @@ class MonthTotals(MonthlyTable):
         """
         if self.has(load_id):
             return False
-        additions = load.where(present("area_id", "dose_date", "total")).select(
+        rows = load.where(present("area_id", "dose_date", "total")).select(
             "area_id",
             month_start("dose_date"),
             "total",
             F.lit(1).alias("n_rows"),
             F.col("received_at").alias("last_received_at"),
         )
-        self.merge(additions, _add_up, load_id)
+        with cached(_add_up(rows)) as additions:
+            self.merge(additions, lambda stored, new: _add_up(stored.unionByName(new)), load_id)
         return True
 
 
-def _add_up(stored: DataFrame, additions: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(additions)
-        .groupBy("area_id", "month_start")
-        .agg(
-            F.sum("total").alias("total"),
-            F.sum("n_rows").alias("n_rows"),
-            F.max("last_received_at").alias("last_received_at"),
-        )
+def _add_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("area_id", "month_start").agg(
+        F.sum("total").alias("total"),
+        F.sum("n_rows").alias("n_rows"),
+        F.max("last_received_at").alias("last_received_at"),
     )
 
 

@@ -62,7 +62,7 @@ def coverage_forecast(
     ``chance`` is the share of scenarios that reach the target within the horizon. ``earliest``,
     ``likely`` and ``latest`` are the days by which 10, 50 and 90 percent of them have; null if so
     many never do. For a target already reached, all three are the day it was. ``final_low_pct`` to
-    ``final_high_pct`` is the same range of coverage at the horizon, and ``final_mean_pct`` its mean.
+    ``final_high_pct`` is that range of coverage at the horizon, and ``final_mean_pct`` its mean.
     """
     regions = label_rows(residents(population), zones, "region_name")
     days, as_of = _known_days(summary, outlook.as_of)

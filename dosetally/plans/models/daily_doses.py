@@ -1,8 +1,8 @@
 """Predict an area's doses on its next working day, for planning supplies.
 
-All figures are ``ln(1 + doses)``, so that one linear model serves small and large areas. It predicts
-how far a day will lie from the area's recent level. Its inputs are the calendar and the area's
-earlier days, and nothing else.
+All figures are ``ln(1 + doses)``, so that one linear model serves small and large areas. It
+predicts how far a day will lie from the area's recent level. Its inputs are the calendar and the
+area's earlier days, and nothing else.
 """
 
 from __future__ import annotations

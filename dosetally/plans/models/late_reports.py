@@ -96,8 +96,9 @@ def _fit(cases: DataFrame) -> GeneralizedLinearRegressionModel:
         F.lit(0.0), F.lit(-1), F.col("id"), F.lit(1)
     )
     merged = cases.union(neutral).groupBy("habit", "weekday", "label").agg(F.sum("n").alias("n"))
-    training = checkpoint(merged).withColumn("features", _features(F.col("habit"), F.col("weekday")))
-    return GeneralizedLinearRegression(family="binomial", weightCol="n", regParam=0.001).fit(training)
+    features = _features(F.col("habit"), F.col("weekday"))
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="n", regParam=0.001)
+    return regression.fit(checkpoint(merged).withColumn("features", features))
 
 
 def predict_late_reports(

@@ -24,55 +24,54 @@ def fill_missing_days(summary: DataFrame, passes: int = 10) -> DataFrame:
     """
     if passes < 1:
         raise ValueError("the factors need at least one pass")
-    day_no, busy = F.unix_date("dose_date"), F.col("total") > 0
-    areas = checkpoint(
-        area_days(summary)
-        .groupBy("area_id")
-        .agg(
-            F.collect_list(F.when(busy, F.struct(day_no.alias("day_no"), "total"))).alias("cells"),
-            F.collect_list(F.when(~busy, day_no)).alias("idle_days"),
-            F.sum(F.when(busy, F.col("total"))).alias("area_total"),
-        )
-        .where(F.isnotnull("area_total"))
-        .withColumns({"busy_days": F.col("cells.day_no"), "totals": F.col("cells.total")})
-        .drop("cells")
-    )
+    day_numbers = summary.select(F.unix_date("dose_date")).dropna().distinct()
+    calendar = sorted(day for (day,) in day_numbers.collect())
+    areas = checkpoint(_pack_areas(summary, calendar))
+
+    def sum_per_date(rows: DataFrame, value: str) -> list[float]:
+        sums = dict(rows.select("*", F.inline("cells")).groupBy("slot").sum(value).collect())
+        return [sums.get(slot, 0) for slot in range(len(calendar))]
 
-    cells = areas.select(F.inline(F.arrays_zip("busy_days", "totals")))
-    date_totals = dict(cells.groupBy("busy_days").sum("totals").collect())
-    factors = dict.fromkeys(date_totals, 1.0)
+    date_totals, factors = sum_per_date(areas, "total"), [1.0] * len(calendar)
     for _ in range(passes):
         fitted = areas.withColumn("factor", _area_factor(factors))
-        cells = fitted.select(F.explode("busy_days").alias("day_no"), "factor")
-        exposure = dict(cells.groupBy("day_no").sum("factor").collect())
-        factors = {day: total / exposure[day] for day, total in date_totals.items()}
+        exposures = sum_per_date(fitted, "factor")
+        factors = [total / seen if seen else 0.0 for total, seen in zip(date_totals, exposures)]
 
-    span = F.sequence(F.array_min("busy_days"), F.array_max("busy_days"))
-    missing = F.explode(F.array_except(span, F.concat("busy_days", "idle_days")))
-    estimate = F.col("factor") * _date_factor(factors, F.col("day_no"))
+    span = F.sequence(F.array_min("cells.slot"), F.array_max("cells.slot"))
+    missing = F.explode(F.array_except(span, F.concat("cells.slot", "idle_slots")))
+    day = F.date_from_unix_date(F.get(array_literal(calendar, "int"), "slot"))
+    estimate = F.col("factor") * F.get(array_literal(factors, "double"), "slot")
     return (
-        fitted.withColumn("day_no", missing)
-        .select(
-            "area_id",
-            F.date_from_unix_date("day_no").alias("dose_date"),
-            estimate.alias("estimated_total"),
-        )
+        fitted.withColumn("slot", missing)
+        .select("area_id", day.alias("dose_date"), estimate.alias("estimated_total"))
         .where(F.col("estimated_total") > 0)
     )
 
 
-def _area_factor(factors: dict[int, float]) -> Column:
-    def add_day(exposure: Column, day_no: Column) -> Column:
-        return exposure + _date_factor(factors, day_no)
-
-    return F.col("area_total") / F.aggregate("busy_days", F.lit(0.0), add_day)
+def _pack_areas(summary: DataFrame, calendar: list[int]) -> DataFrame:
+    """One row per area with a busy day. A date is known by its ``slot`` in the calendar."""
+    slots = summary.sparkSession.range(1, numPartitions=1).select(
+        F.posexplode(array_literal(calendar, "int")).alias("slot", "day_no")
+    )
+    busy = F.col("total") > 0
+    return (
+        area_days(summary)
+        .join(slots, F.unix_date("dose_date") == F.col("day_no"))
+        .groupBy("area_id")
+        .agg(
+            F.collect_list(F.when(busy, F.struct("slot", "total"))).alias("cells"),
+            F.collect_list(F.when(~busy, F.col("slot"))).alias("idle_slots"),
+            F.sum(F.when(busy, F.col("total"))).alias("area_total"),
+        )
+        .where(F.isnotnull("area_total"))
+    )
 
 
-def _date_factor(factors: dict[int, float], day_no: Column) -> Column:
-    """Look a date's factor up by position, 0 if it has none. Spark would search a map linearly."""
-    first, last = min(factors, default=0), max(factors, default=0)
-    by_day = array_literal((factors.get(day, 0) for day in range(first, last + 1)), "double")
-    return F.get(by_day, day_no - first)
+def _area_factor(date_factors: list[float]) -> Column:
+    by_slot = array_literal(date_factors, "double")
+    exposure = F.aggregate("cells.slot", F.lit(0.0), lambda seen, slot: seen + F.get(by_slot, slot))
+    return F.col("area_total") / exposure
 
 
 def estimate_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def site_groups(sites: DataFrame) -> DataFrame:
     apart. A group is whatever links connect, and goes by its lowest cleaned name.
     """
     named = sites.where(present("area_id") & (F.trim("site_name") != ""))
-    spellings = count_by(named, ["area_id", "site_name"]).withColumn("name", clean_name("site_name"))
+    spellings = count_by(named, ["area_id", "site_name", clean_name("site_name").alias("name")])
     # The checkpoint fixes the ids, which a second evaluation could hand out differently.
     names = checkpoint(
         spellings.groupBy("area_id", "name")

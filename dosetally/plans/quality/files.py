@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from dosetally.functions.columns import sum_or_zero
 from dosetally.functions.parsing import count_fields
 from dosetally.sources.deliveries import Delivery, open_archive
-from dosetally.sources.layouts import DETAIL, LAYOUTS, SUMMARY, Layout, parse_lines, rejected
+from dosetally.sources.layouts import DETAIL, LAYOUTS, SUMMARY, Layout, find_rejects
 from dosetally.sources.stored import store_snapshot
 from dosetally.workspace import scratch_path
 
 
 def bad_lines(files: Delivery, layout: Layout) -> DataFrame:
     """Every line that a load would reject, with its file, place and first fault."""
-    return rejected(parse_lines(files.data_lines(), layout))
+    return find_rejects(files.data_lines(), layout)
 
 
 def audit_files(files: Delivery) -> DataFrame:
@@ -86,4 +86,5 @@ def quarantine_bad_lines(
 
 def audit_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file of the four feeds, its repeated headers and blank, repeated and odd lines."""
-    return _stack_feeds({feed: audit_files(open_archive(spark, data_dir, feed)) for feed in LAYOUTS})
+    findings = {feed: audit_files(open_archive(spark, data_dir, feed)) for feed in LAYOUTS}
+    return _stack_feeds(findings)

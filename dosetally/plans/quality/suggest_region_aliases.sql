@@ -15,8 +15,8 @@ WITH unknown_names AS (
     FROM region_zones
 ), compared AS (
     SELECT region_name, suggested_name, levenshtein(
-        coalesce(array_to_string([chr(coalesce(list_position(meant, c), 127)) FOR c IN seen], ''), ''),
-        coalesce(array_to_string([chr(list_position(meant, c)) FOR c IN meant], ''), '')
+        concat(array_to_string([chr(coalesce(list_position(meant, c), 127)) FOR c IN seen], '')),
+        concat(array_to_string([chr(list_position(meant, c)) FOR c IN meant], ''))
     )::INTEGER AS distance
     FROM spelt JOIN listed ON len(seen) - len(meant) BETWEEN -2 AND 2
 ), nearest AS (

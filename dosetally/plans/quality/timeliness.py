@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dosetally.functions.columns import present, sum_or_zero
+from dosetally.functions.arithmetic import share_of
+from dosetally.functions.columns import clamp, present, sum_or_zero
 from dosetally.functions.dates import delay_days, month_start
+from dosetally.operators.aggregates import sum_by
 from dosetally.operators.quantiles import covering_value, histogram
 from dosetally.sources.tables import read_table
 
@@ -54,6 +56,33 @@ def delay_statistics(summary: DataFrame, days_allowed: int = DAYS_ALLOWED) -> Da
     )
 
 
+def gone_silent(summary: DataFrame, days: int = 3) -> DataFrame:
+    """The areas whose last reported day lies at least so many days before that of any area.
+
+    Rows dated after their own arrival are left out, so a mistyped year hides no silence.
+    """
+    plausible = summary.where(present("area_id") & (delay_days("dose_date", "received_at") >= 0))
+    last = plausible.groupBy("area_id").agg(F.max("dose_date").alias("last_reported"))
+    newest = last.agg(F.max("last_reported")).scalar()
+    silent = last.withColumn("silent_days", F.datediff(newest, "last_reported"))
+    return silent.where(F.col("silent_days") >= days)
+
+
+def revisions(summary: DataFrame, waits: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Each region's monthly total as known so many days after the month, against the final one."""
+    keys = ["region_name", "month_start"]
+    after_month = delay_days(F.last_day("dose_date"), "received_at")
+    arrival = clamp(after_month, min(waits), max(waits) + 1).alias("arrival")
+    known = sum_or_zero(F.when(F.col("arrival") <= F.col("days_waited"), F.col("total")))
+    return (
+        sum_by(summary.select("*", month_start("dose_date"), arrival), [*keys, "arrival"], "total")
+        .withColumn("days_waited", F.explode(F.lit(sorted(set(waits)))))
+        .groupBy(*keys, "days_waited")
+        .agg(known.alias("known_total"), F.sum("total").alias("final_total"))
+        .withColumn("known_share", share_of("known_total", "final_total"))
+    )
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days that an area didn't report, which lower means over calendar days."""
     return unreported_stretches(read_table(spark, data_dir, "dose_summary"))
@@ -62,3 +91,13 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each region's figures arrive, which tells when a month is safe to publish."""
     return delay_statistics(read_table(spark, data_dir, "dose_summary"))
+
+
+def silent_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The areas that have stopped reporting, which no gap between two reports would show."""
+    return gone_silent(read_table(spark, data_dir, "dose_summary"))
+
+
+def month_end_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each region's monthly total was known 1, 7 and 30 days after the month."""
+    return revisions(read_table(spark, data_dir, "dose_summary"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +28,15 @@ def rule_breaches(summary: DataFrame) -> DataFrame:
         "future_date": delay_days("dose_date", "received_at") < 0,
     }
     broken = F.concat_ws(",", *(F.when(is_broken, name) for name, is_broken in rules.items()))
-    return summary.select(
+    return summary.where(reduce(operator.or_, rules.values())).select(
         "dose_date", "area_id", "region_name", "total", "received_at", broken.alias("broken_rules")
-    ).where(F.col("broken_rules") != "")
+    )
 
 
 def _differs_from_total(parts: tuple[str, ...]) -> Column:
-    # A check for impossible values must not itself overflow on them.
-    return sum(wide(part) for part in parts) != wide("total")
+    # A check for impossible values must not fail on them, so a sum that overflows is redone wide.
+    quick, exact = reduce(F.try_add, parts), reduce(operator.add, map(wide, parts))
+    return F.coalesce(quick != F.col("total"), exact != F.col("total"))
 
 
 def disagreements(summary: DataFrame, detail: DataFrame) -> DataFrame:

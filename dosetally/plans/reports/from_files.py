@@ -23,7 +23,7 @@ from dosetally.sources.layouts import DETAIL, POPULATION, SITES, SUMMARY
 from dosetally.sources.lookups import italian_zones
 from dosetally.sources.report_files import REPORT_FILE, ReportFolder
 from dosetally.sources.tables import SCHEMAS, table_path
-from dosetally.workspace import scratch_path
+from dosetally.workspace import scratch_path, side_by_side
 
 
 @dataclass(frozen=True)
@@ -63,10 +63,12 @@ def _site_rate(spark: SparkSession, job: ReportJob, intake: Intake) -> DataFrame
     summary, sites = job.open(spark, "summary"), job.open(spark, "sites")
     dose_layout = SUMMARY.only("dose_date", "total", "region_name")
     site_layout = replace(SITES.only("region_name"), quoted=job.quoted_sites)
-    return site_rate.floored_report(
-        intake.tally(summary, dose_layout, site_rate.month_totals(job.period)),
-        intake.tally(sites, site_layout, site_rate.site_counts()),
+    totals, counts = side_by_side(
+        spark,
+        lambda: intake.tally(summary, dose_layout, site_rate.month_totals(job.period)),
+        lambda: intake.tally(sites, site_layout, site_rate.site_counts()),
     )
+    return site_rate.floored_report(totals, counts)
 
 
 def _women_stats(spark: SparkSession, job: ReportJob, intake: Intake) -> DataFrame:
@@ -84,8 +86,11 @@ def _top_coverage(spark: SparkSession, job: ReportJob, intake: Intake) -> DataFr
 
     layout = SUMMARY.only("dose_date", "first_doses", "region_name")
     days = before_month("dose_date", job.coverage_before_month)
-    totals = intake.tally(summary, layout, top_coverage.region_totals(days))
-    listed = intake.rows(population, POPULATION)
+    totals, listed = side_by_side(
+        spark,
+        lambda: intake.tally(summary, layout, top_coverage.region_totals(days)),
+        lambda: intake.rows(population, POPULATION),
+    )
     return top_coverage.labelled_report(
         top_coverage.leaders(totals, listed, zones, job.regions_per_zone)
     )

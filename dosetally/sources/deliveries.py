@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosetally.operators.joins import broadcast_if_small
-from dosetally.sources.tables import LINES, table_path
+from dosetally.sources.tables import LINES, empty_table, table_path
 from dosetally.workspace import checkpoint
 
 
@@ -94,12 +94,11 @@ class TextFiles(Delivery):
         """Open a file, a pattern, or a folder with all its subfolders."""
         file_name = F.col("_metadata.file_path").alias("file_name")
         block = F.col("_metadata.file_block_start").alias("block")
-        text = spark.read.text(path, recursiveFileLookup=True)
+        text = _with_fixed_blocks(spark).read.text(path, recursiveFileLookup=True)
+        scan = text.select(file_name, block, F.col("value").alias("line_text"))
         listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-        return cls(
-            text.select(file_name, block, F.col("value").alias("line_text")),
-            listing.select(file_name),
-        )
+        # The union with nothing hands the scan back to the caller's session.
+        return cls(empty_table(spark, scan.schema).union(scan), listing.select(file_name))
 
     def lines(self) -> DataFrame:
         shifts = broadcast_if_small(self._blocks.select("file_name", "block", "shift"))
@@ -139,6 +138,18 @@ class TextFiles(Delivery):
         return checkpoint(blocks.withColumn("shift", lines_before + 1 - F.col("start")))
 
 
+def _with_fixed_blocks(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose scans always cut the same files into the same blocks.
+
+    By default the cut follows the number of cores, which changes when executors come and go.
+    """
+    fixed = spark.newSession()
+    settings = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    for key, value in (settings | spark.conf.getAll).items() - fixed.conf.getAll.items():
+        fixed.conf.set(key, value)
+    return fixed
+
+
 def open_delivery(spark: SparkSession, path: str) -> Delivery:
     """Open a line archive if the path ends in ``.parquet``, and text files otherwise."""
     if path.rstrip("/").endswith(".parquet"):

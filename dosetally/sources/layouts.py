@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -15,17 +16,23 @@ REJECTED_LINES = "file_name string, line_no bigint, reason string, field_no int,
 
 @dataclass(frozen=True)
 class Kind:
-    """How a field is read, and the reason to give when that fails. Text cannot fail."""
+    """How a field is read, and the reason to give when that fails. Text cannot fail.
+
+    ``usual`` is a pattern for the field's everyday form, all of whose matches are valid.
+    """
 
     sql_type: str
     parse: Callable[[Column], Column]
     fault: str | None = None
+    usual: str | None = None
 
 
+_DAY_OF_EVERY_YEAR = "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)"
+
 TEXT = Kind("string", lambda text: text)
-DATE = Kind("date", parsing.parse_date, "bad_date")
-INTEGER = Kind("bigint", parsing.parse_integer, "bad_number")
-POSITIVE = Kind("bigint", parsing.parse_positive, "bad_number")
+DATE = Kind("date", parsing.parse_date, "bad_date", f"2[0-9]{{3}}-(?:{_DAY_OF_EVERY_YEAR})")
+INTEGER = Kind("bigint", parsing.parse_integer, "bad_number", "[0-9]{1,18}+")
+POSITIVE = Kind("bigint", parsing.parse_positive, "bad_number", "[1-9][0-9]{0,17}+")
 
 
 @dataclass(frozen=True)
@@ -39,7 +46,7 @@ class Field:
 
 @dataclass(frozen=True)
 class Layout:
-    """The fields read from one feed, in ascending position. Other fields are not looked at."""
+    """The fields read from one feed, in the order of their columns. Others are not looked at."""
 
     feed: str
     fields: tuple[Field, ...]
@@ -87,8 +94,8 @@ DETAIL = Layout(
     "detail",
     (
         Field(0, "dose_date", DATE),
-        Field(1, "vaccine", TEXT),
         Field(2, "area_id", INTEGER),
+        Field(1, "vaccine", TEXT),
         Field(3, "age_group", TEXT),
         Field(4, "male", INTEGER),
         Field(5, "female", INTEGER),
@@ -141,6 +148,16 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     return typed.select("file_name", *layout.names, _first_fault(layout).alias("rejection"))
 
 
+def find_rejects(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The lines that ``parse_lines`` rejects. Those in the everyday form are not even split."""
+    if not layout.quoted:
+        mark = re.escape(layout.separator)
+        usual = {field.position: field.kind.usual for field in layout.fields}
+        pattern = mark.join(usual.get(n) or f"[^{mark}]*+" for n in range(layout.width))
+        lines = lines.where(~F.col("line_text").rlike(rf"\A{pattern}(?:{mark}|\z)"))
+    return rejected(parse_lines(lines, layout))
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The rows of good lines."""
     return parsed.where(F.isnull("rejection")).drop("rejection")
@@ -159,7 +176,7 @@ def _first_fault(layout: Layout) -> Column:
     fault = F.when(F.col("n_fields") < layout.width, rejection("too_few_fields"))
     if layout.quoted:
         fault = fault.when(F.isnull("n_fields"), rejection("bad_quoting"))
-    for field in layout.fields:
+    for field in sorted(layout.fields, key=lambda field: field.position):
         if field.kind.fault:
             fault = fault.when(F.isnull(field.name), rejection(field.kind.fault, field.position))
     return fault

@@ -30,8 +30,13 @@ class SharedPath:
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with the prefix; none if it is missing."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # The listing crosses over from the JVM as one text, not in several calls per entry.
+        jvm = self._spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if name.startswith(prefix))
 
     def touch(self) -> None:

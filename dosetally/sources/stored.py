@@ -18,6 +18,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from dosetally.functions.dates import month_start
 from dosetally.sources.paths import SharedPath
+from dosetally.sources.tables import empty_table
 
 _MONTH = "month="
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
@@ -77,10 +79,9 @@ class StoredTable(ABC):
         (self._markers / name).touch()
 
     def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(*folders)
-        # Spark drops joins and unions with a frame that it knows to be empty.
-        return rows if folders else rows.limit(0)
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
 class SnapshotTable(StoredTable):
@@ -114,6 +115,8 @@ class MonthlyTable(StoredTable):
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, day: str) -> None:
         super().__init__(spark, path, schema)
         self._day = day
+        # A committed folder never changes, so a long-running stream lists each only once.
+        self._months_in = cache(lambda commit: SharedPath(spark, commit).names(_MONTH))
 
     def folders(self) -> list[str]:
         return list(dict(self._month_folders()).values())
@@ -147,7 +150,7 @@ class MonthlyTable(StoredTable):
         return [
             (name, f"{commit}/{name}")
             for commit in self._commits()
-            for name in SharedPath(self.spark, commit).names(_MONTH)
+            for name in self._months_in(commit)
         ]
 
     def _months_of(self, rows: DataFrame) -> Collection[str]:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LINES = "file_name string, line_no bigint, line_text string"
 
@@ -50,3 +52,9 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream wants a folder or a pattern. The braces make a pattern of a single file too.
     return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that Spark knows to be empty, so that it drops joins and unions with it."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).limit(0)

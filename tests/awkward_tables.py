@@ -17,15 +17,17 @@ REGIONS = [
     "Ａlba",
     "\U0001f600lba",
 ]
-MISSPELLINGS = ["alba", " Alba ", "Albaa", "Citta", "CITTÀ", "Old Zeta", "Loop 1", "Self", "x" * 500]
+LONG = "long " * 150
+MISSPELLINGS = ["alba", " Alba ", "Albaa", "Citta", "CITTÀ", "Old Zeta", "Loop 1", "Self", LONG]
 AGE_GROUPS = ["20-29", "20-29 ", "80-89", "90+", "", None]
 VACCINES = ["A", "b", "é", "", None]
 AREAS = [1, 1, 1, 2, 3, -4, 2**62, None]
 
-# Runs of days around the edges of every period, a change of clocks and a leap day.
+# Runs of days around the edges of every period, a change of clocks, a leap day and wrong years.
 DAYS = [
     date.fromisoformat(start) + timedelta(days=n)
     for start, length in [
+        ("1021-03-01", 1),
         ("2020-12-25", 12),
         ("2021-03-25", 10),
         ("2021-04-29", 4),
@@ -33,6 +35,7 @@ DAYS = [
         ("2021-06-24", 10),
         ("2021-12-30", 4),
         ("2024-02-28", 3),
+        ("9021-03-01", 1),
     ]
     for n in range(length)
 ]
@@ -47,7 +50,7 @@ ODD_SITE_NAMES = ['"Hall, east"', '"The ""Big"" One"', '""', '"open', 'mid"dle',
 SITE_NAMES = [
     *("Hall", "hall ", " HALL", "Hal", "Halls", "Walls", "Wells", "Clinic", "Clinic é", "CLINIC É"),
     *("a", "b", "ab", "", "  ", None, "tab\there\r\n", "it's \"both\" \\", "100% + \x00\x7f"),
-    *("\U0001f600 tent", "\U0001f601 tent", "long " * 300 + "x", "long " * 150 + "y" + "long " * 150 + "x"),
+    *("\U0001f600 tent", "\U0001f601 tent", f"{LONG}{LONG}x", f"{LONG}y{LONG}x"),
 ]
 
 
@@ -107,6 +110,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
             rows += [(name, first_no + 2 * n, text) for n, text in enumerate([header, *body])]
         return chance.sample(rows, len(rows))
 
+    lone_report = {"area_id": 9, "dose_date": "2021-01-01", "total": 1, "first_doses": 1}
     return {
         "summary_lines": files(lambda: [day_text(), *numbers(7), *codes_and_region()]),
         "detail_lines": files(
@@ -120,13 +124,14 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
             lambda: ["7", pick(["Hall"] * 8 + ODD_SITE_NAMES), "MOBILE", *codes_and_region()]
         ),
         "population_lines": files(lambda: [region() or "", *numbers(1)]),
-        "dose_summary": with_copies([dose_row() for _ in range(700)], later=True),
+        "dose_summary": [*with_copies([dose_row() for _ in range(700)], later=True), lone_report],
         "dose_detail": with_copies([dose_row() for _ in range(1200)], later=True),
         "summary_updates": with_copies(
             [{**dose_row(), "update_id": n} for n in range(-5, 150)], later=False
         ),
         "vaccination_sites": [
-            (pick(AREAS), pick(SITE_NAMES), pick(["MOBILE", "", None]), region()) for _ in range(150)
+            (pick(AREAS), pick(SITE_NAMES), pick(["MOBILE", "", None]), region())
+            for _ in range(150)
         ],
         "region_population": [
             *((name, chance.randrange(1, 30_000)) for name in REGIONS[1:]),
@@ -139,6 +144,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         ],
         "region_aliases": [
             *(("Citta", "Città"), ("Old Zeta", "Mid Zeta"), ("Mid Zeta", "Zeta"), ("Self", "Self")),
-            *(("Loop 1", "Loop 4"), ("Loop 4", "Loop 3"), ("Loop 3", "Loop 5"), ("Loop 5", "Loop 4")),
+            *(("Loop 1", "Loop 4"), ("Loop 4", "Loop 3")),
+            *(("Loop 3", "Loop 5"), ("Loop 5", "Loop 4")),
         ],
     }

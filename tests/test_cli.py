@@ -1,5 +1,7 @@
 """The command line, run inside the tests' Spark session."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -27,7 +29,7 @@ def test_run_hands_period_and_output_to_a_report(folders, tmp_path):
     command = ["run", "daily_rate_per_site_exact", folders["awkward"]]
     assert main([*command, "--start", "2024-03-01", "--output", str(tmp_path / "o")]) == 0
     lines = (tmp_path / "o" / "part-00000").read_text().splitlines()
-    assert lines and all(line.startswith("('2024-03-01'") for line in lines)
+    assert {line.split(",")[0] for line in lines} == {"('2024-03-01'", "('9021-03-01'"}
 
 
 @pytest.mark.parametrize("arguments", [["nothing", "x"], ["dose_cube", "x", "--end", "2021-02-01"]])
@@ -46,3 +48,17 @@ def test_loading_twice_adds_nothing(spark, tmp_path, command):
 def test_audit_shows_each_file(tmp_path, capsys):
     assert main(["audit", write_text(tmp_path / "a.csv", ["h,h", "1,2", "1,2"])]) == 0
     assert "a.csv" in capsys.readouterr().out
+
+
+def test_publish_replaces_only_on_request(folders, tmp_path, capsys):
+    command = ["publish", folders["awkward"], str(tmp_path / "report")]
+    assert [main(command), main(command)] == [0, 1]
+    assert main([*command, "--replace", "--start", "2021-06-01"]) == 0
+    lines = Path(capsys.readouterr().out.splitlines()[-1]).read_text().splitlines()
+    assert lines and all(line.startswith("('June'") for line in lines)
+
+
+def test_totals_know_a_load_again(folders, tmp_path, capsys):
+    command = ["totals", "june", f"{folders['awkward']}/dose_summary.parquet", str(tmp_path)]
+    assert [main(command), main(command)] == [0, 0]
+    assert capsys.readouterr().out.splitlines() == ["june: added", "june: already added"]

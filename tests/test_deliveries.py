@@ -37,6 +37,15 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configu
     assert bag(by_base_name(delivery.data_lines())) == bag(r for r in expected if r[1] > 1 and r[2])
 
 
+def test_line_numbers_survive_a_change_in_the_number_of_cores(spark, tmp_path, configure):
+    configure({"spark.sql.files.openCostInBytes": "1"})
+    delivery = TextFiles.at(spark, write_text(tmp_path / "a.csv", map(str, range(1, 2001))))
+    lines = delivery.lines()
+    configure({"spark.sql.leafNodeDefaultParallelism": "3"})
+    assert lines.sparkSession is spark
+    assert bag(lines.drop("file_name")) == bag((n, str(n)) for n in range(1, 2001))
+
+
 def test_lines_may_end_in_two_carriage_returns_and_a_line_feed(spark, tmp_path):
     path = write_text(tmp_path / "p.csv", ["area,popolazione", "Molise,500", "Città,7"], "\r\r\n")
     rows = accepted(parse_lines(open_delivery(spark, path).data_lines(), POPULATION))

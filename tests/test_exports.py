@@ -14,7 +14,7 @@ from dosetally.sources.tables import read_table
 from tests.support import bag, rows_of, table_rows, tuple_text
 
 
-def test_sorted_files_read_in_name_order_give_the_rows_in_order(spark, folders, tmp_path, many_tasks):
+def test_files_in_name_order_give_the_rows_in_order(spark, folders, tmp_path, many_tasks):
     n_rows = tables.sort_multi_key(spark, folders["awkward"], str(tmp_path / "out")).count()
     files = sorted((tmp_path / "out").glob("part-*"))
     numbers = [n for file in files for n in pq.read_table(file)["row_no"].to_pylist()]

@@ -31,7 +31,8 @@ def ratios():
     chance = random.Random(1)
     edges = [(201, 200), (-201, 200), (1, 200), (-1, 300), (0, 5), (-7, 2), (5, 2), (107, 40)]
     extremes = [(LONG_MAX, 1), (-LONG_MAX - 1, 3), (LONG_MAX - 1, LONG_MAX), (-1, LONG_MAX)]
-    return edges + extremes + [(chance.randint(-999, 999), chance.randint(1, 80)) for _ in range(500)]
+    others = [(chance.randint(-999, 999), chance.randint(1, 80)) for _ in range(500)]
+    return edges + extremes + others
 
 
 def test_floor_divide_goes_toward_minus_infinity(spark, ratios):
@@ -52,7 +53,8 @@ def test_rounded_ratio_takes_exact_halves_away_from_zero(spark, ratios, places):
 
 def test_wide_sum_outgrows_a_long(spark):
     values = [LONG_MAX, LONG_MAX, LONG_MAX, -LONG_MAX - 1, -5, None, 2**32]
-    assert evaluate(spark, arithmetic.wide_sum("x"), "bigint", values) == [sum(filter(None, values))]
+    (total,) = evaluate(spark, arithmetic.wide_sum("x"), "bigint", values)
+    assert total == sum(filter(None, values))
 
 
 def test_share_needs_a_positive_whole(spark):

@@ -3,10 +3,9 @@
 import math
 import random
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
@@ -172,7 +171,7 @@ def test_daily_predictions_use_only_earlier_days(spark, folders, tmp_path):
 @pytest.mark.parametrize(("tables", "least"), [("sf0.01", 0.6), ("sf0.1", 0.8)])
 def test_late_reports_get_the_higher_risks(spark, folders, tables, least):
     reports = late_reports.predict_late_reports(spark, folders[tables]).toPandas()
-    ranks, n_late = pd.Series.rank(reports.late_risk), reports.is_late.sum()
+    ranks, n_late = reports.late_risk.rank(), reports.is_late.sum()
     wins = ranks[reports.is_late].sum() - n_late * (n_late + 1) / 2
     assert wins / (n_late * (len(reports) - n_late)) >= least
     assert reports.late_risk.mean() == pytest.approx(reports.is_late.mean(), abs=0.03)

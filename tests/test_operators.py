@@ -17,7 +17,8 @@ from tests.support import bag, frame, plan_of, rows_of, table_rows
 
 
 def random_words(chance, n, longest):
-    return sorted({"".join(chance.choices("abé\U0001f600", k=chance.randint(0, longest))) for _ in range(n)})
+    lengths = (chance.randint(0, longest) for _ in range(n))
+    return sorted({"".join(chance.choices("abé\U0001f600", k=length)) for length in lengths})
 
 
 def test_row_numbers_and_ranks_run_across_ranges(spark, many_tasks):
@@ -81,7 +82,9 @@ def test_nearest_matches_miss_no_pair(spark, within):
         "text",
         within,
     )
-    pairs = [(i, j, edit_distance(a, b)) for i, a in enumerate(probes) for j, b in enumerate(targets)]
+    pairs = [
+        (i, j, edit_distance(a, b)) for i, a in enumerate(probes) for j, b in enumerate(targets)
+    ]
     assert bag(found) == bag(pair for pair in pairs if pair[2] <= within)
 
 
@@ -96,10 +99,13 @@ def test_one_edit_is_found_at_every_place_of_short_and_long_texts(spark):
             scopes += [[base, edited] for edited in edits]
 
     texts = [(scope, text) for scope, group in enumerate(scopes) for text in group]
-    rows = frame(spark, "id bigint, scope bigint, text string", [(n, *t) for n, t in enumerate(texts)])
+    numbered = [(n, *text) for n, text in enumerate(texts)]
+    rows = frame(spark, "id bigint, scope bigint, text string", numbered)
     links = rows_of(one_edit_links(rows, "scope", "id", "text"))
     expected = [
-        ((scope, a), (scope, b)) for scope, group in enumerate(scopes) for a, b in one_edit_pairs(group)
+        ((scope, a), (scope, b))
+        for scope, group in enumerate(scopes)
+        for a, b in one_edit_pairs(group)
     ]
     assert lowest_connected((texts[a], texts[b]) for a, b in links) == lowest_connected(expected)
 

@@ -52,7 +52,8 @@ def test_a_merge_reads_and_rewrites_only_its_months(spark, tmp_path):
         assert bag(stored.select("n")) == bag([(2,), (3,)])
         return stored.unionByName(changes)
 
-    table.merge(frame(spark, DATED, [("2021-02-28", 4), (None, 5), ("2022-01-01", 6)]), combine, "b")
+    changes = frame(spark, DATED, [("2021-02-28", 4), (None, 5), ("2022-01-01", 6)])
+    table.merge(changes, combine, "b")
     assert bag(table.read().select("n")) == bag((n,) for n in range(1, 7))
     assert [Path(kept).name for kept in before & set(table.folders())] == ["month=2021-01-01"]
 

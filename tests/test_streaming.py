@@ -59,10 +59,11 @@ def test_batches_and_stops_do_not_change_the_result(spark, tmp_path, monkeypatch
 def test_a_running_load_picks_up_new_text_files(spark, tmp_path):
     inbox = tmp_path / "in"
     inbox.mkdir()
-    live = loading.live_load(stream_text_files(spark, str(inbox)), str(tmp_path / "out"), "1 second")
+    lines = stream_text_files(spark, str(inbox))
+    live = loading.live_load(lines, str(tmp_path / "out"), every="1 second")
     try:
         for n in (1, 2):
-            draft = write_text(tmp_path / "draft", ["head", "", f"2021-01-05,,,90+,,{n},,,,,,,Alba"])
+            draft = write_text(tmp_path / "new", ["head", "", f"2021-01-05,,,90+,,{n},,,,,,,Alba"])
             Path(draft).rename(inbox / f"{n}.csv")
             deadline = time.monotonic() + 120
             while live.read().count() < n and time.monotonic() < deadline:
