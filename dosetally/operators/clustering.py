@@ -6,13 +6,16 @@ neither the same groups twice nor to beat a grouping that is already known.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosetally.functions.columns import array_literal
 
 Centres = dict[int, list[float]]
 
+# Rounding alone can leave a point this squared distance from the mean of its own copies.
+_ROUNDING_GAP = 1e-30
+
 
 def refine_clusters(
     points: DataFrame, vector: str, start: Column, k: int, tolerance: float = 0.005
@@ -54,7 +57,7 @@ def _measure(
 ) -> tuple[Centres, float]:
     """The clusters' means, and the share of points that were in another cluster before."""
     # Decimal sums are exact, so the means do not depend on the order in which tasks finish.
-    cells: list[Row] = (
+    cells = (
         points.select(vector, cluster.alias("cluster"), before.alias("before"))
         .select("cluster", "before", F.posexplode(vector).alias("axis", "value"))
         .groupBy("cluster", "axis")
@@ -77,7 +80,7 @@ def _fill_up(points: DataFrame, vector: str, centres: Centres, k: int) -> tuple[
     for unused in sorted(set(range(k)) - set(centres)):
         gaps = points.select(_nearest(vector, filled)["distance"].alias("gap"), vector)
         gap, furthest = gaps.orderBy(F.desc("gap"), vector).first()
-        if gap == 0:
+        if gap <= _ROUNDING_GAP:
             break
         filled[unused] = furthest
     return filled, len(filled) > len(centres)

@@ -122,6 +122,7 @@ def outlying_days(summary: DataFrame, spreads: float = 6) -> DataFrame:
         .withColumn("month_median", _median(totals))
         .withColumn("month_spread", _median(F.transform(totals, lambda t: F.abs(t - median))))
         .select("area_id", F.inline("days"), median, spread)
+        # As a condition of its own, "spread > 0" would be pushed down and redo both medians.
         .where(F.when(spread > 0, F.abs(F.col("total") - median) > spreads * spread))
     )
 

@@ -10,7 +10,7 @@ from dosetally.functions.dates import Period, month_start
 from dosetally.plans.campaign import SECOND_QUARTER
 from dosetally.sources.stored import MonthlyTable
 from dosetally.sources.tables import read_table
-from dosetally.workspace import cached, scratch_path
+from dosetally.workspace import checkpoint, scratch_path
 
 _SCHEMA = (
     "area_id bigint, month_start date, total bigint, n_rows bigint, last_received_at timestamp_ntz"
@@ -37,8 +37,8 @@ class MonthTotals(MonthlyTable):
             F.lit(1).alias("n_rows"),
             F.col("received_at").alias("last_received_at"),
         )
-        with cached(_add_up(rows)) as additions:
-            self.merge(additions, lambda stored, new: _add_up(stored.unionByName(new)), load_id)
+        additions = checkpoint(_add_up(rows))
+        self.merge(additions, lambda stored, new: _add_up(stored.unionByName(new)), load_id)
         return True
 
 

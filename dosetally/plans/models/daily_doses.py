@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dosetally.functions.columns import one_hot, present
+from dosetally.functions.columns import clamp, one_hot, present
 from dosetally.functions.dates import Period, date_literal
 from dosetally.plans.analysis.areas import area_days
 from dosetally.plans.campaign import MIDYEAR
@@ -25,6 +25,8 @@ from dosetally.workspace import cached, scratch_path
 _LEVEL_DAYS = 7
 _COMPARED_DAYS = (1, 3, 21)
 _N_FEATURES = len(_COMPARED_DAYS) + 1 + 2 * 7
+# A model trained on a handful of days could otherwise leave the level by any amount.
+_LARGEST_STEP = 5.0
 
 
 def examples(summary: DataFrame) -> DataFrame:
@@ -77,7 +79,8 @@ def predict(summary: DataFrame, model: LinearRegressionModel, start: date = MIDY
     """``predicted`` for each reported day from a date on, as it could be known the day before."""
     days = examples(summary).where(Period(start).holds("dose_date"))
     scored = model.transform(days.withColumn("features", array_to_vector(F.col("features"))))
-    predicted = F.expm1(F.greatest(F.col("level") + F.col("prediction"), F.lit(0.0)))
+    step = clamp(F.col("prediction"), -_LARGEST_STEP, _LARGEST_STEP)
+    predicted = F.expm1(F.greatest(F.col("level") + step, F.lit(0.0)))
     return scored.select(
         "area_id", "dose_date", "actual", "baseline", F.round(predicted, 3).alias("predicted")
     )

@@ -1,6 +1,6 @@
 """Spark sessions with the settings that the jobs are tuned for.
 
-Every job also runs on a session that the caller made; none changes a session's settings.
+Every job also runs on a session that the caller made; none leaves its settings changed.
 """
 
 from __future__ import annotations

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dosetally.sources.stored import SnapshotTable
 from dosetally.workspace import cached
 
+# Each state partition costs a file in every batch, and a few hold the totals of all regions.
+_STATE_PARTITIONS = 8
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -75,4 +81,21 @@ def publish_totals(
             batch.count()
             table.replace(finish(batch), label)
 
-    return LiveTable([follow(totals, folder, store, every, "complete")], table.read)
+    with _few_partitions(totals.sparkSession):
+        return LiveTable([follow(totals, folder, store, every, "complete")], table.read)
+
+
+@contextmanager
+def _few_partitions(spark: SparkSession) -> Iterator[None]:
+    """Lower the shuffle partitions while a stream starts, which copies the settings for good."""
+    setting = "spark.sql.shuffle.partitions"
+    with _STARTING:
+        before = spark.conf.get(setting, None)
+        spark.conf.set(setting, min(int(spark.conf.get(setting)), _STATE_PARTITIONS))
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, before)

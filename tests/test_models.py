@@ -133,6 +133,16 @@ def test_each_distinct_profile_gets_a_cluster_while_there_are_some(spark, months
     assert len(pairs) == len({cluster for _, cluster in pairs}) == len(set(months))
 
 
+def test_equal_profiles_with_a_tiny_share_settle_in_one_cluster(spark):
+    rows = [
+        {"area_id": area, "dose_date": day, "first_doses": doses}
+        for area in range(5)
+        for day, doses in (("2021-01-01", 1), ("2021-02-01", 6_999_999))
+    ]
+    clusters = rollouts.rollout_clusters(frame(spark, "dose_summary", rows))
+    assert bag(clusters.select("cluster_id")) == {(0,): 5}
+
+
 def log_error(guesses, actuals):
     return np.sqrt(np.mean((np.log1p(guesses) - np.log1p(actuals)) ** 2))
 

@@ -3,6 +3,7 @@
 import pytest
 
 from dosetally.catalog import all_queries, equivalent_sql
+from dosetally.workspace import side_by_side
 from tests.support import assert_same_table, duckdb_rows
 
 QUERIES = all_queries()
@@ -10,14 +11,22 @@ WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "awkward", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql(spark, folders, name, tables):
+def test_query_equals_its_sql(spark, folders, name):
     sql = equivalent_sql(QUERIES[name])
     ordered = sql.splitlines()[-1].startswith("ORDER BY")
-    expected = duckdb_rows(folders[tables], sql)
-    assert expected.num_rows > 0 or tables == "empty"
-    assert_same_table(QUERIES[name](spark, folders[tables]).toArrow(), expected, ordered)
+
+    def compare_on(tables):
+        expected = duckdb_rows(folders[tables], sql)
+        assert expected.num_rows > 0 or tables == "empty"
+        assert_same_table(QUERIES[name](spark, folders[tables]).toArrow(), expected, ordered)
+
+    side_by_side(
+        spark,
+        lambda: compare_on("sf0.01"),
+        lambda: compare_on("awkward"),
+        lambda: compare_on("empty"),
+    )
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

@@ -85,6 +85,22 @@ def test_late_rows_are_set_aside_once(spark, tmp_path):
     assert bag(live.set_aside().select("total")) == bag([(2,), (4,)])
 
 
+def test_small_state_takes_few_partitions_on_a_wide_session(spark, folders, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "5000"})
+    reports.stream_top_coverage(spark, folders["awkward"], str(tmp_path))
+    assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) == 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
+def test_totals_are_kept_while_no_region_has_a_site(spark, tmp_path):
+    row = {"dose_date": "2021-01-01", "region_name": "Alba", "total": 31}
+    for sites, expected in (([], []), ([{"region_name": "Alba"}], [(2.0,)])):
+        deliver(tmp_path, "vaccination_sites", sites)
+        deliver(tmp_path, "dose_summary", [row])
+        rates = reports.stream_rate_per_site(spark, str(tmp_path), str(tmp_path / "out"))
+        assert rows_of(rates.select("daily_per_site")) == expected
+
+
 def test_updates_without_a_key_are_set_aside(spark, tmp_path):
     deliver(tmp_path, "summary_updates", [(1, "2021-01-01", 5), (2, None, 5), (3, "2021-01-01")])
     updates = stream_table(spark, str(tmp_path), "summary_updates")
