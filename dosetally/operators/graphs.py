@@ -51,14 +51,15 @@ def _with_onward_walk(walks: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    # Adaptive execution splits a hub's join partition only if the other side is no open aggregate.
+    return checkpoint(edges.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest one, if that lies below it."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
     moved = edges.join(lowest, "root", "left")
-    return moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

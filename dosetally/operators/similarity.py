@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dosetally.operators.joins import broadcast_if_small
+
 _SHORTEST_BLOCK = 12
 _DIGEST_LENGTH = 64
 
@@ -63,12 +65,14 @@ def one_edit_links(texts: DataFrame, scope: str, node: str, text: str) -> DataFr
     """
     blocks = _blocks(texts.select(scope, node, text), text)
     context = [scope, "_size", "_start", "_around"]
-    shared = blocks.groupBy(*context).count().where(F.col("count") > 1)
+    # Counting hashes keeps this shuffle narrow. A collision only opens a block in vain.
+    blocks = blocks.withColumn("_context", F.xxhash64(*context))
+    shared = blocks.groupBy("_context").count().where(F.col("count") > 1).drop("count")
 
     gap, inside = F.col("_gap"), F.col("_inside")
     rest = F.concat(F.left(inside, gap), F.substr(inside, gap + F.col("_filled") + 1))
     patterns = (
-        blocks.join(shared, context, "left_semi")
+        blocks.join(broadcast_if_small(shared), "_context", "left_semi")
         .withColumn("_gap", F.explode(F.sequence(F.lit(0), F.length(inside) - F.col("_filled"))))
         .withColumn("_rest", rest)
     )

@@ -12,7 +12,7 @@ from dosetally.functions.columns import present
 from dosetally.functions.parsing import clean_name
 from dosetally.operators.aggregates import count_by
 from dosetally.operators.graphs import connected_components
-from dosetally.operators.joins import replace_values
+from dosetally.operators.joins import broadcast_if_small, replace_values
 from dosetally.operators.similarity import one_edit_links
 from dosetally.sources.tables import read_table
 from dosetally.workspace import checkpoint
@@ -35,10 +35,22 @@ def site_groups(sites: DataFrame) -> DataFrame:
 
     roots = connected_components(one_edit_links(names, "area_id", "id", "name"))
     members = replace_values(names, "id", roots)
-    groups = members.groupBy("id").agg(
-        F.min("name").alias("group_name"), F.sum("n_rows").alias("group_rows")
+    linked_groups = (
+        members.groupBy("id")
+        .agg(
+            F.count("*").alias("n_names"),
+            F.min("name").alias("lowest"),
+            F.sum("n_rows").alias("all_rows"),
+        )
+        .where(F.col("n_names") > 1)
     )
-    return spellings.join(members.join(groups, "id"), ["area_id", "name"]).select(
+    grouped = members.join(broadcast_if_small(linked_groups), "id", "left").select(
+        "area_id",
+        "name",
+        F.coalesce("lowest", "name").alias("group_name"),
+        F.coalesce("all_rows", "n_rows").alias("group_rows"),
+    )
+    return spellings.join(grouped, ["area_id", "name"]).select(
         "area_id", "site_name", "group_name", "group_rows"
     )
 

@@ -47,6 +47,21 @@ def test_broadcast_depends_on_the_measured_size(spark, limit, join):
     assert joined.count() == 5
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_beyond_the_broadcast_limit_a_hot_key_is_split(spark, configure, how):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    joined = rows.join(broadcast_if_small(rows.groupBy("key").count(), limit=0), "key", how)
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
 def test_components_of_long_paths_hubs_and_random_links(spark):
     chance = random.Random(3)
     path = chance.sample(range(200), 200)
