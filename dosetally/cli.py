@@ -80,7 +80,7 @@ def _load(options: argparse.Namespace) -> None:
 
 
 def _watch(options: argparse.Namespace) -> None:
-    """Load text files into a table as they appear in a folder."""
+    """Load text files into a table as they appear. Use this or load on a table, not both."""
     lines = stream_text_files(build_session(), options.folder)
     live_load(lines, options.table, options.every, LAYOUTS[options.feed]).wait()
 

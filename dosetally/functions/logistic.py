@@ -24,7 +24,7 @@ def fit_logistic(
     can have several minima. So a grid is searched first, and its best point in each of a few bands
     of steepness is polished by Levenberg-Marquardt steps.
     """
-    bands, steps, series_at_once, times_at_once = 4, 30, 128, 256
+    bands, most_steps, series_at_once, times_at_once = 4, 30, 128, 256
     low, high = np.transpose([plateau, growth, midpoint]).astype(float)
     growths, midpoints = np.geomspace(*growth, 6 * bands), np.linspace(*midpoint, 334)
     grid = np.array([(1.0, g, m) for g in growths for m in midpoints])
@@ -36,29 +36,39 @@ def fit_logistic(
     def shape(p: np.ndarray, t: np.ndarray) -> np.ndarray:
         return 0.5 + 0.5 * np.tanh(0.5 * p[:, 1:2] * (t - p[:, 2:3]))
 
-    def polish(p: np.ndarray, t: np.ndarray, y: np.ndarray, used: np.ndarray) -> np.ndarray:
-        """Improve one start per series; returns the parameters and the sum of squared errors."""
+    def squared_error(p: np.ndarray, t: np.ndarray, y: np.ndarray, used: np.ndarray) -> np.ndarray:
+        return ((p[:, :1] * shape(p, t) * used - y) ** 2).sum(axis=1)
+
+    def step(
+        p: np.ndarray, damping: np.ndarray, t: np.ndarray, y: np.ndarray, used: np.ndarray
+    ) -> np.ndarray:
+        """One damped Gauss-Newton step. A parameter that presses against its bound stays put."""
         s = shape(p, t) * used
-        error = ((p[:, :1] * s - y) ** 2).sum(axis=1)
-        damping = np.full(len(p), 1e-3)
-        for _ in range(steps):
-            rise = p[:, :1] * s * (1 - s)
-            jacobian = np.stack([s, rise * (t - p[:, 2:3]), -rise * p[:, 1:2]], axis=1)
-            descent = (jacobian @ (y - p[:, :1] * s)[:, :, None])[:, :, 0]
-            free = ~((p <= low) & (descent < 0) | (p >= high) & (descent > 0))
-            normal = jacobian @ jacobian.mT * free[:, :, None] * free[:, None, :]
-            normal += (normal * damping[:, None, None] + 1e-12) * np.eye(3)
-            step = np.linalg.solve(normal, (descent * free)[:, :, None])[:, :, 0]
-
-            trial = np.clip(p + step, low, high)
-            trial_s = shape(trial, t) * used
-            trial_error = ((trial[:, :1] * trial_s - y) ** 2).sum(axis=1)
-            if np.allclose(trial_error, error, rtol=1e-6, atol=1e-12):
+        rise = p[:, :1] * s * (1 - s)
+        jacobian = np.stack([s, rise * (t - p[:, 2:3]), -rise * p[:, 1:2]], axis=1)
+        descent = (jacobian @ (y - p[:, :1] * s)[:, :, None])[:, :, 0]
+        free = ~((p <= low) & (descent < 0) | (p >= high) & (descent > 0))
+        normal = jacobian @ jacobian.mT * free[:, :, None] * free[:, None, :]
+        normal += (normal * damping[:, None, None] + 1e-12) * np.eye(3)
+        change = np.linalg.solve(normal, (descent * free)[:, :, None])[:, :, 0]
+        return np.clip(p + change, low, high)
+
+    def polish(p: np.ndarray, t: np.ndarray, y: np.ndarray, used: np.ndarray) -> np.ndarray:
+        """Improve one start per series until it settles; gives parameters and squared error."""
+        error, damping = squared_error(p, t, y, used), np.full(len(p), 1e-3)
+        moving = np.arange(len(p))
+        for _ in range(most_steps):
+            series = t, y[moving], used[moving]
+            trial = step(p[moving], damping[moving], *series)
+            trial_error = squared_error(trial, *series)
+            better = trial_error < error[moving]
+            settled = np.isclose(trial_error, error[moving], rtol=1e-5, atol=1e-12)
+
+            p[moving[better]], error[moving[better]] = trial[better], trial_error[better]
+            damping[moving] = np.maximum(damping[moving] * np.where(better, 0.2, 8), 1e-9)
+            moving = moving[~settled]
+            if not len(moving):
                 break
-            better = trial_error < error
-            p[better], s[better] = trial[better], trial_s[better]
-            error = np.minimum(error, trial_error)
-            damping = np.where(better, np.maximum(damping / 5, 1e-9), damping * 8)
         return np.column_stack([p, error])
 
     def fit_together(times: pd.Series, values: pd.Series) -> np.ndarray:

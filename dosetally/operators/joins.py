@@ -1,8 +1,9 @@
-"""Joins against lookups, and the one place where a broadcast is asked for."""
+"""Combining frames, and the one place where a broadcast is asked for."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,3 +55,8 @@ def replace_values(rows: DataFrame, column: str, replacements: DataFrame) -> Dat
     pairs = replacements.toDF(column, "_new")
     replaced = rows.join(pairs, column, "left").withColumn(column, F.coalesce("_new", column))
     return replaced.select(rows.columns)
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, by column name, with nulls in the columns that a frame lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -2,40 +2,36 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosetally.functions.columns import sum_or_zero
+from dosetally.operators.joins import stack
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: its rows, nulls, distinct values, and least and greatest value as text.
 
-    Each column is scanned by itself, which together reads a columnar table once, into one slot
-    per data type. One shuffle then counts the values of all columns, where several ``count
-    distinct`` would copy every whole row once per column.
+    Each column's values are counted in a scan of their own, which together read a columnar table
+    once, and are then stacked in one slot per data type. Several ``count distinct`` in one
+    aggregation would instead copy every whole row once per column.
     """
     types = list(dict.fromkeys(field.dataType for field in rows.schema))
     slots = [f"value_{n}" for n in range(len(types))]
-    scans = [
-        rows.select(
-            F.lit(n).alias("column_no"), F.col(field.name).alias(slots[types.index(field.dataType)])
-        )
-        for n, field in enumerate(rows.schema)
+    counts = [
+        rows.groupBy(F.col(field.name).alias(slots[types.index(field.dataType)]))
+        .count()
+        .withColumn("column_name", F.lit(field.name))
+        for field in rows.schema
     ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
-    counts = stacked.groupBy("column_no", *slots).count()
-
     # A count of zero for each column keeps the columns of an empty table in the result.
-    every_column = rows.sparkSession.range(len(scans), numPartitions=1).select(
-        F.col("id").cast("int").alias("column_no"), F.lit(0).alias("count")
+    every_column = rows.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(rows.columns)).alias("column_name"), F.lit(0).alias("count")
     )
     is_null = F.isnull(F.coalesce(*(F.col(slot).cast("string") for slot in slots)))
     return (
-        counts.unionByName(every_column, allowMissingColumns=True)
-        .groupBy(F.get(F.lit(rows.columns), "column_no").alias("column_name"))
+        stack([*counts, every_column])
+        .groupBy("column_name")
         .agg(
             F.sum("count").alias("n_rows"),
             sum_or_zero(F.when(is_null, F.col("count"))).alias("n_null"),

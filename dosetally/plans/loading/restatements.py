@@ -50,7 +50,7 @@ class SummaryStore:
         """Store the summary as first reported, unless that has been done."""
         if not self.rows.has("created"):
             unrevised = summary.withColumn("update_id", F.lit(None).cast("long"))
-            self.rows.write_months(unrevised, "created")
+            self.rows.replace_months(unrevised, "created")
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert updates, rewriting only the months they fall in. Safe to run again."""

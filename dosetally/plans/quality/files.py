@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosetally.functions.columns import sum_or_zero
 from dosetally.functions.parsing import count_fields
+from dosetally.operators.joins import stack
 from dosetally.sources.deliveries import Delivery, open_archive
 from dosetally.sources.layouts import DETAIL, LAYOUTS, SUMMARY, Layout, find_rejects
 from dosetally.sources.stored import store_snapshot
@@ -69,8 +69,7 @@ def audit_files(files: Delivery) -> DataFrame:
 
 
 def _stack_feeds(findings: Mapping[str, DataFrame]) -> DataFrame:
-    labelled = (rows.select(F.lit(feed).alias("feed"), "*") for feed, rows in findings.items())
-    return reduce(DataFrame.unionByName, labelled)
+    return stack(rows.select(F.lit(feed).alias("feed"), "*") for feed, rows in findings.items())
 
 
 def quarantine_bad_lines(

@@ -5,8 +5,6 @@ Each job first reduces its dose table to one row per spelling, and works on thos
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from dosetally.functions.columns import present, sum_or_zero
 from dosetally.functions.parsing import clean_name
 from dosetally.operators.aggregates import count_by
 from dosetally.operators.graphs import chain_ends
-from dosetally.operators.joins import replace_values
+from dosetally.operators.joins import replace_values, stack
 from dosetally.operators.similarity import nearest_matches
 from dosetally.sources.tables import read_tables
 from dosetally.workspace import checkpoint
@@ -30,10 +28,7 @@ def join_losses(
         "population_rows": population.select("region_name"),
         "zone_rows": zones.select("region_name"),
     }
-    stacked = reduce(
-        lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True),
-        (rows.withColumn(count, F.lit(1)) for count, rows in tables.items()),
-    )
+    stacked = stack(rows.withColumn(count, F.lit(1)) for count, rows in tables.items())
     sums = [sum_or_zero(name).alias(name) for name in (*tables, "total")]
     names = stacked.groupBy("region_name").agg(*sums)
     return names.where((F.least(*tables) == 0) | (F.col("population_rows") > 1))

@@ -62,7 +62,7 @@ class LineArchive(Delivery):
         return self._scan
 
     def headers(self) -> DataFrame:
-        # The bound on line_no reaches the scan, which then skips nearly all pages of text.
+        # The bound on line_no reaches the scan, which can then skip all but the start of a file.
         starts = self._scan.groupBy("file_name").agg(F.min("line_no").alias("start"))
         latest_start = starts.agg(F.max("start")).scalar()
         return (

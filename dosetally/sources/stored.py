@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 
@@ -78,6 +78,13 @@ class StoredTable(ABC):
             raise RuntimeError(f"another job changed {self.path} meanwhile; run this one again")
         (self._markers / name).touch()
 
+    def _store(self, rows: DataFrame, label: str) -> None:
+        with self._commit(label) as folder:
+            self._write(rows.select(self.schema.names), folder)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
     def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty_table(self.spark, schema)
@@ -92,8 +99,7 @@ class SnapshotTable(StoredTable):
 
     def replace(self, rows: DataFrame, label: str = "snapshot") -> None:
         """Make these rows the table."""
-        with self._commit(label) as folder:
-            rows.select(self.schema.names).write.parquet(folder)
+        self._store(rows, label)
 
 
 class AppendTable(StoredTable):
@@ -105,12 +111,11 @@ class AppendTable(StoredTable):
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless a write with this label is already there."""
         if not self.has(label):
-            with self._commit(label) as folder:
-                rows.select(self.schema.names).write.parquet(folder)
+            self._store(rows, label)
 
 
-class MonthlyTable(StoredTable):
-    """A table divided by the month of a date column. A change rewrites only its own months."""
+class _DividedByMonth(StoredTable):
+    """A table whose writes have a folder for each month of a date column."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, day: str) -> None:
         super().__init__(spark, path, schema)
@@ -118,29 +123,18 @@ class MonthlyTable(StoredTable):
         # A committed folder never changes, so a long-running stream lists each only once.
         self._months_in = cache(lambda commit: SharedPath(spark, commit).names(_MONTH))
 
-    def folders(self) -> list[str]:
-        return list(dict(self._month_folders()).values())
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str
-    ) -> None:
-        """Replace the months that the changes fall in by ``combine(stored rows, changes)``.
-
-        ``combine`` must leave at least one row in each of these months.
-        """
-        self.write_months(combine(self.read_months_of(changes), changes), label)
-
     def read_months_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the months that these rows fall in. Undated rows share a month."""
         folders = self.folders()
-        months = self._months_of(rows) if folders else set()
-        return self._read([f for f in folders if f.rpartition("/")[2] in months], self.schema)
+        if folders:
+            months = rows.select(month_start(self._day)).distinct()
+            texts = months.select(F.col("month_start").cast("string")).collect()
+            names = tuple(f"/{_MONTH}{text or _NO_MONTH}" for (text,) in texts)
+            folders = [folder for folder in folders if folder.endswith(names)]
+        return self._read(folders, self.schema)
 
-    def write_months(self, rows: DataFrame, label: str) -> None:
-        """Commit rows, each into the folder of its month."""
-        rows = rows.select(self.schema.names).withColumn("month", month_start(self._day))
-        with self._commit(label) as folder:
-            rows.write.partitionBy("month").parquet(folder)
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.withColumn("month", month_start(self._day)).write.partitionBy("month").parquet(folder)
 
     def _in_use(self) -> list[str]:
         return [folder.rpartition("/")[0] for folder in self.folders()]
@@ -153,14 +147,29 @@ class MonthlyTable(StoredTable):
             for name in self._months_in(commit)
         ]
 
-    def _months_of(self, rows: DataFrame) -> Collection[str]:
-        months = rows.select(month_start(self._day)).distinct()
-        values = months.select(F.col("month_start").cast("string")).collect()
-        return {f"{_MONTH}{value or _NO_MONTH}" for (value,) in values}
+
+class MonthlyTable(_DividedByMonth):
+    """A table divided by month, in which a write replaces the months that it has rows for."""
+
+    def folders(self) -> list[str]:
+        return list(dict(self._month_folders()).values())
+
+    def replace_months(self, rows: DataFrame, label: str) -> None:
+        """Make these rows the whole of their months."""
+        self._store(rows, label)
+
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str
+    ) -> None:
+        """Replace the months that the changes fall in by ``combine(stored rows, changes)``.
+
+        ``combine`` must leave at least one row in each of these months.
+        """
+        self._store(combine(self.read_months_of(changes), changes), label)
 
 
-class MonthlyAppendTable(MonthlyTable):
-    """A table divided by month, in which each write adds to its months."""
+class MonthlyAppendTable(_DividedByMonth, AppendTable):
+    """A table divided by month, that each write adds to."""
 
     def folders(self) -> list[str]:
         return [folder for _, folder in self._month_folders()]

@@ -46,10 +46,8 @@ def live_distinct_rows(rows: DataFrame, folder: str, every: str | None = None) -
     table = MonthlyAppendTable(rows.sparkSession, folder, values.schema, "dose_date")
 
     def store(batch: DataFrame, label: str) -> None:
-        if not table.has(label):
-            seen = table.read_months_of(batch)
-            new = join_null_safe(batch.distinct(), seen, batch.columns, "left_anti")
-            table.write_months(new, label)
+        seen = table.read_months_of(batch)
+        table.append(join_null_safe(batch.distinct(), seen, batch.columns, "left_anti"), label)
 
     return LiveTable([follow(values, folder, store, every)], table.read)
 
@@ -67,9 +65,8 @@ def live_updates(updates: DataFrame, folder: str, every: str | None = None) -> L
 
     def store(batch: DataFrame, label: str) -> None:
         unusable.append(batch.where(~keyed), label)
-        if not log.has(label):
-            log.write_months(batch.where(keyed), label)
-        latest.write_months(_in_force(log.read_months_of(batch.where(keyed))), label)
+        log.append(batch.where(keyed), label)
+        latest.replace_months(_in_force(log.read_months_of(batch.where(keyed))), label)
 
     return LiveTable([follow(updates, folder, store, every)], latest.read, unusable.read)
 

@@ -58,12 +58,13 @@ def test_compressed_files_are_read(spark, tmp_path):
     assert bag(lines) == bag([(2, "one"), (4, "two")])
 
 
-def test_only_a_files_own_header_is_dropped(spark, tmp_path):
-    files = {"a": ["A", "x", "A", "B", " "], "b": ["B", "A", "B"]}
+@pytest.mark.parametrize("other", ["B", "2021-01-01"])
+def test_only_a_files_own_header_is_dropped(spark, tmp_path, other):
+    files = {"a": ["A", "x", "A", other, " "], "b": [other, "A", other]}
     for name, texts in files.items():
         write_text(tmp_path / name, texts)
     rows = [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts, 1)]
-    expected = bag([("a", 2, "x"), ("a", 4, "B"), ("a", 5, " "), ("b", 2, "A")])
+    expected = bag([("a", 2, "x"), ("a", 4, other), ("a", 5, " "), ("b", 2, "A")])
 
     assert bag(by_base_name(TextFiles.at(spark, str(tmp_path)).data_lines())) == expected
     assert bag(LineArchive(frame(spark, "summary_lines", rows)).data_lines()) == expected

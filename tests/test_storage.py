@@ -45,7 +45,8 @@ def test_an_append_with_a_known_label_adds_nothing(spark, tmp_path):
 
 def test_a_merge_reads_and_rewrites_only_its_months(spark, tmp_path):
     table = MonthlyTable(spark, str(tmp_path), DATED, "day")
-    table.write_months(frame(spark, DATED, [("2021-01-05", 1), ("2021-02-05", 2), (None, 3)]), "a")
+    first = frame(spark, DATED, [("2021-01-05", 1), ("2021-02-05", 2), (None, 3)])
+    table.replace_months(first, "a")
     before = set(table.folders())
 
     def combine(stored, changes):
