@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
 
+from pyspark.errors import AnalysisException
+
 from dosetally.catalog import all_queries
 from dosetally.functions.dates import Period
 from dosetally.plans.campaign import FIRST_HALF_2021
@@ -33,9 +36,11 @@ _EVERY = "keep running, with a batch this often, such as '10 minutes'"
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="dosetally: %(message)s")
+    logging.getLogger("dosetally").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (FileExistsError, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"dosetally: {error}", file=sys.stderr)
         return 1
     return 0
@@ -74,9 +79,11 @@ def _load(options: argparse.Namespace) -> None:
     spark, layout = build_session(), LAYOUTS[options.feed]
     files = open_delivery(spark, options.files)
     if layout is SITES:
-        reload_sites(spark, files, options.table)
+        table = reload_sites(spark, files, options.table)
     else:
-        print(f"files loaded: {load_new_files(files, LoadedTable(spark, options.table, layout))}")
+        table = LoadedTable(spark, options.table, layout)
+        print(f"files loaded: {load_new_files(files, table)}")
+    print(f"lines set aside so far: {table.rejected().count()}")
 
 
 def _watch(options: argparse.Namespace) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosetally.functions.columns import ColumnOrName, array_literal
@@ -60,30 +60,35 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def sort_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def sort_rows(
+    rows: DataFrame, order: Sequence[ColumnOrName], spread: Column | None = None
+) -> DataFrame:
     """Sort a whole table into ranges of even size, even if a third of its rows tie.
 
-    The number of the task that read a row breaks ties, so that a range may end inside a run of
-    equal keys. A task that is run again has the same number and the same rows.
+    ``spread`` breaks ties, so that a range may end inside a run of equal keys. It must not change
+    when a task is run again. By default it is the number of the task that reads the row.
     """
-    keys = [*order, "_source"]
-    tagged = rows.withColumn("_source", F.spark_partition_id())
+    keys = [*order, "_spread"]
+    tagged = rows.withColumn("_spread", F.spark_partition_id() if spread is None else spread)
     settings = rows.sparkSession.conf
     initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     if int(initial or settings.get("spark.sql.shuffle.partitions")) > _MOST_RANGES:
         ranges = tagged.repartitionByRange(_MOST_RANGES, *keys)
     else:
         ranges = tagged.repartitionByRange(*keys)
-    return ranges.drop("_source").sortWithinPartitions(*order)
+    return ranges.drop("_spread").sortWithinPartitions(*order)
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort a whole table and lead it by ``row_no``, from 1 without gaps.
+def number_rows(
+    rows: DataFrame, order: Sequence[ColumnOrName], spread: Column | None = None
+) -> DataFrame:
+    """Sort a whole table with ``sort_rows`` and lead it by ``row_no``, from 1 without gaps.
 
     The sorted ranges are checkpointed, which fixes their bounds. A row's number is then its place
     in its range plus the sizes of the ranges before; only those sizes are fetched.
     """
-    placed = checkpoint(sort_rows(rows, order).withColumn("_id", F.monotonically_increasing_id()))
+    in_order = sort_rows(rows, order, spread)
+    placed = checkpoint(in_order.withColumn("_id", F.monotonically_increasing_id()))
     range_no = F.shiftright("_id", _PLACE_BITS).cast("int")
     place = F.col("_id").bitwiseAND(2**_PLACE_BITS - 1)
 

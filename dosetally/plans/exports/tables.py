@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosetally.functions.columns import nulls_last
@@ -17,9 +17,14 @@ from dosetally.workspace import scratch_path
 _DETAIL_ORDER = ("region_name", "dose_date", "age_group", "area_id", "vaccine", "male", "female")
 
 
-def export_sorted(rows: DataFrame, order: Sequence[str], output: str) -> DataFrame:
-    """Write rows with a running ``row_no`` into Parquet files whose names give the order."""
-    numbered = number_rows(rows, nulls_last(*order))
+def export_sorted(
+    rows: DataFrame, order: Sequence[str], output: str, spread: Column | None = None
+) -> DataFrame:
+    """Write rows with a running ``row_no`` into Parquet files whose names give the order.
+
+    ``spread`` tells equal rows apart, so that a great many of them do not all go to one file.
+    """
+    numbered = number_rows(rows, nulls_last(*order), spread)
     numbered.write.parquet(output)
     return rows.sparkSession.read.schema(numbered.schema).parquet(output)
 
@@ -42,7 +47,8 @@ def export_by_zone(rows: DataFrame, zones: DataFrame, output: str) -> DataFrame:
 def sort_multi_key(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole detail table exported in the reports' order, region first, with row numbers."""
     detail = read_table(spark, data_dir, "dose_detail").select(*_DETAIL_ORDER)
-    return export_sorted(detail, _DETAIL_ORDER, output or scratch_path(spark, "sorted"))
+    output = output or scratch_path(spark, "sorted")
+    return export_sorted(detail, _DETAIL_ORDER, output, spread=F.col("_metadata.row_index"))
 
 
 def classify_by_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -43,7 +43,7 @@ class SummaryStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{SCHEMAS['dose_summary']}, update_id bigint"
-        self.rows = MonthlyTable(spark, f"{path}/rows", schema, "dose_date")
+        self.rows = MonthlyTable(spark, f"{path}/rows", schema)
         self.set_aside = SnapshotTable(spark, f"{path}/set_aside", SCHEMAS["summary_updates"])
 
     def create(self, summary: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from dosetally.sources.layouts import REJECTED_LINES, Layout, accepted, parse_li
 from dosetally.sources.stored import SnapshotTable
 from dosetally.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 
 class RejectedLineError(ValueError):
     """A strict run met a line that it cannot use."""
@@ -45,10 +48,15 @@ class Intake:
     def _sift(self, mixed: DataFrame, feed: str) -> DataFrame:
         mixed = checkpoint(mixed)
         if not self.strict:
-            path = f"{self.rejects_path}/{feed}"
-            SnapshotTable(mixed.sparkSession, path, REJECTED_LINES).replace(rejected(mixed))
+            self._set_aside(rejected(mixed), feed)
         elif line := rejected(mixed).orderBy("file_name", "line_no").first():
             raise RejectedLineError(
                 f"{line.file_name}, line {line.line_no}: {line.reason} in {line.line_text!r}"
             )
         return accepted(mixed)
+
+    def _set_aside(self, lines: DataFrame, feed: str) -> None:
+        table = SnapshotTable(lines.sparkSession, f"{self.rejects_path}/{feed}", REJECTED_LINES)
+        table.replace(lines)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s lines set aside: %d, in %s", feed, table.read().count(), table.path)

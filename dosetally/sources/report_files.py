@@ -13,8 +13,12 @@ _EDITION = "edition-"
 
 
 def write_tuples(rows: DataFrame, folder: str) -> None:
-    """Write rows as tuple lines, one file per partition, into a folder that must be new."""
-    rows.select(tuple_line(rows.schema)).write.mode("errorifexists").text(folder)
+    """Write rows as tuple lines into a folder that must be new.
+
+    Each partition gives one plain file, whatever file size and compression the cluster prefers.
+    """
+    writer = rows.select(tuple_line(rows.schema)).write.option("maxRecordsPerFile", 0)
+    writer.mode("errorifexists").text(folder, compression="none")
 
 
 def read_tuples(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

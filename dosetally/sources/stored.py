@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 
@@ -28,14 +28,19 @@ from dosetally.functions.dates import month_start
 from dosetally.sources.paths import SharedPath
 from dosetally.sources.tables import empty_table
 
+Schema = StructType | str | None
+
 _MONTH = "month="
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoredTable(ABC):
-    """A folder of committed writes. Subclasses say which of them make up the table."""
+    """A folder of committed writes. Subclasses say which of them make up the table.
+
+    Writers give the schema. Readers may leave it out once the table has rows.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: Schema = None) -> None:
         self.spark = spark
         self.path = SharedPath(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -85,10 +90,12 @@ class StoredTable(ABC):
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
-    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+    def _read(self, folders: list[str], schema: StructType | None) -> DataFrame:
+        if folders:
+            return self.spark.read.load(folders, "parquet", schema, recursiveFileLookup=True)
+        if schema is None:
+            raise FileNotFoundError(f"nothing is stored at {self.path}")
+        return empty_table(self.spark, schema)
 
 
 class SnapshotTable(StoredTable):
@@ -117,7 +124,9 @@ class AppendTable(StoredTable):
 class _DividedByMonth(StoredTable):
     """A table whose writes have a folder for each month of a date column."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, day: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema = None, day: str = "dose_date"
+    ) -> None:
         super().__init__(spark, path, schema)
         self._day = day
         # A committed folder never changes, so a long-running stream lists each only once.

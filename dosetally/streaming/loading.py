@@ -43,7 +43,7 @@ def live_distinct_rows(rows: DataFrame, folder: str, every: str | None = None) -
     their own months, since a copy has the date of its original.
     """
     values = rows.drop("received_at")
-    table = MonthlyAppendTable(rows.sparkSession, folder, values.schema, "dose_date")
+    table = MonthlyAppendTable(rows.sparkSession, folder, values.schema)
 
     def store(batch: DataFrame, label: str) -> None:
         seen = table.read_months_of(batch)
@@ -60,8 +60,8 @@ def live_updates(updates: DataFrame, folder: str, every: str | None = None) -> L
     """
     spark, keyed = updates.sparkSession, present(*AREA_DAY)
     unusable = AppendTable(spark, f"{folder}/set_aside", updates.schema)
-    log = MonthlyAppendTable(spark, f"{folder}/log", updates.schema, "dose_date")
-    latest = MonthlyTable(spark, f"{folder}/latest", _in_force(updates).schema, "dose_date")
+    log = MonthlyAppendTable(spark, f"{folder}/log", updates.schema)
+    latest = MonthlyTable(spark, f"{folder}/latest", _in_force(updates).schema)
 
     def store(batch: DataFrame, label: str) -> None:
         unusable.append(batch.where(~keyed), label)

@@ -29,7 +29,8 @@ def live_feed_matches(
     """For each summary report, the detail rows of its area and day that arrived around its time.
 
     A report shows at once, with zeros, and is corrected when its detail comes. A stream-to-stream
-    outer join would have to hold it back until a watermark, and lose what came after that.
+    outer join would have to hold it back until a watermark, and lose what came after that. The
+    stored table also holds the detail's own arrivals; its rows with ``is_report`` are the result.
     """
     doses = F.zeroifnull("male") + F.zeroifnull("female")
     arrivals = (
@@ -39,7 +40,7 @@ def live_feed_matches(
         .where(present(*AREA_DAY))
     )
     schema = match_arrivals(arrivals, within).schema
-    table = MonthlyTable(summary.sparkSession, folder, schema, "dose_date")
+    table = MonthlyTable(summary.sparkSession, folder, schema)
 
     def rematch(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return match_arrivals(stored.select(batch.columns).unionByName(batch), within)

@@ -32,7 +32,10 @@ def test_run_hands_period_and_output_to_a_report(folders, tmp_path):
     assert {line.split(",")[0] for line in lines} == {"('2024-03-01'", "('9021-03-01'"}
 
 
-@pytest.mark.parametrize("arguments", [["nothing", "x"], ["dose_cube", "x", "--end", "2021-02-01"]])
+@pytest.mark.parametrize(
+    "arguments",
+    [["nothing", "x"], ["dose_cube", "nowhere"], ["dose_cube", "x", "--end", "2021-02-01"]],
+)
 def test_run_refuses_what_it_cannot_honour(arguments):
     assert main(["run", *arguments]) == 1
 

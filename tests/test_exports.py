@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dosetally.operators.sampling import sample_per_group
 from dosetally.plans.exports import excerpts, nested, tables
 from dosetally.sources.tables import read_table
-from tests.support import bag, rows_of, table_rows, tuple_text
+from tests.support import bag, rows_of, table_rows, tuple_text, write_tables
 
 
 def test_files_in_name_order_give_the_rows_in_order(spark, folders, tmp_path, many_tasks):
@@ -22,6 +22,14 @@ def test_files_in_name_order_give_the_rows_in_order(spark, folders, tmp_path, ma
     assert numbers == list(range(1, n_rows + 1))
 
 
+def test_copies_from_one_input_file_spread_over_the_sorted_files(spark, tmp_path, many_tasks):
+    rows = [{"female": n} for n in range(2000)] + [{"female": 500}] * 1000
+    folder = write_tables(tmp_path / "tables", dose_detail=rows)
+    tables.sort_multi_key(spark, folder, str(tmp_path / "out"))
+    sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "out").glob("part-*")]
+    assert sum(sizes) == 3000 and max(sizes) < 3000 / 5
+
+
 def test_each_zone_has_a_folder_of_its_own(spark, folders, tmp_path):
     tables.classify_by_lookup(spark, folders["awkward"], str(tmp_path / "out"))
     zones = [

@@ -4,13 +4,12 @@ from dataclasses import replace
 
 import pytest
 
+from dosetally.catalog import all_queries, equivalent_sql
 from dosetally.cli import main
 from dosetally.plans.campaign import FIRST_HALF_2021
 from dosetally.plans.reports import from_files, from_tables
 from dosetally.plans.reports.from_files import ReportJob, write_report, write_reports
 from dosetally.plans.reports.intake import RejectedLineError
-from dosetally.catalog import all_queries, equivalent_sql
-from dosetally.sources.layouts import REJECTED_LINES
 from dosetally.sources.lookups import ITALIAN_ZONES
 from dosetally.sources.stored import SnapshotTable
 from tests.support import bag, duckdb_rows, rows_of, tuple_text, write_tables, write_text
@@ -130,10 +129,17 @@ def test_a_stopped_run_keeps_finished_reports_and_redoes_the_rest(spark, job, tm
     assert {name: lines_in(output / name) for name in EXPECTED_LINES} == EXPECTED_LINES
     assert write_reports(spark, job, str(output)) == []
 
-    rejects = SnapshotTable(spark, f"{output}/monthly_group_stats.rejected/detail", REJECTED_LINES)
+    rejects = SnapshotTable(spark, f"{output}/monthly_group_stats.rejected/detail")
     assert rows_of(rejects.read().drop("file_name")) == [(13, "too_few_fields", None, "cut off")]
 
 
+def test_command_line_tells_how_many_lines_it_set_aside(spark, job, tmp_path, caplog):
+    add_line(job.detail, "cut off")
+    command = ["reports", "--only", "monthly_group_stats", "--detail", job.detail]
+    assert main([*command, "--output", str(tmp_path / "out")]) == 0
+    assert "detail lines set aside: 1" in caplog.text
+
+
 def test_quotes_in_site_lists_count_only_on_request(spark, job, tmp_path):
     add_line(job.sites, ',"Hall, east",,,,,Marche')
 

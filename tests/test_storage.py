@@ -59,7 +59,8 @@ def test_a_merge_reads_and_rewrites_only_its_months(spark, tmp_path):
     assert [Path(kept).name for kept in before & set(table.folders())] == ["month=2021-01-01"]
 
 
-def test_a_report_is_one_file_in_order(spark, tmp_path, many_tasks):
+def test_a_report_is_one_file_in_order(spark, tmp_path, many_tasks, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "100"})
     report = spark.range(500).repartition(5).select("id", F.lit("x")).orderBy(F.desc("id"))
     ReportFolder.new(spark, str(tmp_path / "out")).write(report)
     lines = (tmp_path / "out" / "part-00000").read_text().splitlines()
@@ -95,7 +96,13 @@ def test_a_publication_changes_only_on_request_and_success(spark, tmp_path):
 def test_scratch_paths_are_new_and_in_the_shared_folder(spark):
     first, second = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert first != second
-    assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert first.startswith(shared_folder(spark))
+
+
+def test_the_shared_folder_is_the_one_the_session_names():
+    session = Mock()
+    session.conf.get = {"spark.checkpoint.dir": "hdfs:///shared"}.get
+    assert shared_folder(session) == "hdfs:///shared"
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
