@@ -21,6 +21,9 @@ from dosetally.plans.reports.top_coverage import best_first, residents
 from dosetally.sources.tables import read_tables
 from dosetally.workspace import checkpoint
 
+# The columns that tell the rows of ``roll_up`` apart.
+PLACE = ("level_name", "zone_name", "region_name")
+
 _TABLES = ("dose_summary", "region_population")
 _TABLES_WITH_ZONES = (*_TABLES, "region_zones")
 
@@ -111,7 +114,7 @@ def roll_up(regions: DataFrame, sums: Sequence[str], within: Sequence[str] = ())
     return (
         regions.groupingSets(sets, *within, *hierarchy)
         .agg(level.alias("level_name"), *(sum_or_zero(name).alias(name) for name in sums))
-        .select("level_name", *hierarchy, *within, *sums)
+        .select(*PLACE, *within, *sums)
     )
 
 

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from dosetally.sources.deliveries import Delivery, open_archive
 from dosetally.sources.layouts import DETAIL, SITES, SUMMARY
 from dosetally.sources.loaded import LoadedTable, ReloadedTable
+from dosetally.sources.tables import FILES_PER_BATCH
 from dosetally.workspace import scratch_path
 
-FILES_PER_COMMIT = 10_000
-
 
 def load_next_files(files: Delivery, table: LoadedTable, at_most: int) -> int:
     """Load some of the files that the table lacks, all or none, and return their number.
@@ -25,7 +24,7 @@ def load_next_files(files: Delivery, table: LoadedTable, at_most: int) -> int:
 
 
 def load_new_files(
-    files: Delivery, table: LoadedTable, files_per_commit: int = FILES_PER_COMMIT
+    files: Delivery, table: LoadedTable, files_per_commit: int = FILES_PER_BATCH
 ) -> int:
     """Load all files that the table lacks, and return their number.
 

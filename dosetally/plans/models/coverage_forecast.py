@@ -1,10 +1,5 @@
 """Forecast when regions, zones and the country reach a coverage target.
 
-A region carries on at the pace of its last four weeks, which keeps growing or shrinking as it did
-against the four weeks before, though ever less. History shows how far that growth tends to be off:
-for the whole country, and for each region on top of that. A scenario draws one national error that
-all regions share, and one error of its own for each region.
-
 Zones and the country are not forecast separately. In every scenario they are the sum of their
 regions, and the ranges of all levels are read from the same scenarios, so they agree.
 """
@@ -12,48 +7,28 @@ regions, and the ranges of all levels are read from the same scenarios, so they
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date, timedelta
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosetally.functions.arithmetic import percent_of
-from dosetally.functions.columns import array_literal, clamp, present
+from dosetally.functions.columns import array_literal, present
 from dosetally.functions.dates import Period, date_literal, delay_days
 from dosetally.operators.joins import join_null_safe, label_rows
-from dosetally.plans.analysis.coverage import roll_up
+from dosetally.plans.analysis.coverage import PLACE, roll_up
 from dosetally.plans.campaign import END_OF_JUNE, FIRST_DAY
+from dosetally.plans.models.coverage_scenarios import Outlook, region_trends, scenario_paths
 from dosetally.plans.reports.top_coverage import residents
 from dosetally.sources.tables import read_tables
 from dosetally.workspace import checkpoint
 
-_PLACE = ["level_name", "zone_name", "region_name"]
 _TABLES = ("dose_summary", "region_population", "region_zones")
 
-_BLOCK_WEEKS = 4
-_HISTORY_BLOCKS = 13
-# Growth is the weekly change of the logarithm of the pace.
-_GREATEST_GROWTH = 0.3
-_SMALLEST_ERROR = 0.02
-_MEDIAN_TO_DEVIATION = 1 / NormalDist().inv_cdf(0.75)
 # The percentiles of the scenarios that make up a range.
 _RANGE = {"earliest": 10, "likely": 50, "latest": 90}
 
 
-@dataclass(frozen=True)
-class Outlook:
-    """What to forecast. ``as_of`` is the last day known; by default, the last day reported."""
-
-    targets: Sequence[int] = (70, 75, 80, 90)
-    as_of: date | None = None
-    weeks: int = 52
-    scenarios: int = 100
-    damping: float = 0.9
-    seed: int = 0
-
-
 def coverage_forecast(
     summary: DataFrame, population: DataFrame, zones: DataFrame, outlook: Outlook = Outlook()
 ) -> DataFrame:
@@ -66,9 +41,9 @@ def coverage_forecast(
     """
     regions = label_rows(residents(population), zones, "region_name")
     days, as_of = _known_days(summary, outlook.as_of)
-    paths = checkpoint(_scenario_paths(_trends(regions, days, as_of), outlook))
+    paths = checkpoint(scenario_paths(region_trends(regions, days, as_of), outlook))
 
-    keys = [*_PLACE, "target_pct"]
+    keys = [*PLACE, "target_pct"]
     rows = _now_and_at_horizon(paths, outlook).withColumn("target_pct", _each(outlook.targets))
     rows = join_null_safe(rows, _days_reached(regions, days, outlook.targets), keys, "left")
     rows = join_null_safe(rows, _days_to_go(paths, outlook.targets), keys, "left")
@@ -105,7 +80,7 @@ def backtest(
     regions = label_rows(residents(population), zones, "region_name")
     truth = _days_reached(regions, _known_days(summary, None)[0], outlook.targets)
 
-    keys = [*_PLACE, "target_pct"]
+    keys = [*PLACE, "target_pct"]
     beyond = F.date_add("as_of", 7 * outlook.weeks + 1)
     actual, low, high = (F.least(name, beyond) for name in ("reached_on", "earliest", "latest"))
     return join_null_safe(forecast, truth, keys, "left").select(
@@ -139,81 +114,6 @@ def _known_days(summary: DataFrame, as_of: date | None) -> tuple[DataFrame, date
     return days.where(F.col("dose_date") <= date_literal(as_of)).drop("has_passed"), as_of
 
 
-def _trends(regions: DataFrame, days: DataFrame, as_of: date) -> DataFrame:
-    """Per region: doses so far, weekly pace, its growth, and the two errors to expect of that."""
-    age = F.floor(F.datediff(date_literal(as_of), "dose_date") / (7 * _BLOCK_WEEKS))
-    sums = days.groupBy("region_name", F.least(age, F.lit(_HISTORY_BLOCKS)).alias("block"))
-    blocks = (
-        regions.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(_HISTORY_BLOCKS))))
-        .join(sums.agg(F.sum("first_doses").alias("own")), ["region_name", "block"], "left")
-        .withColumn("own", F.zeroifnull("own"))
-        .withColumn("national", F.sum("own").over(Window.partitionBy("block")))
-    )
-    back_in_time = Window.partitionBy("region_name").orderBy("block")
-
-    def change(value: Column) -> Column:
-        return value - F.lead(value).over(back_in_time)
-
-    def growth(doses: str) -> Column:
-        # The oldest block holds all earlier doses, so it has no pace.
-        pace = F.when(F.col("block") < _HISTORY_BLOCKS, F.log1p(F.greatest(doses, F.lit(0))))
-        return clamp(change(pace) / _BLOCK_WEEKS, -_GREATEST_GROWTH, _GREATEST_GROWTH)
-
-    def latest(value: Column) -> Column:
-        return F.min_by(value, "block")
-
-    def typical(surprise: str) -> Column:
-        size = F.median(F.when(F.col("national") > 0, F.abs(surprise)))
-        return F.greatest(size * _MEDIAN_TO_DEVIATION, F.lit(_SMALLEST_ERROR))
-
-    own, national = F.col("own_growth"), F.col("national_growth")
-    return (
-        blocks.withColumns({"own_growth": growth("own"), "national_growth": growth("national")})
-        .withColumns({"own_surprise": change(own - national), "surprise": change(national)})
-        .groupBy("zone_name", "region_name", "population")
-        .agg(
-            F.sum("own").alias("doses"),
-            latest(F.greatest("own", F.lit(0)) / _BLOCK_WEEKS).alias("pace"),
-            # One region's growth is noisy, so it is taken halfway to the country's.
-            latest((own + national) / 2).alias("growth"),
-            typical("surprise").alias("national_error"),
-            typical("own_surprise").alias("own_error"),
-        )
-    )
-
-
-def _scenario_paths(trends: DataFrame, outlook: Outlook) -> DataFrame:
-    """Per place and scenario, its coverage now and after each week, as an array."""
-    n = outlook.scenarios
-    normal = array_literal((NormalDist().inv_cdf((i + 0.5) / n) for i in range(n)), "double")
-    own_draw = F.pmod(F.xxhash64(F.lit(outlook.seed), "region_name", "scenario"), F.lit(n))
-    growth = (
-        F.col("growth")
-        + F.col("national_error") * F.get(normal, "scenario")
-        + F.col("own_error") * F.get(normal, own_draw.cast("int"))
-    )
-    # The pace was measured in the middle of the last block, and grows from there.
-    week, damping = F.col("week"), outlook.damping
-    weeks_grown = (1 - F.pow(F.lit(damping), week + (_BLOCK_WEEKS - 1) / 2)) / (1 - damping)
-    pace = F.col("pace") * F.exp(F.least(growth, F.lit(_GREATEST_GROWTH)) * weeks_grown)
-    so_far = Window.partitionBy("scenario", "region_name").orderBy(week)
-    unvaccinated = F.greatest(F.col("population") - F.col("doses"), F.lit(0))
-    added = F.least(F.sum(F.when(week > 0, pace).otherwise(0.0)).over(so_far), unvaccinated)
-
-    weekly = (
-        trends.withColumn("scenario", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-        .repartition(min(n, trends.sparkSession.sparkContext.defaultParallelism), "scenario")
-        .withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(outlook.weeks))))
-        .withColumn("doses", F.col("doses") + F.floor(added))
-    )
-    point = F.struct(week, percent_of("doses", "population").alias("pct"))
-    return (
-        roll_up(weekly, ["population", "doses"], within=["scenario", "week"])
-        .groupBy(*_PLACE, "population", "scenario")
-        .agg(F.sort_array(F.collect_list(point))["pct"].alias("path"))
-    )
-
-
 def _now_and_at_horizon(paths: DataFrame, outlook: Outlook) -> DataFrame:
     final = F.get("path", outlook.weeks)
     figures = {
@@ -223,7 +123,7 @@ def _now_and_at_horizon(paths: DataFrame, outlook: Outlook) -> DataFrame:
         "final_high_pct": F.percentile(final, _RANGE["latest"] / 100),
     }
     rounded = (F.round(figure, 4).alias(name) for name, figure in figures.items())
-    return paths.groupBy(*_PLACE, "population").agg(*rounded)
+    return paths.groupBy(*PLACE, "population").agg(*rounded)
 
 
 def _days_to_go(paths: DataFrame, targets: Sequence[int]) -> DataFrame:
@@ -234,7 +134,7 @@ def _days_to_go(paths: DataFrame, targets: Sequence[int]) -> DataFrame:
     return (
         paths.withColumn("target_pct", _each(targets))
         .withColumn("week", F.array_size(F.filter("path", lambda pct: pct < target)))
-        .groupBy(*_PLACE, "target_pct")
+        .groupBy(*PLACE, "target_pct")
         .agg(F.sort_array(F.collect_list(days)).alias("days_to_go"))
     )
 
@@ -242,13 +142,13 @@ def _days_to_go(paths: DataFrame, targets: Sequence[int]) -> DataFrame:
 def _days_reached(regions: DataFrame, days: DataFrame, targets: Sequence[int]) -> DataFrame:
     """Per place and target that the reported doses reach, the first day they do."""
     daily = roll_up(regions.join(days, "region_name"), ["first_doses"], within=["dose_date"])
-    so_far = F.sum("first_doses").over(Window.partitionBy(*_PLACE).orderBy("dose_date"))
+    so_far = F.sum("first_doses").over(Window.partitionBy(*PLACE).orderBy("dose_date"))
     return (
-        join_null_safe(daily, roll_up(regions, ["population"]), _PLACE)
+        join_null_safe(daily, roll_up(regions, ["population"]), PLACE)
         .withColumn("pct", percent_of(so_far, "population"))
         .withColumn("target_pct", _each(targets))
         .where(F.col("pct") >= F.col("target_pct"))
-        .groupBy(*_PLACE, "target_pct")
+        .groupBy(*PLACE, "target_pct")
         .agg(F.min("dose_date").alias("reached_on"))
     )
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,14 +117,14 @@ def write_reports(
 ) -> list[str]:
     """Write any or all reports, each into ``<output>/<name>``, and return the names written.
 
-    Finished reports are kept, so after a stop the same call does just what is left.
+    One that fails does not hold up the others. Finished reports are kept, so after a stop the same
+    call does just what is left.
     """
     if unknown := set(names) - set(REPORTS):
         raise ValueError(f"there is no report {sorted(unknown)}; choose from {list(REPORTS)}")
     folders = {name: ReportFolder(spark, f"{output.rstrip('/')}/{name}") for name in names}
     unfinished = [name for name, folder in folders.items() if not folder.finished()]
-    for name in unfinished:
-        _write(spark, name, job, folders[name])
+    side_by_side(spark, *(partial(_write, spark, name, job, folders[name]) for name in unfinished))
     return unfinished
 
 

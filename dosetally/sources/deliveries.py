@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosetally.operators.joins import broadcast_if_small
-from dosetally.sources.tables import LINES, empty_table, table_path
+from dosetally.sources.tables import FILES_PER_BATCH, LINES, empty_table, table_path
 from dosetally.workspace import checkpoint
 
 
@@ -164,7 +164,8 @@ def open_archive(spark: SparkSession, data_dir: str, feed: str) -> Delivery:
 
 def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Follow a folder of text files as a stream of lines. These carry no line numbers."""
-    return spark.readStream.text(folder, recursiveFileLookup=True).select(
+    reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return reader.text(folder, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.lit(None).cast("long").alias("line_no"),
         F.col("value").alias("line_text"),

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Loads and streams take a backlog in batches of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 10_000
+
 LINES = "file_name string, line_no bigint, line_text string"
 
 _DOSES = (
@@ -44,12 +47,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read a table as a stream that picks up each new file once."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream wants a folder or a pattern. The braces make a pattern of a single file too.
     return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
 

@@ -54,7 +54,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
-    """Run independent steps at once, so that the cluster does not idle through the small ones."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    """Run independent steps at once, so that the cluster does not idle through the small ones.
+
+    A step that fails does not stop the others. Its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

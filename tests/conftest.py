@@ -13,8 +13,6 @@ from tests.support import data_dir, write_tables
 def spark():
     settings = {
         "spark.driver.memory": "4g",
-        # On tables this small, optimising the generated code takes longer than running it.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with daylight saving shows any job that lets the zone touch arrival times.
         "spark.sql.session.timeZone": "Europe/Rome",
     }

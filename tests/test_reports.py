@@ -121,11 +121,11 @@ def test_a_stopped_run_keeps_finished_reports_and_redoes_the_rest(spark, job, tm
     add_line(job.detail, "cut off")
     with pytest.raises(RejectedLineError, match="line 13: too_few_fields"):
         write_reports(spark, replace(job, strict=True), str(output))
-    assert [path.name for path in output.iterdir()] == ["daily_rate_per_site"]
+    finished = sorted(path.name for path in output.iterdir())
+    assert finished == ["daily_rate_per_site", "top_coverage_per_zone"]
 
     (output / "monthly_group_stats").mkdir()
-    written = write_reports(spark, job, str(output))
-    assert written == ["monthly_group_stats", "top_coverage_per_zone"]
+    assert write_reports(spark, job, str(output)) == ["monthly_group_stats"]
     assert {name: lines_in(output / name) for name in EXPECTED_LINES} == EXPECTED_LINES
     assert write_reports(spark, job, str(output)) == []
 
