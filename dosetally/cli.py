@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
@@ -28,6 +28,8 @@ from dosetally.sources.report_files import Publication
 from dosetally.sources.tables import SCHEMAS, read_tables
 from dosetally.streaming.loading import live_load
 
+Action = Callable[[Namespace], None]
+
 _FILES = "a text file, a folder or pattern of them, or a line archive ending in .parquet"
 _DATA_DIR = "the folder of Parquet tables"
 _EVERY = "keep running, with a batch this often, such as '10 minutes'"
@@ -46,19 +48,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _report(options: argparse.Namespace) -> None:
+def _report(options: Namespace) -> None:
     """Write one report from delivered files into a new folder."""
     write_report(build_session(), options.name, _report_job(options), options.output)
 
 
-def _reports(options: argparse.Namespace) -> None:
+def _reports(options: Namespace) -> None:
     """Write any or all reports from delivered files, keeping those already finished."""
     written = write_reports(build_session(), _report_job(options), options.output, options.only)
     for name in options.only:
         print(f"{name}: {'written' if name in written else 'already finished'}")
 
 
-def _publish(options: argparse.Namespace) -> None:
+def _publish(options: Namespace) -> None:
     """Publish the per-site report from a data folder, or replace it after an update."""
     spark, period = build_session(), _period(options, FIRST_HALF_2021)
     summary, sites = read_tables(spark, options.data_dir, "dose_summary", "vaccination_sites")
@@ -66,7 +68,7 @@ def _publish(options: argparse.Namespace) -> None:
     print(Publication(spark, options.output).current().file)
 
 
-def _totals(options: argparse.Namespace) -> None:
+def _totals(options: Namespace) -> None:
     """Add a load of summary rows to the stored monthly totals, unless it is already in them."""
     spark = build_session()
     rows = spark.read.schema(SCHEMAS["dose_summary"]).parquet(options.rows)
@@ -74,7 +76,7 @@ def _totals(options: argparse.Namespace) -> None:
     print(f"{options.load_id}: {'added' if added else 'already added'}")
 
 
-def _load(options: argparse.Namespace) -> None:
+def _load(options: Namespace) -> None:
     """Load the delivered files that a table lacks; site lists replace the table."""
     spark, layout = build_session(), LAYOUTS[options.feed]
     files = open_delivery(spark, options.files)
@@ -86,37 +88,39 @@ def _load(options: argparse.Namespace) -> None:
     print(f"lines set aside so far: {table.rejected().count()}")
 
 
-def _watch(options: argparse.Namespace) -> None:
+def _watch(options: Namespace) -> None:
     """Load text files into a table as they appear. Use this or load on a table, not both."""
     lines = stream_text_files(build_session(), options.folder)
     live_load(lines, options.table, options.every, LAYOUTS[options.feed]).wait()
 
 
-def _audit(options: argparse.Namespace) -> None:
+def _audit(options: Namespace) -> None:
     """Count each delivered file's blank, repeated and ill-fitting lines."""
     audit = audit_files(open_delivery(build_session(), options.files))
     audit.orderBy("file_name").show(options.rows, truncate=False)
 
 
-def _list(options: argparse.Namespace) -> None:
+def _list(options: Namespace) -> None:
     """List the queries that run on a data folder."""
     for name, query in sorted(all_queries().items()):
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _run(options: argparse.Namespace) -> None:
+def _run(options: Namespace) -> None:
     """Run a query on a data folder and show its first rows."""
     query = all_queries().get(options.name)
     if query is None:
         raise ValueError(f"there is no query {options.name}; see the list command")
     takes = inspect.signature(query).parameters
-    for setting, given in (("period", options.start or options.end), ("every", options.every)):
-        if given and setting not in takes:
-            raise ValueError(f"{options.name} has no setting for {setting}")
-
-    settings = {name: getattr(options, name) for name in ("output", "every") if name in takes}
-    if "period" in takes:
+    given = {"period": options.start or options.end, "every": options.every, "model": options.model}
+    settings = {name: value for name, value in given.items() if value}
+    if unknown := settings.keys() - takes.keys():
+        raise ValueError(f"{options.name} has no setting for {' or '.join(sorted(unknown))}")
+    if "period" in settings:
         settings["period"] = _period(options, takes["period"].default)
+    if "output" in takes:
+        settings["output"] = options.output
+
     spark = build_session()
     result = query(spark, options.data_dir, **settings)
     if options.output and "output" not in takes:
@@ -125,26 +129,33 @@ def _run(options: argparse.Namespace) -> None:
     result.show(options.rows, truncate=60)
 
 
-def _period(options: argparse.Namespace, default: Period) -> Period:
+def _period(options: Namespace, default: Period) -> Period:
     return Period(options.start or default.start, options.end or default.end)
 
 
-def _report_job(options: argparse.Namespace) -> ReportJob:
+def _report_job(options: Namespace) -> ReportJob:
     given = {field.name: getattr(options, field.name, None) for field in fields(ReportJob)}
     given["period"] = _period(options, ReportJob.period)
     return ReportJob(**{name: value for name, value in given.items() if value is not None})
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="dosetally", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="dosetally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(action) -> argparse.ArgumentParser:
+    def command(action: Action) -> ArgumentParser:
         name, text = action.__name__.lstrip("_"), action.__doc__
         subparser = commands.add_parser(name, help=text, description=text)
         subparser.set_defaults(command=action)
         return subparser
 
+    _add_report_commands(command)
+    _add_loading_commands(command)
+    _add_query_commands(command)
+    return parser
+
+
+def _add_report_commands(command: Callable[[Action], ArgumentParser]) -> None:
     report, reports = command(_report), command(_reports)
     report.add_argument("name", choices=list(REPORTS))
     reports.add_argument("--only", nargs="+", choices=list(REPORTS), default=list(REPORTS))
@@ -153,21 +164,28 @@ def _parser() -> argparse.ArgumentParser:
         for feed in ("summary", "detail", "sites", "population"):
             job.add_argument(f"--{feed}", help=_FILES)
         job.add_argument("--zones", help="a Parquet table of zones (default: Italy's)")
-        job.add_argument("--women-above", type=int, help="leave out counts up to this (default: 1)")
-        job.add_argument("--coverage-before-month", type=int, help="1 to 13 (default: 7)")
+        _add_period(job)
+        job.add_argument(
+            "--coverage-before-month",
+            type=int,
+            help="coverage takes no period, but every year's months before this (default: 7)",
+        )
         job.add_argument("--regions-per-zone", type=int, help="places per zone (default: 3)")
+        job.add_argument("--women-above", type=int, help="leave out counts up to this (default: 1)")
         job.add_argument("--quoted-sites", action="store_true", help="honour quotes in site lists")
-        job.add_argument("--strict", action="store_true", help="fail on the first unusable line")
+        job.add_argument("--strict", action="store_true", help="fail if any line is unusable")
 
     publish = command(_publish)
     publish.add_argument("data_dir", help=_DATA_DIR)
     publish.add_argument("output")
     publish.add_argument("--replace", action="store_true", help="supersede what is published there")
+    _add_period(publish)
 
-    totals = command(_totals)
-    totals.add_argument("load_id", help="the name by which the load is known again")
-    totals.add_argument("rows", help="Parquet files of summary rows")
-    totals.add_argument("table")
+
+def _add_loading_commands(command: Callable[[Action], ArgumentParser]) -> None:
+    audit = command(_audit)
+    audit.add_argument("files", help=_FILES)
+    audit.add_argument("--rows", type=int, default=20, help="how many files to show")
 
     load = command(_load)
     load.add_argument("feed", choices=["summary", "detail", "site"])
@@ -178,21 +196,26 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("feed", choices=["summary", "detail"])
     watch.add_argument("folder")
     watch.add_argument("table")
+    watch.add_argument("--every", help=_EVERY)
+
+    totals = command(_totals)
+    totals.add_argument("load_id", help="the name by which the load is known again")
+    totals.add_argument("rows", help="Parquet files of summary rows")
+    totals.add_argument("table")
 
-    audit = command(_audit)
-    audit.add_argument("files", help=_FILES)
 
+def _add_query_commands(command: Callable[[Action], ArgumentParser]) -> None:
     command(_list)
     run = command(_run)
     run.add_argument("name")
     run.add_argument("data_dir", help=_DATA_DIR)
-    run.add_argument("--output", help="where the job keeps its result; plain queries write Parquet")
-
-    for job in (report, reports, publish, run):
-        job.add_argument("--start", type=date.fromisoformat, help="the period's first day")
-        job.add_argument("--end", type=date.fromisoformat, help="the first day after the period")
-    for job in (watch, run):
-        job.add_argument("--every", help=_EVERY)
-    for job in (audit, run):
-        job.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    return parser
+    run.add_argument("--output", help="where the job keeps its result or its trained model")
+    run.add_argument("--model", help="a saved model to use instead of training one")
+    run.add_argument("--every", help=_EVERY)
+    run.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    _add_period(run)
+
+
+def _add_period(job: ArgumentParser) -> None:
+    job.add_argument("--start", type=date.fromisoformat, help="the period's first day")
+    job.add_argument("--end", type=date.fromisoformat, help="the first day after the period")

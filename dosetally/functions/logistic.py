@@ -1,19 +1,35 @@
 """A bounded least-squares fit of S-curves, for a column of short series.
 
 Spark has no non-linear least squares, so this one step runs in NumPy, on many series at a time.
+Below, ``p`` has one row of plateau, growth and midpoint per series, ``t`` holds the times of all
+series together, ``y`` their values, and ``used`` is 1 where a series has a value.
 """
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from numpy import ndarray
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dosetally.functions.columns import ColumnOrName
 
+# The helpers travel with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Range = tuple[float, float]
 
+_BANDS = 4
+_GROWTHS_PER_BAND = 6
+_MIDPOINTS = 334
+_MOST_STEPS = 30
+_SERIES_AT_ONCE = 128
+_TIMES_AT_ONCE = 256
+
 
 def fit_logistic(
     times: ColumnOrName, values: ColumnOrName, plateau: Range, growth: Range, midpoint: Range
@@ -24,81 +40,96 @@ def fit_logistic(
     can have several minima. So a grid is searched first, and its best point in each of a few bands
     of steepness is polished by Levenberg-Marquardt steps.
     """
-    bands, most_steps, series_at_once, times_at_once = 4, 30, 128, 256
-    low, high = np.transpose([plateau, growth, midpoint]).astype(float)
-    growths, midpoints = np.geomspace(*growth, 6 * bands), np.linspace(*midpoint, 334)
-    grid = np.array([(1.0, g, m) for g in growths for m in midpoints])
-
-    # The helpers are nested so that they travel with the function, and executors need no import.
-    def slices(length: int, size: int) -> list[slice]:
-        return [slice(start, start + size) for start in range(0, length, size)]
-
-    def shape(p: np.ndarray, t: np.ndarray) -> np.ndarray:
-        return 0.5 + 0.5 * np.tanh(0.5 * p[:, 1:2] * (t - p[:, 2:3]))
-
-    def squared_error(p: np.ndarray, t: np.ndarray, y: np.ndarray, used: np.ndarray) -> np.ndarray:
-        return ((p[:, :1] * shape(p, t) * used - y) ** 2).sum(axis=1)
-
-    def step(
-        p: np.ndarray, damping: np.ndarray, t: np.ndarray, y: np.ndarray, used: np.ndarray
-    ) -> np.ndarray:
-        """One damped Gauss-Newton step. A parameter that presses against its bound stays put."""
-        s = shape(p, t) * used
-        rise = p[:, :1] * s * (1 - s)
-        jacobian = np.stack([s, rise * (t - p[:, 2:3]), -rise * p[:, 1:2]], axis=1)
-        descent = (jacobian @ (y - p[:, :1] * s)[:, :, None])[:, :, 0]
-        free = ~((p <= low) & (descent < 0) | (p >= high) & (descent > 0))
-        normal = jacobian @ jacobian.mT * free[:, :, None] * free[:, None, :]
-        normal += (normal * damping[:, None, None] + 1e-12) * np.eye(3)
-        change = np.linalg.solve(normal, (descent * free)[:, :, None])[:, :, 0]
-        return np.clip(p + change, low, high)
-
-    def polish(p: np.ndarray, t: np.ndarray, y: np.ndarray, used: np.ndarray) -> np.ndarray:
-        """Improve one start per series until it settles; gives parameters and squared error."""
-        error, damping = squared_error(p, t, y, used), np.full(len(p), 1e-3)
-        moving = np.arange(len(p))
-        for _ in range(most_steps):
-            series = t, y[moving], used[moving]
-            trial = step(p[moving], damping[moving], *series)
-            trial_error = squared_error(trial, *series)
-            better = trial_error < error[moving]
-            settled = np.isclose(trial_error, error[moving], rtol=1e-5, atol=1e-12)
-
-            p[moving[better]], error[moving[better]] = trial[better], trial_error[better]
-            damping[moving] = np.maximum(damping[moving] * np.where(better, 0.2, 8), 1e-9)
-            moving = moving[~settled]
-            if not len(moving):
-                break
-        return np.column_stack([p, error])
-
-    def fit_together(times: pd.Series, values: pd.Series) -> np.ndarray:
-        """Lay the series over their common times, where the grid search is two matrix products."""
-        t = np.unique(np.concatenate(times.tolist())).astype(float)
-        y, used = np.zeros((2, len(times), len(t)))
-        for row, (own_times, own_values) in enumerate(zip(times, values)):
-            columns = np.searchsorted(t, own_times)
-            y[row, columns], used[row, columns] = own_values, 1
-
-        overlap, energy = np.zeros((2, len(times), len(grid)))
-        for part in slices(len(t), times_at_once):
-            shapes = shape(grid, t[part])
-            overlap += y[:, part] @ shapes.T
-            energy += used[:, part] @ (shapes**2).T
-        plateaus = np.clip(overlap / np.maximum(energy, 1e-30), low[0], high[0])
-        errors = plateaus * (plateaus * energy - 2 * overlap)
-
-        rows, fits = np.arange(len(y)), []
-        for band in np.split(np.arange(len(grid)), bands):
-            best = band[errors[:, band].argmin(axis=1)]
-            fits.append(polish(np.column_stack([plateaus[rows, best], grid[best, 1:]]), t, y, used))
-        fits = np.stack(fits)
-        fit = fits[fits[:, :, 3].argmin(axis=0), rows]
-        return np.column_stack([fit[:, :3], np.sqrt(fit[:, 3] / used.sum(axis=1))])
+    bounds = np.transpose([plateau, growth, midpoint]).astype(float)
 
     @F.pandas_udf("plateau double, growth double, midpoint double, rmse double")
     def logistic_fit(times: pd.Series, values: pd.Series) -> pd.DataFrame:
-        chunks = slices(len(times), series_at_once)
-        fits = [fit_together(times.iloc[chunk], values.iloc[chunk]) for chunk in chunks]
+        chunks = _slices(len(times), _SERIES_AT_ONCE)
+        fits = [_fit(bounds, *_align(times.iloc[part], values.iloc[part])) for part in chunks]
         return pd.DataFrame(np.vstack(fits), columns=["plateau", "growth", "midpoint", "rmse"])
 
     return logistic_fit(times, values)
+
+
+def _slices(length: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, length, size)]
+
+
+def _align(times: pd.Series, values: pd.Series) -> tuple[ndarray, ndarray, ndarray]:
+    t = np.unique(np.concatenate(times.tolist())).astype(float)
+    y, used = np.zeros((2, len(times), len(t)))
+    for row, (own_times, own_values) in enumerate(zip(times, values)):
+        columns = np.searchsorted(t, own_times)
+        y[row, columns], used[row, columns] = own_values, 1
+    return t, y, used
+
+
+def _fit(bounds: ndarray, t: ndarray, y: ndarray, used: ndarray) -> ndarray:
+    """Each series' best parameters, followed by their root mean squared error."""
+    fits = np.stack([_polish(p, bounds, t, y, used) for p in _grid_starts(bounds, t, y, used)])
+    errors = np.stack([_squared_error(p, t, y, used) for p in fits])
+    best = fits[errors.argmin(axis=0), np.arange(len(y))]
+    return np.column_stack([best, np.sqrt(errors.min(axis=0) / used.sum(axis=1))])
+
+
+def _grid_starts(bounds: ndarray, t: ndarray, y: ndarray, used: ndarray) -> list[ndarray]:
+    """Per band, each series' best grid point. The plateau that suits a point has a closed form."""
+    growths = np.geomspace(*bounds[:, 1], _BANDS * _GROWTHS_PER_BAND)
+    midpoints = np.linspace(*bounds[:, 2], _MIDPOINTS)
+    grid = np.stack(np.meshgrid(1.0, growths, midpoints, indexing="ij"), axis=-1).reshape(-1, 3)
+
+    overlap, energy = np.zeros((2, len(y), len(grid)))
+    for part in _slices(len(t), _TIMES_AT_ONCE):
+        shapes = _shape(grid, t[part])
+        overlap += y[:, part] @ shapes.T
+        energy += used[:, part] @ (shapes**2).T
+    plateaus = np.clip(overlap / np.maximum(energy, 1e-30), *bounds[:, 0])
+    errors = plateaus * (plateaus * energy - 2 * overlap)
+
+    bands = np.split(np.arange(len(grid)), _BANDS)
+    best = (band[errors[:, band].argmin(axis=1)] for band in bands)
+    return [np.column_stack([plateaus[np.arange(len(y)), at], grid[at, 1:]]) for at in best]
+
+
+def _polish(p: ndarray, bounds: ndarray, t: ndarray, y: ndarray, used: ndarray) -> ndarray:
+    """Improve each series' parameters in place until its error settles."""
+    error, damping = _squared_error(p, t, y, used), np.full(len(p), 1e-3)
+    moving = np.arange(len(p))
+    for _ in range(_MOST_STEPS):
+        series = t, y[moving], used[moving]
+        trial = _step(p[moving], damping[moving], bounds, *series)
+        trial_error = _squared_error(trial, *series)
+        better = trial_error < error[moving]
+        settled = np.isclose(trial_error, error[moving], rtol=1e-5, atol=1e-12)
+
+        p[moving[better]], error[moving[better]] = trial[better], trial_error[better]
+        damping[moving] = np.maximum(damping[moving] * np.where(better, 0.2, 8), 1e-9)
+        moving = moving[~settled]
+        if not len(moving):
+            break
+    return p
+
+
+def _step(
+    p: ndarray, damping: ndarray, bounds: ndarray, t: ndarray, y: ndarray, used: ndarray
+) -> ndarray:
+    """One damped Gauss-Newton step. A parameter that presses against its bound stays put."""
+    low, high = bounds
+    s = _shape(p, t) * used
+    rise = p[:, :1] * s * (1 - s)
+    jacobian = np.stack([s, rise * (t - p[:, 2:3]), -rise * p[:, 1:2]], axis=1)
+    descent = (jacobian @ (y - p[:, :1] * s)[:, :, None])[:, :, 0]
+    free = ~((p <= low) & (descent < 0) | (p >= high) & (descent > 0))
+    normal = jacobian @ jacobian.mT * free[:, :, None] * free[:, None, :]
+    normal += (normal * damping[:, None, None] + 1e-12) * np.eye(3)
+    change = np.linalg.solve(normal, (descent * free)[:, :, None])[:, :, 0]
+    return np.clip(p + change, low, high)
+
+
+def _squared_error(p: ndarray, t: ndarray, y: ndarray, used: ndarray) -> ndarray:
+    return ((p[:, :1] * _shape(p, t) * used - y) ** 2).sum(axis=1)
+
+
+def _shape(p: ndarray, t: ndarray) -> ndarray:
+    """The curve with a plateau of 1, in a form that cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * p[:, 1:2] * (t - p[:, 2:3]))

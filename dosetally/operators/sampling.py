@@ -1,4 +1,12 @@
-"""Random samples of a fixed size per group that depend on the rows' values alone."""
+"""Random samples of a fixed size per group that depend on the rows' values alone.
+
+A group's rows are lined up by a hash of their values, and drawn at even steps from a random start.
+The line is never built. Rows are counted per stretch of hash values, and only the stretches that a
+draw falls in are looked at again. Copies of a row are counted too, never gathered.
+
+A part of the line, be it a stretch or a row with its copies, is described by ``count``, by
+``_before``, the number of rows ahead of it, and by ``_group_size``.
+"""
 
 from __future__ import annotations
 
@@ -18,55 +26,58 @@ def sample_per_group(
 
     Adds ``draw_no`` from 1 and ``weight``, the number of rows that a drawn one stands for. Null is
     a group too. The same rows give the same sample however they are ordered or divided into files.
-
-    A group's rows are lined up by a hash of their values, and drawn at even steps from a random
-    start. The line is never built: rows are counted per stretch of hash values, and only stretches
-    that hold a draw are looked at again, in finer stretches until each is down to about
-    ``rows_per_task`` different rows. Copies of a row are counted, never gathered.
+    The stretches are refined, by one more scan each time, until they hold about ``rows_per_task``
+    different rows.
     """
     values = [part for name in rows.columns for part in (F.col(name), F.isnull(name))]
     hashed = rows.withColumn("_hash", F.xxhash64(F.lit(seed), *values))
+    draws, bits = _Draws(key, size, seed), _BITS_PER_PASS
 
-    group_size = F.col("_group_size")
-    n_draws = F.least(group_size, F.lit(size))
-    start = F.pmod(F.xxhash64(F.lit(seed), key), group_size)
+    whole_group = {"_group_size": F.sum("count").over(Window.partitionBy(key)), "_before": F.lit(0)}
+    stretches = hashed.groupBy(key, _stretch(bits)).count().withColumns(whole_group)
+    chosen = broadcast_if_small(draws.among(stretches, ["_stretch"]))
 
-    def draws_up_to(n_rows: Column) -> Column:
-        return F.call_function("div", n_rows * n_draws + start, group_size).cast("int")
+    largest_group = chosen.agg(F.max("_group_size")).first()[0] or 0
+    while largest_group >> bits > rows_per_task:
+        candidates = _rows_in(hashed, chosen, key, bits)
+        bits += _BITS_PER_PASS
+        stretches = candidates.groupBy(key, "_group_size", "_before", _stretch(bits)).count()
+        chosen = broadcast_if_small(draws.among(stretches, ["_stretch"]))
 
-    first_draw = draws_up_to(F.col("_before")) + 1
-    last_draw = draws_up_to(F.col("_before") + F.col("count"))
+    candidates = _rows_in(hashed, chosen, key, bits)
+    drawn = draws.among(candidates.groupBy(candidates.columns).count(), ["_hash", *rows.columns])
+    draw_no = F.explode(F.sequence(draws.first, draws.last))
+    return drawn.select(*rows.columns, draw_no.alias("draw_no"), draws.weight.alias("weight"))
 
-    def holding_draws(counts: DataFrame, parent: list[str], order: list[str]) -> DataFrame:
-        """Line up counted parts inside their parents, and keep the parts that a draw falls in."""
-        earlier = F.sum("count").over(Window.partitionBy(*parent).orderBy(*order)) - F.col("count")
-        lined_up = counts.withColumn("_before", F.col("_before") + earlier)
-        return lined_up.where(first_draw <= last_draw)
 
-    def stretch(bits: int) -> Column:
-        return F.shiftright("_hash", _HASH_BITS - bits).alias("_stretch")
+class _Draws:
+    """Where a group's draws fall. ``first`` and ``last`` number those inside a part of its line."""
 
-    def rows_in(stretches: DataFrame, bits: int) -> DataFrame:
-        located = hashed.select("*", stretch(bits))
-        return join_null_safe(located, stretches.drop("count"), [key, "_stretch"]).drop("_stretch")
+    def __init__(self, key: str, size: int, seed: int) -> None:
+        group_size = F.col("_group_size")
+        n_draws = F.least(group_size, F.lit(size))
+        start = F.pmod(F.xxhash64(F.lit(seed), key), group_size)
 
-    bits = _BITS_PER_PASS
-    counts = hashed.groupBy(key, stretch(bits)).count()
-    counts = counts.withColumns(
-        {"_group_size": F.sum("count").over(Window.partitionBy(key)), "_before": F.lit(0)}
-    )
-    chosen = broadcast_if_small(holding_draws(counts, [key], ["_stretch"]))
+        def within(n_rows: Column) -> Column:
+            return F.call_function("div", n_rows * n_draws + start, group_size).cast("int")
 
-    largest_group = chosen.agg(F.max(group_size)).first()[0] or 0
-    while largest_group >> bits > rows_per_task:
-        candidates = rows_in(chosen, bits)
-        bits += _BITS_PER_PASS
-        counts = candidates.groupBy(key, "_group_size", "_before", stretch(bits)).count()
-        chosen = broadcast_if_small(holding_draws(counts, [key, "_before"], ["_stretch"]))
-
-    counts = rows_in(chosen, bits).groupBy(*hashed.columns, "_group_size", "_before").count()
-    return holding_draws(counts, [key, "_before"], ["_hash", *rows.columns]).select(
-        *rows.columns,
-        F.explode(F.sequence(first_draw, last_draw)).alias("draw_no"),
-        (group_size / n_draws).alias("weight"),
-    )
+        self._key = key
+        self.first = within(F.col("_before")) + 1
+        self.last = within(F.col("_before") + F.col("count"))
+        self.weight = group_size / n_draws
+
+    def among(self, parts: DataFrame, order: list[str]) -> DataFrame:
+        """Line up parts that still carry their parent's ``_before``, and keep those with a draw."""
+        in_parent = Window.partitionBy(self._key, "_before").orderBy(*order)
+        earlier = F.sum("count").over(in_parent) - F.col("count")
+        lined_up = parts.withColumn("_before", F.col("_before") + earlier)
+        return lined_up.where(self.first <= self.last)
+
+
+def _stretch(bits: int) -> Column:
+    return F.shiftright("_hash", _HASH_BITS - bits).alias("_stretch")
+
+
+def _rows_in(hashed: DataFrame, stretches: DataFrame, key: str, bits: int) -> DataFrame:
+    located = hashed.select("*", _stretch(bits))
+    return join_null_safe(located, stretches.drop("count"), [key, "_stretch"]).drop("_stretch")

@@ -7,7 +7,7 @@ area's earlier days, and nothing else.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosetally.functions.columns import clamp, one_hot, present
-from dosetally.functions.dates import Period, date_literal
+from dosetally.functions.dates import Period, date_literal, delay_days
 from dosetally.plans.analysis.areas import area_days
-from dosetally.plans.campaign import MIDYEAR
+from dosetally.plans.campaign import FIRST_DAY, MIDYEAR
 from dosetally.sources.tables import read_table
 from dosetally.workspace import cached, scratch_path
 
@@ -86,10 +86,13 @@ def predict(summary: DataFrame, model: LinearRegressionModel, start: date = MIDY
     )
 
 
-def predict_day(summary: DataFrame, model: LinearRegressionModel, day: date) -> DataFrame:
-    """``predicted`` for a day still to come, for every area that has reported before it."""
-    past = area_days(summary.where(Period(end=day).holds("dose_date")))
-    ahead = past.select("area_id", date_literal(day).alias("dose_date"), F.lit(0).alias("total"))
+def predict_day(
+    summary: DataFrame, model: LinearRegressionModel, day: date, active_days: int = 14
+) -> DataFrame:
+    """``predicted`` for a day still to come, for the areas that reported in the days before it."""
+    past = summary.where(Period(end=day).holds("dose_date") & present("total"))
+    active = past.where(Period(day - timedelta(days=active_days)).holds("dose_date"))
+    ahead = active.withColumns({"dose_date": date_literal(day), "total": F.lit(0)})
     return predict(past.unionByName(ahead), model, day).drop("actual")
 
 
@@ -99,3 +102,15 @@ def predict_daily_doses(spark: SparkSession, data_dir: str, output: str | None =
     model = train(summary)
     model.save(output or scratch_path(spark, "daily_doses_model"))
     return predict(summary, model)
+
+
+def plan_next_day_doses(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """The doses that each active area is expected to give on the day after the last reported.
+
+    ``model`` is the path of a saved model. Without it, one is trained on all days so far.
+    """
+    summary = read_table(spark, data_dir, "dose_summary")
+    passed = summary.where(delay_days("dose_date", "received_at") >= 0)
+    day = passed.agg(F.date_add(F.max("dose_date"), 1)).first()[0] or FIRST_DAY
+    fitted = LinearRegressionModel.load(model) if model else train(summary, before=day)
+    return predict_day(summary, fitted, day)

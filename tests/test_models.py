@@ -15,7 +15,7 @@ from dosetally.plans.campaign import MIDYEAR
 from dosetally.plans.models import daily_doses, late_reports, missing_days, rollouts, uptake
 from dosetally.sources.tables import read_table
 from tests.brute_force import sums_by_area_and_day
-from tests.support import bag, frame, rows_of, table_rows
+from tests.support import bag, frame, rows_of, table_rows, write_tables
 
 both_tables = pytest.mark.parametrize("tables", ["sf0.01", "awkward"])
 
@@ -172,12 +172,25 @@ def test_daily_predictions_use_only_earlier_days(spark, folders, tmp_path):
     again = daily_doses.predict(changed, daily_doses.train(changed)).collect()
     assert {row.area_id: row.predicted for row in again if row.dose_date == cut} == on_the_day
 
-    ahead = daily_doses.predict_day(summary.where(~later), LinearRegressionModel.load(path), cut)
+    saved = LinearRegressionModel.load(path)
+    ahead = daily_doses.predict_day(summary.where(~later), saved, cut, active_days=365)
     planned = rows_of(ahead.select("area_id", "predicted"))
     assert len(planned) == len(sums)
     assert on_the_day and on_the_day.items() <= set(planned)
 
 
+def test_plan_for_a_withheld_day_beats_repeating_the_last(spark, folders, tmp_path):
+    monday, rows = date(2021, 8, 2), table_rows(folders["sf0.1"], "dose_summary")
+    earlier = [row for row in rows if row["dose_date"] and row["dose_date"] < monday]
+    plan = daily_doses.plan_next_day_doses(spark, write_tables(tmp_path, dose_summary=earlier))
+
+    sums, plan = sums_by_area_and_day(rows, "total"), plan.toPandas()
+    active = [a for a, days in sums.items() if any(0 < (monday - d).days <= 14 for d in days)]
+    assert bag(zip(plan.area_id, plan.dose_date)) == bag((area, monday) for area in active)
+    plan = plan.assign(actual=[sums[area].get(monday) for area in plan.area_id]).query("actual > 0")
+    assert log_error(plan.predicted, plan.actual) <= 0.9 * log_error(plan.baseline, plan.actual)
+
+
 @pytest.mark.parametrize(("tables", "least"), [("sf0.01", 0.6), ("sf0.1", 0.8)])
 def test_late_reports_get_the_higher_risks(spark, folders, tables, least):
     reports = late_reports.predict_late_reports(spark, folders[tables]).toPandas()
