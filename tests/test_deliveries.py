@@ -1,12 +1,21 @@
 """Reading delivered text files and parsing their lines. The broken lines are made up."""
 
 import gzip
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from dosetally.sources.deliveries import LineArchive, TextFiles, open_delivery
-from dosetally.sources.layouts import POPULATION, SITES, SUMMARY, accepted, parse_lines, rejected
+from dosetally.sources.layouts import (
+    POPULATION,
+    SITES,
+    SUMMARY,
+    accepted,
+    find_rejects,
+    parse_lines,
+    rejected,
+)
 from dosetally.sources.lookups import italian_zones, lookup_table
 from tests.support import bag, frame, rows_of, write_text
 
@@ -96,6 +105,15 @@ def test_a_rejected_line_names_its_first_fault(spark):
     assert rows_of(kept) == [(2, ""), (2, "R")]
 
 
+def test_the_shortcut_for_everyday_lines_lets_no_bad_line_pass(spark):
+    days = product(("0000", "1999", "2021", "2024", "2100"), range(14), range(33))
+    texts = [f"{y}-{m:02d}-{d:02d},1,2,3,4,5,6,7,a,b,c,R" for y, m, d in days]
+    texts += [f"2021-01-01,1,{'9' * digits},3,4,5,6,7,a,b,c,R" for digits in range(22)]
+    texts += [texts[-20][:length] for length in range(len(texts[-20]))]
+    lines = frame(spark, "summary_lines", [("f", n, text) for n, text in enumerate(texts)])
+    assert bag(find_rejects(lines, SUMMARY)) == bag(rejected(parse_lines(lines, SUMMARY)))
+
+
 def test_a_quoted_comma_does_not_move_a_sites_region(spark):
     lines = parsed(spark, SITES, ['1,"Hall, east",T,a,b,c,Alba', '1,"Hall,T,a,b,c,Alba'])
     assert rows_of(accepted(lines)) == [("f", "1", "Hall, east", "T", "Alba")]

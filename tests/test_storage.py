@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from dosetally.sources.paths import SharedPath
 from dosetally.sources.report_files import Publication, ReportFolder
 from dosetally.sources.stored import AppendTable, MonthlyTable, SnapshotTable
 from dosetally.workspace import scratch_path, shared_folder
@@ -34,6 +35,29 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert not set(table.superseded()) & set(table.folders())
 
 
+def test_rows_written_but_not_marked_do_not_count(spark, tmp_path, monkeypatch):
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(SharedPath, "touch", Mock(side_effect=OSError("stopped")))
+        table.append(spark.range(3), "load")
+    assert table.read().count() == 0
+
+    table.append(spark.range(3), "load")
+    assert table.read().count() == 3
+    assert len(table.superseded()) == 1
+
+
+def test_a_write_that_another_overtook_is_refused(spark, tmp_path):
+    class Overtaken(SnapshotTable):
+        def _write(self, rows, folder):
+            super()._write(rows, folder)
+            SnapshotTable(spark, str(tmp_path), "id bigint").replace(spark.range(7, 8))
+
+    with pytest.raises(RuntimeError, match="another job"):
+        Overtaken(spark, str(tmp_path), "id bigint").replace(spark.range(1))
+    assert rows_of(SnapshotTable(spark, str(tmp_path)).read()) == [(7,)]
+
+
 def test_an_append_with_a_known_label_adds_nothing(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     for label in ("batch-1", "batch-11", "batch-1"):
