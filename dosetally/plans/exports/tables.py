@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dosetally.functions.columns import nulls_last
 from dosetally.operators.joins import label_rows
 from dosetally.operators.ordering import number_rows
+from dosetally.sources.paths import require_new
 from dosetally.sources.report_files import read_tuples, write_tuples
 from dosetally.sources.tables import read_table, read_tables
 from dosetally.workspace import scratch_path
@@ -24,6 +25,7 @@ def export_sorted(
 
     ``spread`` tells equal rows apart, so that a great many of them do not all go to one file.
     """
+    require_new(rows.sparkSession, output)
     numbered = number_rows(rows, nulls_last(*order), spread)
     numbered.write.parquet(output)
     return rows.sparkSession.read.schema(numbered.schema).parquet(output)

@@ -18,6 +18,7 @@ from dosetally.functions.columns import clamp, one_hot, present
 from dosetally.functions.dates import Period, date_literal, delay_days
 from dosetally.plans.analysis.areas import area_days
 from dosetally.plans.campaign import FIRST_DAY, MIDYEAR
+from dosetally.sources.paths import require_new
 from dosetally.sources.tables import read_table
 from dosetally.workspace import cached, scratch_path
 
@@ -99,8 +100,9 @@ def predict_day(
 def predict_daily_doses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each area's doses from July 2021 on, predicted a day ahead by a model saved at midyear."""
     summary = read_table(spark, data_dir, "dose_summary")
+    output = require_new(spark, output or scratch_path(spark, "daily_doses_model"))
     model = train(summary)
-    model.save(output or scratch_path(spark, "daily_doses_model"))
+    model.save(output)
     return predict(summary, model)
 
 

@@ -15,6 +15,7 @@ from dosetally.functions.dates import Period
 from dosetally.operators.aggregates import count_by
 from dosetally.plans.campaign import MIDYEAR
 from dosetally.plans.quality.timeliness import DAYS_ALLOWED, first_arrivals
+from dosetally.sources.paths import require_new
 from dosetally.sources.tables import read_table
 from dosetally.workspace import checkpoint, scratch_path
 
@@ -106,6 +107,7 @@ def predict_late_reports(
 ) -> DataFrame:
     """The risk that each report from July 2021 on comes late, by a model saved at midyear."""
     summary = read_table(spark, data_dir, "dose_summary")
+    output = require_new(spark, output or scratch_path(spark, "lateness_model"))
     model = LatenessModel.train(summary)
-    model.save(output or scratch_path(spark, "lateness_model"))
+    model.save(output)
     return late_risks(summary, model)

@@ -60,3 +60,10 @@ class SharedPath:
             yield staged
         finally:
             self._files.delete(staged._path, True)
+
+
+def require_new(spark: SparkSession, path: str) -> str:
+    """Return an output path if it is free. Call this first, to fail before any work is done."""
+    if SharedPath(spark, path).exists():
+        raise FileExistsError(f"the output folder {path} already exists")
+    return path

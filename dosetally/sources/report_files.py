@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dosetally.functions.tuples import split_tuple, tuple_line, tuple_values
-from dosetally.sources.paths import SharedPath
+from dosetally.sources.paths import SharedPath, require_new
 
 REPORT_FILE = "part-00000"
 _EDITION = "edition-"
@@ -38,11 +38,8 @@ class ReportFolder:
 
     @classmethod
     def new(cls, spark: SparkSession, path: str) -> ReportFolder:
-        """A folder that does not exist yet. Ask for it first, to fail before any work is done."""
-        folder = cls(spark, path)
-        if folder.path.exists():
-            raise FileExistsError(f"the output folder {path} already exists")
-        return folder
+        """A folder that must not exist yet."""
+        return cls(spark, require_new(spark, path))
 
     def finished(self) -> bool:
         """Whether the whole report has been written."""

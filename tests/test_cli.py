@@ -40,6 +40,15 @@ def test_run_refuses_what_it_cannot_honour(arguments):
     assert main(["run", *arguments]) == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["sort_multi_key", "classify_by_lookup", "predict_daily_doses", "predict_late_reports"]
+)
+def test_run_leaves_an_existing_output_folder_alone(folders, tmp_path, capsys, name):
+    assert main(["run", name, folders["awkward"], "--output", str(tmp_path)]) == 1
+    assert "already exists" in capsys.readouterr().err
+    assert list(tmp_path.iterdir()) == []
+
+
 @pytest.mark.parametrize("command", ["load", "watch"])
 def test_loading_twice_adds_nothing(spark, tmp_path, command):
     write_text(tmp_path / "in" / "a.csv", ["head", "2021-01-05,1,2,3,4,5,6,7,a,b,c,Alba"])
