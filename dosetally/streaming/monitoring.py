@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosetally.functions.columns import present
 from dosetally.functions.dates import clock_micros
+from dosetally.operators.windows import crowded_keys, sums_within_reach
 from dosetally.plans.loading.restatements import AREA_DAY
 from dosetally.sources.stored import MonthlyTable, SnapshotTable
 from dosetally.sources.tables import stream_table
@@ -17,6 +18,10 @@ from dosetally.workspace import scratch_path
 
 _MICROSECOND = timedelta(microseconds=1)
 _ARRIVAL = [*AREA_DAY, "received_at"]
+_MATCHED_ARRIVALS = (
+    "area_id bigint, dose_date date, received_at timestamp_ntz, is_report boolean, "
+    "own_rows bigint, own_total bigint, detail_rows bigint, detail_total bigint"
+)
 
 
 def live_feed_matches(
@@ -39,8 +44,7 @@ def live_feed_matches(
         .toDF(*_ARRIVAL, "is_report", "own_rows", "own_total")
         .where(present(*AREA_DAY))
     )
-    schema = match_arrivals(arrivals, within).schema
-    table = MonthlyTable(summary.sparkSession, folder, schema)
+    table = MonthlyTable(summary.sparkSession, folder, _MATCHED_ARRIVALS)
 
     def rematch(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return match_arrivals(stored.select(batch.columns).unionByName(batch), within)
@@ -58,27 +62,21 @@ def live_feed_matches(
 def match_arrivals(arrivals: DataFrame, within: timedelta) -> DataFrame:
     """Fold rows that arrived together, and total the detail within reach of each arrival.
 
-    Each total is the difference of two running sums, so no report is paired with any detail row.
+    The totals come from running sums, so no report is paired with any detail row.
     """
-    reach = within // _MICROSECOND
-    by_time = Window.partitionBy(*AREA_DAY).orderBy("clock")
-    up_to_end = by_time.rangeBetween(Window.unboundedPreceding, reach)
-    before_start = by_time.rangeBetween(Window.unboundedPreceding, -reach - 1)
-
-    def nearby(name: str) -> Column:
-        return F.sum(name).over(up_to_end) - F.coalesce(F.sum(name).over(before_start), F.lit(0))
-
-    return (
-        arrivals.groupBy(_ARRIVAL)
-        .agg(
-            F.bool_or("is_report").alias("is_report"),
-            F.sum("own_rows").alias("own_rows"),
-            F.sum("own_total").alias("own_total"),
-        )
-        .withColumn("clock", clock_micros("received_at"))
-        .withColumns({"detail_rows": nearby("own_rows"), "detail_total": nearby("own_total")})
-        .drop("clock")
+    folded = arrivals.groupBy(_ARRIVAL).agg(
+        F.bool_or("is_report").alias("is_report"),
+        F.sum("own_rows").alias("own_rows"),
+        F.sum("own_total").alias("own_total"),
     )
+    return sums_within_reach(
+        folded.withColumn("clock", clock_micros("received_at")),
+        AREA_DAY,
+        position="clock",
+        reach=within // _MICROSECOND,
+        sums={"detail_rows": "own_rows", "detail_total": "own_total"},
+        crowded=crowded_keys(arrivals, AREA_DAY),
+    ).drop("clock")
 
 
 def live_spells(

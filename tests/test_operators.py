@@ -11,6 +11,7 @@ from dosetally.operators.graphs import chain_ends, connected_components
 from dosetally.operators.joins import broadcast_if_small
 from dosetally.operators.ordering import number_rows, rank_ties, sort_rows
 from dosetally.operators.similarity import nearest_matches, one_edit_links
+from dosetally.operators.windows import crowded_keys, sums_within_reach
 from dosetally.plans.quality.duplicate_sites import link_duplicate_sites
 from tests.brute_force import edit_distance, lowest_connected, one_edit_pairs
 from tests.support import bag, frame, plan_of, rows_of, table_rows
@@ -62,6 +63,24 @@ def test_beyond_the_broadcast_limit_a_hot_key_is_split(spark, configure, how):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("reach", [7, 5000, 86_400_000_000])
+@pytest.mark.parametrize(("crowd", "n_crowded"), [(1, 2), (100, 1), (10**6, 0)])
+def test_range_sums_are_the_same_whichever_keys_are_sliced(spark, reach, crowd, n_crowded):
+    chance, points = random.Random(9), []
+    for key, n in ((1, 150), (2, 5)):
+        for at in (chance.randint(-3 * reach, 3 * reach) for _ in range(n)):
+            edges = (0, 0, reach - 1, reach, reach + 1)
+            points += [(key, at + edge, chance.choice([None, -3, 1, 50])) for edge in edges]
+
+    rows = frame(spark, "key bigint, at bigint, value bigint", points)
+    crowded = crowded_keys(rows, ["key"], crowd)
+    assert crowded.count() == n_crowded
+    assert bag(sums_within_reach(rows, ["key"], "at", reach, {"near": "value"}, crowded)) == bag(
+        (key, at, value, sum(v or 0 for k, t, v in points if k == key and abs(t - at) <= reach))
+        for key, at, value in points
+    )
+
+
 def test_components_of_long_paths_hubs_and_random_links(spark):
     chance = random.Random(3)
     path = chance.sample(range(200), 200)
