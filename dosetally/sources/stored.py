@@ -133,7 +133,10 @@ class _DividedByMonth(StoredTable):
         self._months_in = cache(lambda commit: SharedPath(spark, commit).names(_MONTH))
 
     def read_months_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the months that these rows fall in. Undated rows share a month."""
+        """The stored rows of the months that these rows fall in. Undated rows share a month.
+
+        Only the names of the months are fetched, and other months' folders are not opened.
+        """
         folders = self.folders()
         if folders:
             months = rows.select(month_start(self._day)).distinct()

@@ -6,7 +6,8 @@ State is kept small in other ways:
 * Jobs by region hold running totals in Spark's state store. That is a row per region and day at
   most, whatever the volume.
 * Jobs by area would need state as large as their result. They use the stored result itself, and a
-  batch reads and rewrites only the months that it touches.
+  batch reads and rewrites only the months that it touches. Spells span months and are few per
+  area, so their table is rewritten whole.
 
 A job's folder holds both its tables and its checkpoint. Start it on the same folder to resume.
 """

@@ -140,6 +140,14 @@ def test_command_line_tells_how_many_lines_it_set_aside(spark, job, tmp_path, ca
     assert "detail lines set aside: 1" in caplog.text
 
 
+def test_a_population_of_zero_fails_a_strict_run(spark, job, tmp_path):
+    add_line(job.population, "Lazio,0")
+    strict, output = replace(job, strict=True), tmp_path / "out"
+    with pytest.raises(RejectedLineError, match="bad_number in 'Lazio,0'"):
+        write_report(spark, "top_coverage_per_zone", strict, str(output))
+    assert not output.exists()
+
+
 def test_quotes_in_site_lists_count_only_on_request(spark, job, tmp_path):
     add_line(job.sites, ',"Hall, east",,,,,Marche')
 
