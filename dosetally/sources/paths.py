@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +24,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self}/{name}")
 
+    def qualified(self) -> str:
+        """The path with its scheme and from its root, as any machine would find it."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._files.exists(self._path)
@@ -39,9 +43,10 @@ class SharedPath:
         names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if name.startswith(prefix))
 
-    def touch(self) -> None:
-        """Create an empty file, which must be new."""
-        self._files.create(self._path, False).close()
+    def touch(self, content: bytes = b"") -> None:
+        """Create a small file, which must be new."""
+        with closing(self._files.create(self._path, False)) as file:
+            file.write(content)
 
     def move_to(self, target: SharedPath) -> None:
         """Move this file to a place that must be free, where it appears whole or not at all."""

@@ -37,10 +37,20 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/dosetally-{uuid.uuid4().hex}/{purpose}"
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder and return it without its lineage."""
+def checkpoint(frame: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute a frame once into the shared folder and return it without its lineage.
+
+    Spark keeps the shuffle files behind it until a garbage collection finds them unused. With
+    ``free_shuffles`` they go at once, which matters where the next step needs the disk.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    saved = frame.checkpoint()
+    if free_shuffles:
+        lineage = frame._jdf.queryExecution().toRdd()
+        # Only dependencies that have been asked for are followed.
+        lineage.dependencies()
+        lineage.cleanShuffleDependencies(True)
+    return saved
 
 
 @contextmanager
