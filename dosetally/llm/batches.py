@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import io
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
+from functools import cache
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dosetally.sources.paths import SharedPath
+from dosetally.workspace import scratch_path
+
 # Work arrays are many times larger than their text. Pieces of this size keep them near the cache.
 PIECE_BYTES = 2**19
 
@@ -49,6 +56,7 @@ def with_computed(
             for piece in pieces(pa.RecordBatch.from_struct_array(rows), piece_bytes):
                 yield _as_batch(compute(*piece.columns), fields).to_struct_array()
 
+    _ship_library(frame.sparkSession)
     # Otherwise Spark pushes a later filter below the call, and so makes the call twice.
     call = F.arrow_udf(apply, struct).asNondeterministic()
     result = spare_name("result")
@@ -67,6 +75,16 @@ def flat_mapped(
             for piece in pieces(batch, piece_bytes):
                 yield _as_batch(compute(*piece.columns), fields)
 
+    return map_tasks(frame, apply, schema)
+
+
+def map_tasks(
+    frame: DataFrame,
+    apply: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Pass each task's batches through a function that needs this library."""
+    _ship_library(frame.sparkSession)
     return frame.mapInArrow(apply, schema)
 
 
@@ -86,5 +104,20 @@ def spare_name(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid5(uuid.NAMESPACE_OID, purpose).hex[:8]}"
 
 
+@cache
+def _ship_library(spark: SparkSession) -> None:
+    """Send the library's source to the executors, unless it already came to them as an archive."""
+    package = Path(__file__).parents[1]
+    if not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    target = SharedPath(spark, scratch_path(spark, f"library-{uuid.uuid4().hex}.zip"))
+    target.touch(content.getvalue())
+    spark.sparkContext.addPyFile(str(target))
+
+
 def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[f.name], f.type) for f in fields], schema=fields)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosetally.llm.batches import Columns, pieces, with_computed
+from dosetally.llm.batches import Columns, map_tasks, pieces, with_computed
 from dosetally.llm.hashing import hash_windows
 from dosetally.llm.structure import STRUCTURE_SCHEMA, structure_counts
 from dosetally.llm.words import Words, sums_between
@@ -99,7 +99,7 @@ def _bucket_counts(texts: DataFrame, buckets: int) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "n": counts[used]})
 
-    partial = texts.mapInArrow(count, "bucket long, n long")
+    partial = map_tasks(texts, count, "bucket long, n long")
     totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), buckets)
 

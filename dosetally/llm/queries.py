@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dosetally.llm.bpe import BytePairTokenizer, decode_tokens, encode_texts
+from dosetally.llm.embeddings import embedding_groups
+from dosetally.llm.language_model import score_texts, train_language_model
+from dosetally.llm.licences import scan_licences
+from dosetally.llm.mixing import balanced_weights, mix_sources
+from dosetally.llm.quality_classifier import (
+    ClassifierSettings,
+    score_quality,
+    train_quality_classifier,
+)
 from dosetally.llm.quality_rules import apply_quality_rules
 from dosetally.llm.simhash import simhash_groups
 from dosetally.llm.substrings import remove_repeated_passages
 from dosetally.llm.tables import labelled_good, read_corpus_table
+from dosetally.llm.warc import read_warc, resolve_revisits, write_warc
+from dosetally.workspace import scratch_path
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +40,76 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the most even mix of the sources, or nulls if it is left over."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source")
+    return mix_sources(docs, balanced_weights(docs))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and verdict, with the documents labelled good as the trusted ones."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     trusted = labelled_good(docs, read_corpus_table(spark, data_dir, "labels"))
     judged = apply_quality_rules(docs, trusted)
     return judged.select(*judged.drop("text", "log_ratio").columns, "log_ratio")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, by a model that never saw a fifth of the labels."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "n_chars")
+    held_out = _in_fold(0)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    settings = ClassifierSettings(metadata=("n_chars",))
+    model = train_quality_classifier(docs, labels.select("doc_id", "quality"), settings)
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and the most restrictive of them."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return scan_licences(docs).drop("text")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model that never saw a fifth of the documents."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(1)
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the bytes they decode to."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    tokenizer = BytePairTokenizer.from_file()
+    return decode_tokens(encode_texts(docs, tokenizer, packed=True), tokenizer).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is kept."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each page's record as read back from an archive, written to ``output`` or a new folder."""
+    folder = output or scratch_path(spark, "archive")
+    write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
+    return resolve_revisits(read_warc(spark, folder))
+
+
+def _in_fold(fold: int) -> Column:
+    """Whether a document is in one of five folds. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(fold)

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosetally.llm.batches import Columns, with_computed
+from dosetally.llm.groups import with_component_ids
 from dosetally.llm.hashing import hash_spans
 from dosetally.llm.words import Words
-from dosetally.operators.graphs import connected_components
 from dosetally.workspace import checkpoint
 
 # Beyond this radius, the ball around one fingerprint has more than 40,000 members.
@@ -60,13 +60,9 @@ def simhash_groups(
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     prints = checkpoint(with_fingerprints(texts, shingle_words).drop("text"))
     classes = checkpoint(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
-    roots = connected_components(close_fingerprints(classes, max_distance))
-    rooted = classes.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    # Adaptive execution splits a large group's join partition only beside a finished aggregate.
-    names = checkpoint(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    named = rooted.join(names, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    links = close_fingerprints(classes, max_distance)
+    named = with_component_ids(classes.withColumnRenamed("fingerprint", "node"), links)
+    return prints.join(named, F.col("fingerprint") == F.col("node")).select(
         F.col("id").alias(id_column), "fingerprint", "component_id"
     )
 

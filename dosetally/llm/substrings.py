@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 
 from dosetally.llm.batches import Columns, flat_mapped, with_computed, with_looked_up
 from dosetally.llm.hashing import hash_windows
-from dosetally.llm.words import Words, bounds_of, byte_slices, covered_by, runs_of, sums_between
+from dosetally.llm.words import (
+    Words,
+    bounds_of,
+    byte_slices,
+    covered_by,
+    list_bounds,
+    runs_of,
+    sums_between,
+)
 
 _RESULT = (
     "n_words long, n_removed long, kept_text string, "
@@ -164,7 +172,7 @@ def _places(words: Words, at: np.ndarray, ids: pa.Array, checksums: pa.Array) ->
 
 
 def _flags_at(words: Words, positions: pa.Array) -> np.ndarray:
-    sizes = pc.list_value_length(positions).fill_null(0).to_numpy()
+    sizes = np.diff(list_bounds(positions))
     flags = np.zeros(len(words), bool)
     flags[np.repeat(words.bounds[:-1], sizes) + positions.flatten().to_numpy()] = True
     return flags

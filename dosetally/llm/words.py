@@ -10,6 +10,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from dosetally.llm.hashing import hash_spans
 
@@ -35,6 +36,11 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return bounds
 
 
+def list_bounds(lists: pa.Array) -> np.ndarray:
+    """The bounds of each list among the items of all. A null list is empty."""
+    return bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum between consecutive bounds, of which the last is the end of the values."""
     sums = np.zeros(len(bounds) - 1, np.float64 if values.dtype.kind == "f" else np.int64)
