@@ -32,6 +32,7 @@ from dosetally.llm.words import (
     runs_of,
     sums_between,
 )
+from dosetally.workspace import checkpoint
 
 _RESULT = (
     "n_words long, n_removed long, kept_text string, "
@@ -86,9 +87,10 @@ def remove_repeated_passages(
         F.struct("*").alias("row"),
     )
     anchors = flat_mapped(rows.drop("row"), search.anchors, "hash long, id long, place long")
+    lone_anchors = checkpoint(_seen_once(anchors, "lone_anchors"), free_shuffles=True)
     # Both later passes are given the whole row. Spark then shuffles the texts once for the two.
     rows = rows.withColumn("row", F.col("row").dropFields(text_column))
-    rows = with_looked_up(rows, keys, _seen_once(anchors, "lone_anchors"))
+    rows = with_looked_up(rows, keys, lone_anchors)
     windows = flat_mapped(rows, search.extensions, "hash long, check int, id long, place long")
     rows = with_looked_up(rows, keys, _seen_once(windows, "lone_windows"))
     cut = with_computed(rows, search.cut, ["text", "lone_anchors", "lone_windows", "row"], _RESULT)
