@@ -10,7 +10,7 @@ from dosetally.workspace import checkpoint
 
 
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """To distinct ``node`` values, add ``component_id``: the least ``first_id`` that each reaches."""
+    """To distinct ``node`` values, add ``component_id``: the least ``first_id`` within reach."""
     rooted = nodes.join(connected_components(links), "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     # Adaptive execution splits a large group's join partition only beside a finished aggregate.

@@ -51,16 +51,17 @@ def test_crowds_chains_and_copies_are_counted_once_across_cells_and_blocks(spark
 def test_default_index_finds_pairs_at_the_threshold_and_none_below(spark):
     chance = np.random.default_rng(1)
     seeds = unit(chance.normal(size=(1_500, 64)))
-    rows = np.vstack([seeds, turned(seeds[:1000], 0.9501, chance), turned(seeds[1000:], 0.9499, chance)])
+    hits, misses = turned(seeds[:1000], 0.9501, chance), turned(seeds[1000:], 0.9499, chance)
+    rows = np.vstack([seeds, hits, misses])
     got, expected = ([row[1] for row in some] for some in (found(spark, rows), brute_force(rows)))
     assert np.less_equal(got, expected).all()
     assert sum(got) >= 0.98 * sum(expected) > 0
 
 
 def test_unusable_vectors_link_with_nothing(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, -math.inf]]
+    unusable = [None, [], [0.0, -0.0], *([1.0, x] for x in (None, math.nan, math.inf, -math.inf))]
     usable = [[1.0, 0.0], [1e-200, 0.0], [1e200, 1.0], [1.0, 0.0, 0.0], [-1.0, 0.0]]
-    rows = [*enumerate(usable + unusable * 2), (50, [0.0, 1.0]), (50, [0.0, 1.0]), (None, [0.0, 2.0])]
+    rows = [*enumerate(usable + unusable * 2), *[(50, [0.0, 1.0])] * 2, (None, [0.0, 2.0])]
     got = embedding_groups(with_clashing_columns(frame(spark, SCHEMA, rows)))
     assert by_id(got, "vec_id") == [
         *[(n, 2, 0, n == 0) for n in range(3)],

@@ -76,12 +76,13 @@ def test_backpropagation_equals_finite_differences():
 
     weights, nudges = network.weights, 1e-6 * np.eye(len(network.weights))
     expected = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in nudges]
-    assert network.window_loss(tokens[:-1], tokens[1:], state)[1] == pytest.approx(expected, abs=1e-7)
+    _, gradient, _ = network.window_loss(tokens[:-1], tokens[1:], state)
+    assert gradient == pytest.approx(expected, abs=1e-7)
 
 
 def test_word_order_is_learnt_across_shards(spark):
-    texts = ["the cat sat on the mat " * 5] * 200
-    model = train_language_model(documents(spark, texts), ModelSettings(rounds=2, shard_tokens=1500))
+    docs = documents(spark, ["the cat sat on the mat " * 5] * 200)
+    model = train_language_model(docs, ModelSettings(rounds=2, shard_tokens=1500))
     asked = documents(spark, ["the cat sat on the mat " * 3, "mat the on sat cat the " * 3])
     fluent, reversed_ = by_id(score_texts(asked, model))
     assert fluent.base_score == pytest.approx(reversed_.base_score)

@@ -23,8 +23,8 @@ def worst_lag(order, weights):
     total, given_so_far, worst = sum(weights.values()), Counter(), 0
     for slots, source in enumerate(order, 1):
         given_so_far[source] += 1
-        shares = {name: Fraction(weight) * slots / Fraction(total) for name, weight in weights.items()}
-        worst = max(worst, *(abs(share - given_so_far[name]) for name, share in shares.items()))
+        for name, weight in weights.items():
+            worst = max(worst, abs(Fraction(weight) * slots / Fraction(total) - given_so_far[name]))
     return worst
 
 
@@ -42,7 +42,8 @@ def test_no_source_is_ever_a_whole_block_off(weights):
 
 
 def test_blocks_meet_their_deadlines_until_a_source_runs_out(spark, many_tasks):
-    docs, weights = corpus(spark, {"web": 900, "code": 200, None: 40}), {"web": 5, "code": 3, None: 2}
+    docs = corpus(spark, {"web": 900, "code": 200, None: 40})
+    weights = {"web": 5, "code": 3, None: 2}
     rows = by_id(mix_sources(with_clashing_columns(docs), weights, block_size=4))
     used = [row for row in rows if row.slot is not None]
     assert len(rows) == 1140 and {row.part for row in rows} == {"extra"}
@@ -73,7 +74,8 @@ def test_blocks_can_be_measured_in_tokens(spark):
     rows = [(n, "long", 50) for n in range(40)] + [(n, "short", None) for n in range(40, 540)]
     docs = frame(spark, f"{SCHEMA}, tokens int", rows)
     mixed = mix_sources(docs, {"long": 1, "short": 1}, 100, size_column="tokens").collect()
-    assert Counter(row.source for row in mixed if row.slot is not None) == {"long": 12, "short": 500}
+    used = Counter(row.source for row in mixed if row.slot is not None)
+    assert used == {"long": 12, "short": 500}
 
 
 def test_balanced_weights_cut_only_the_largest_and_survive_a_stray_source(spark):

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from dosetally.llm import queries
@@ -46,13 +47,17 @@ def test_every_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, monk
     encoded = corpus_pipeline.run(spark, folder, f"{tmp_path}/out")
 
     tables = [SnapshotTable(spark, f"{tmp_path}/out/{name}").read() for name in list(STAGES)[:4]]
-    assert all(table.schema == spark.createDataFrame([], SCHEMAS["documents"]).schema for table in tables)
+    assert all(table.schema == StructType.fromDDL(SCHEMAS["documents"]) for table in tables)
     good, distinct, cut, mixed = ({row.doc_id: row for row in table.collect()} for table in tables)
     assert texts.keys() - good.keys() == {200, 201}
     assert good.keys() - distinct.keys() == {202, 204}
     assert distinct.keys() - cut.keys() == {207}
     changed = {n: row.text for n, row in cut.items() if row.text != texts[n]}
-    assert changed == {205: f"{prose(50, 205)} ", 206: prose(50, 206), 208: f"x {prose(300, 1005)} y "}
+    assert changed == {
+        205: f"{prose(50, 205)} ",
+        206: prose(50, 206),
+        208: f"x {prose(300, 1005)} y ",
+    }
     assert all(row.n_chars == len(row.text) for row in cut.values())
     assert Counter(row.source for row in mixed.values()) == {"hot": 120, "rare": 44}
     decoded = decode_tokens(encoded, BytePairTokenizer.from_file()).collect()

@@ -20,7 +20,7 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_
 from tests.support import data_dir, frame, table_rows
 
 TINY = ClassifierSettings(word_buckets=4, metadata_buckets=1, rank=3)
-ROWS = SparseRows(np.array([0, 3, 4, 8]), np.array([0, 2, 5, 1, 0, 3, 7, 14]), np.linspace(-1, 2, 8))
+ROWS = SparseRows(np.r_[0, 3, 4, 8], np.r_[0, 2, 5, 1, 0, 3, 7, 14], np.linspace(-1, 2, 8))
 LABELS = "doc_id bigint, quality int"
 
 
@@ -45,8 +45,8 @@ def test_gradient_equals_finite_differences():
         log_odds = FactorisationMachine(TINY, weights).log_odds(ROWS)
         return np.mean(np.logaddexp(0, log_odds) - labels * log_odds)
 
-    nudges = 1e-6 * np.eye(len(model.weights))
-    expected = [(loss(model.weights + nudge) - loss(model.weights - nudge)) / 2e-6 for nudge in nudges]
+    weights, nudges = model.weights, 1e-6 * np.eye(len(model.weights))
+    expected = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in nudges]
     assert model.gradient(ROWS, labels) == pytest.approx(expected, abs=1e-7)
 
 
@@ -66,9 +66,10 @@ def test_an_interaction_of_words_and_metadata_is_learnt(spark):
 def test_odd_rows_are_learnt_from_and_scored(spark):
     texts = [*ODD_TEXTS, prose(100_000, 1)]
     rows = [(n, text, None if n < 2 else n - 4) for n, text in enumerate(texts)]
-    docs = frame(spark, "doc_id bigint, text string, n_chars bigint", [*rows, rows[-1], (None, "a", 1)])
-    docs = with_clashing_columns(docs)
-    labels = frame(spark, LABELS, [(0, 0), (3, 0), (3, 1), (4, None), (5, 7), (9, 1), (None, 1), (99, 0)])
+    rows += [rows[-1], (None, "a", 1)]
+    docs = with_clashing_columns(frame(spark, "doc_id bigint, text string, n_chars bigint", rows))
+    marks = [(0, 0), (3, 0), (3, 1), (4, None), (5, 7), (9, 1), (None, 1), (99, 0)]
+    labels = frame(spark, LABELS, marks)
     model = train_quality_classifier(docs, labels, ClassifierSettings(metadata=("n_chars",)))
     scores = [row.score for row in by_id(score_quality(docs, model))]
     assert len(scores) == 12 and all(0 <= score <= 1 for score in scores)
@@ -78,7 +79,8 @@ def test_odd_rows_are_learnt_from_and_scored(spark):
 def test_without_labels_every_text_is_undecided(spark):
     docs = documents(spark, ["some words", None])
     model = train_quality_classifier(docs, frame(spark, LABELS, []))
-    assert [row.score for row in by_id(score_quality(docs, model))] == pytest.approx([0.5] * 2, 0.01)
+    scores = [row.score for row in by_id(score_quality(docs, model))]
+    assert scores == pytest.approx([0.5] * 2, 0.01)
 
 
 def test_sample_is_bounded_and_repeatable(spark):

@@ -37,7 +37,8 @@ def test_without_trusted_texts_the_base_rules_decide(spark):
     half_repeated = f"{numbered(15)} {numbered(30, 100)} {numbered(15)}"
     texts = [
         *ODD_TEXTS,
-        *(numbered(49), numbered(50), numbered(50), half_repeated, half_repeated.replace("w100 ", "")),
+        *(numbered(49), numbered(50), numbered(50)),
+        *(half_repeated, half_repeated.replace("w100 ", "")),
         "a\na\r\na\n \n \n\xa0\n\xa0\n<#*$%&|>",
         "a a a a",
         prose(100_000, 1),

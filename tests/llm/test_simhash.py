@@ -51,7 +51,8 @@ def test_ball_hashing_connects_exactly_what_all_pairs_connect(spark, many_tasks,
     for centre in [0, 2**64 - 1, 2**63, *(chance.getrandbits(64) for _ in range(150))]:
         prints.add(centre)
         for _ in range(chance.choice([1, 1, 6])):
-            prints.add(centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 5))))
+            flipped = chance.sample(range(64), chance.randint(1, 5))
+            prints.add(centre ^ sum(1 << bit for bit in flipped))
     signed = np.array(sorted(prints), "u8").view("i8").tolist()
     links = rows_of(close_fingerprints(frame(spark, "fingerprint bigint", zip(signed)), radius))
     close = [pair for pair in combinations(signed, 2) if distance(*pair) <= radius]

@@ -36,7 +36,8 @@ def test_a_shared_window_is_found_at_every_alignment_and_a_shorter_one_at_none(s
 
 
 @pytest.mark.parametrize(
-    ("window", "cover"), [(12, DifferenceCover(7, (0, 1, 3))), (13, DifferenceCover(13, (0, 1, 3, 9)))]
+    ("window", "cover"),
+    [(12, DifferenceCover(7, (0, 1, 3))), (13, DifferenceCover(13, (0, 1, 3, 9)))],
 )
 def test_texts_full_of_chance_repeats_equal_brute_force(spark, window, cover):
     texts = [" ".join(prose(30, seed, "a b").replace(" ", "")) for seed in range(30)] + ODD_TEXTS
@@ -57,7 +58,7 @@ def test_layout_spans_and_other_columns_are_kept(spark):
 
 
 def test_repeated_rows_are_copies_but_shared_or_null_ids_are_not(spark):
-    rows = [(1, prose(50, 1))] * 2 + [(key, prose(60, n)) for n, key in enumerate([2, 2, None, None], 2)]
+    rows = zip([1, 1, 2, 2, None, None], (prose(50, seed) for seed in (1, 1, 2, 3, 4, 5)))
     cut = remove_repeated_passages(frame(spark, "doc_id bigint, text string", rows))
     assert [row.n_removed for row in by_id(cut)] == [50, 50, 0, 0, 0, 0]
 

@@ -29,12 +29,13 @@ def expected_rows(pages):
 
 
 def test_each_record_is_one_frame_behind_the_dictionary(spark, tmp_path):
-    pages = [(n, f"https://example.org/{n}", f"<html><p>{prose(60, n)}</p></html>") for n in range(300)]
+    pages = [(n, f"https://example.org/{n}", f"<html>{prose(60, n)}</html>") for n in range(300)]
     folder, when = tmp_path / "an archive 100%", datetime(2024, 5, 6, 7, 8, 9, tzinfo=UTC)
     settings = ArchiveSettings(file_bytes=30_000, dictionary_bytes=8_192)
     index = write_warc(frame(spark, SCHEMA, pages), str(folder), settings, when).collect()
-    assert len({row.file_name for row in index}) > 1
-    assert {path.name for path in folder.glob("[!.]*")} == {"_SUCCESS", *(r.file_name for r in index)}
+    names = {row.file_name for row in index}
+    assert len(names) > 1
+    assert {path.name for path in folder.glob("[!.]*")} == {"_SUCCESS", *names}
 
     alone = 0
     for row in index:
@@ -66,7 +67,7 @@ def test_odd_pages_round_trip(spark, tmp_path, many_tasks):
 
 
 def test_small_payloads_are_stored_again_and_folders_are_not_reused(spark, tmp_path):
-    pages = frame(spark, SCHEMA, [(1, "a:", "abc"), (2, "a:", "abc"), (3, "a:", "éé"), (4, "a:", "éé")])
+    pages = frame(spark, SCHEMA, zip([1, 2, 3, 4], [None] * 4, ["abc", "abc", "éé", "éé"]))
     write_warc(pages, f"{tmp_path}/small", ArchiveSettings(min_revisit_bytes=4))
     rows = by_id(resolve_revisits(read_warc(spark, f"{tmp_path}/small")), "page_id")
     assert [row.refers_to for row in rows] == [None, None, None, 3]
@@ -90,4 +91,5 @@ def test_a_cut_off_or_damaged_file_is_an_error():
 
 def test_query_equals_the_pages(spark):
     pages = sorted(tuple(page.values()) for page in table_rows(data_dir("sf0.01"), "pages"))
-    assert by_id(warc_round_trip(spark, data_dir("sf0.01")), "page_id") == list(expected_rows(pages))
+    records = warc_round_trip(spark, data_dir("sf0.01"))
+    assert by_id(records, "page_id") == list(expected_rows(pages))
