@@ -36,7 +36,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     untouched = F.col("n_removed") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("kept_text"))
     left = cut.where(untouched | (F.col("n_removed") < F.col("n_words")))
-    return left.withColumns({"text": F.col("kept_text"), "n_chars": n_chars}).select(DOCUMENT_COLUMNS)
+    rewritten = left.withColumns({"text": F.col("kept_text"), "n_chars": n_chars})
+    return rewritten.select(DOCUMENT_COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
