@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -26,9 +26,12 @@ def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_BYTES) -> DataFr
         for field in frame.schema
         if isinstance(field.dataType, StringType)
     ]
-    row_bytes = sum(text_bytes, F.lit(8 + 8 * len(frame.columns)).cast("long"))
+    fixed_bytes = 8 + 8 * len(frame.columns)
+    row_bytes = sum(text_bytes, F.lit(fixed_bytes).cast("long"))
     frame = checkpoint(frame)
-    size = frame.agg(F.sum(row_bytes)).first()[0] or 0
+    # One task can measure it, by stopping at a number of rows that is sure to exceed the limit.
+    measured = frame.coalesce(1).limit(limit // fixed_bytes + 1)
+    size = measured.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(frame) if size <= limit else frame.hint("merge")
 
 
@@ -41,6 +44,21 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def rework_keys(
+    rows: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Replace the rows whose key occurs in the changes by ``combine(those rows, changes)``.
+
+    While the changed keys fit a broadcast, all other rows pass through without a shuffle.
+    """
+    touched = broadcast_if_small(changes.select(*keys).distinct())
+    reworked = combine(rows.join(touched, list(keys), "left_semi"), changes)
+    return rows.join(touched, list(keys), "left_anti").unionByName(reworked)
+
+
 def label_rows(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Add a lookup's other columns to the rows. Rows with an unlisted key get nulls.
 

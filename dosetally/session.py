@@ -1,6 +1,6 @@
 """Spark sessions with the settings that the jobs are tuned for.
 
-Every job also runs on a session that the caller made; none leaves its settings changed.
+Every job also runs on a session that the caller made; none changes its settings.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark removes a checkpoint that this session made once no frame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
     # Recording the Python call site of each column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,3 +39,11 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
             **(settings or {}),
         }
     )
+
+
+def private_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A copy of a session with some settings changed, which no other job will see."""
+    copy = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(settings)).items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    return copy

@@ -10,12 +10,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosetally.operators.joins import broadcast_if_small
+from dosetally.session import private_session
 from dosetally.sources.tables import FILES_PER_BATCH, LINES, empty_table, table_path
-from dosetally.workspace import checkpoint
 
 
 class Delivery(ABC):
@@ -29,8 +29,8 @@ class Delivery(ABC):
         """Every line, as ``file_name``, ``line_no`` and ``line_text``."""
 
     @abstractmethod
-    def headers(self) -> DataFrame:
-        """Each file's first line, as ``file_name`` and ``line_text``."""
+    def without_headers(self) -> DataFrame:
+        """The lines that differ from their file's header, wherever that is repeated."""
 
     @abstractmethod
     def file_names(self) -> DataFrame:
@@ -40,16 +40,6 @@ class Delivery(ABC):
     def only(self, file_names: Sequence[str]) -> Delivery:
         """The named files alone. The scan skips the others."""
 
-    def without_headers(self) -> DataFrame:
-        """The lines that differ from their file's header, wherever that is repeated.
-
-        Beyond the broadcast limit the join shuffles by file and text, so that one huge file
-        still spreads over all tasks.
-        """
-        headers = broadcast_if_small(self.headers())
-        lines = self.lines().join(headers, ["file_name", "line_text"], "left_anti")
-        return lines.select("file_name", "line_no", "line_text")
-
     def data_lines(self) -> DataFrame:
         """The lines that should hold a record: neither empty nor a header."""
         return without_blanks(self.without_headers())
@@ -61,10 +51,17 @@ class LineArchive(Delivery):
     def lines(self) -> DataFrame:
         return self._scan
 
+    def without_headers(self) -> DataFrame:
+        # Past the broadcast limit the join shuffles by file and text, which spreads a huge file.
+        headers = broadcast_if_small(self.headers())
+        lines = self._scan.join(headers, ["file_name", "line_text"], "left_anti")
+        return lines.select("file_name", "line_no", "line_text")
+
     def headers(self) -> DataFrame:
+        """Each file's first line, as ``file_name`` and ``line_text``."""
         # The bound on line_no reaches the scan, which can then skip all but the start of a file.
         starts = self._scan.groupBy("file_name").agg(F.min("line_no").alias("start"))
-        latest_start = starts.agg(F.max("start")).scalar()
+        latest_start = starts.select("start").orderBy(F.desc("start")).limit(1).scalar()
         return (
             self._scan.where(F.col("line_no") <= latest_start)
             .groupBy("file_name")
@@ -82,7 +79,8 @@ class TextFiles(Delivery):
     """UTF-8 files, compressed or not, whose lines end in LF, CR or CR LF.
 
     ``file_name`` is the file's full address. Large files are read in blocks by many tasks; a first
-    pass counts the lines of each block, so numbering them needs no sort and no shuffle of text.
+    pass counts the lines of each block and hashes each file's header. It keeps only numbers, so no
+    text is sorted or shuffled. Copies of a header are then known by 96 bits of hash.
     """
 
     def __init__(self, scan: DataFrame, listing: DataFrame) -> None:
@@ -101,13 +99,20 @@ class TextFiles(Delivery):
         return cls(empty_table(spark, scan.schema).union(scan), listing.select(file_name))
 
     def lines(self) -> DataFrame:
-        shifts = broadcast_if_small(self._blocks.select("file_name", "block", "shift"))
-        line_no = (F.col("position") + F.col("shift")).alias("line_no")
-        numbered = self._positioned().join(shifts, ["file_name", "block"], "left")
-        return numbered.select("file_name", line_no, "line_text")
+        return self._numbered.select("file_name", "line_no", "line_text")
 
-    def headers(self) -> DataFrame:
-        return self._blocks.where(F.col("block") == 0).select("file_name", "line_text")
+    def without_headers(self) -> DataFrame:
+        first, second = (value != F.col(name) for name, value in _line_hashes().items())
+        return self._numbered.where(first | second).select("file_name", "line_no", "line_text")
+
+    def blocks(self) -> DataFrame:
+        """Per block, its number of lines and first position; for block 0, the header's hashes."""
+        header = (
+            F.min_by(F.when(F.col("block") == 0, value), "position").alias(name)
+            for name, value in _line_hashes().items()
+        )
+        extent = F.count("*").alias("n_lines"), F.min("position").alias("start")
+        return self._positioned().groupBy("file_name", "block").agg(*extent, *header)
 
     def file_names(self) -> DataFrame:
         return self._listing
@@ -121,21 +126,22 @@ class TextFiles(Delivery):
         return self._scan.withColumn("position", F.monotonically_increasing_id())
 
     @cached_property
-    def _blocks(self) -> DataFrame:
-        """Per block, what to add to a position to get the line number; in block 0, the header."""
-        opening_text = F.when(F.col("block") == 0, F.col("line_text"))
-        blocks = (
-            self._positioned()
-            .groupBy("file_name", "block")
-            .agg(
-                F.count("*").alias("n_lines"),
-                F.min("position").alias("start"),
-                F.min_by(opening_text, "position").alias("line_text"),
-            )
-        )
+    def _numbered(self) -> DataFrame:
+        """Every line with its number and the hashes of its file's header."""
         in_file = Window.partitionBy("file_name").orderBy("block")
         lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
-        return checkpoint(blocks.withColumn("shift", lines_before + 1 - F.col("start")))
+        shifts = self.blocks().select(
+            "file_name",
+            "block",
+            (lines_before + 1 - F.col("start")).alias("shift"),
+            *(F.first(name).over(in_file).alias(name) for name in _line_hashes()),
+        )
+        lines = self._positioned().join(broadcast_if_small(shifts), ["file_name", "block"], "left")
+        return lines.withColumn("line_no", F.col("position") + F.col("shift"))
+
+
+def _line_hashes() -> dict[str, Column]:
+    return {"header_hash": F.xxhash64("line_text"), "header_check": F.hash("line_text")}
 
 
 def _with_fixed_blocks(spark: SparkSession) -> SparkSession:
@@ -143,11 +149,9 @@ def _with_fixed_blocks(spark: SparkSession) -> SparkSession:
 
     By default the cut follows the number of cores, which changes when executors come and go.
     """
-    fixed = spark.newSession()
-    settings = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
-    for key, value in (settings | spark.conf.getAll).items() - fixed.conf.getAll.items():
-        fixed.conf.set(key, value)
-    return fixed
+    setting = "spark.sql.files.minPartitionNum"
+    blocks = spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism
+    return private_session(spark, {setting: blocks})
 
 
 def open_delivery(spark: SparkSession, path: str) -> Delivery:
