@@ -7,23 +7,27 @@ regions, and the ranges of all levels are read from the same scenarios, so they
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosetally.functions.arithmetic import percent_of
 from dosetally.functions.columns import array_literal, present
-from dosetally.functions.dates import Period, date_literal, delay_days
-from dosetally.operators.joins import join_null_safe, label_rows
+from dosetally.functions.dates import Period, date_literal
+from dosetally.operators.joins import join_null_safe, label_rows, stack
 from dosetally.plans.analysis.coverage import PLACE, roll_up
-from dosetally.plans.campaign import END_OF_JUNE, FIRST_DAY
+from dosetally.plans.campaign import END_OF_JUNE
 from dosetally.plans.models.coverage_scenarios import Outlook, region_trends, scenario_paths
+from dosetally.plans.quality.timeliness import last_reported_day
 from dosetally.plans.reports.top_coverage import residents
 from dosetally.sources.tables import read_tables
-from dosetally.workspace import checkpoint
+from dosetally.workspace import checkpoint, side_by_side
 
 _TABLES = ("dose_summary", "region_population", "region_zones")
+_CUT_OFFS = (date(2021, 5, 15), date(2021, 6, 15), END_OF_JUNE, date(2021, 8, 15))
 
 # The percentiles of the scenarios that make up a range.
 _RANGE = {"earliest": 10, "likely": 50, "latest": 90}
@@ -40,7 +44,7 @@ def coverage_forecast(
     ``final_high_pct`` is that range of coverage at the horizon, and ``final_mean_pct`` its mean.
     """
     regions = label_rows(residents(population), zones, "region_name")
-    days, as_of = _known_days(summary, outlook.as_of)
+    days, as_of = _known_days(summary, regions, outlook)
     paths = checkpoint(scenario_paths(region_trends(regions, days, as_of), outlook))
 
     keys = [*PLACE, "target_pct"]
@@ -73,12 +77,13 @@ def backtest(
 ) -> DataFrame:
     """The open targets of a past forecast, beside the day each was in fact reached.
 
-    ``in_range`` tells whether the range held. A target missed within the horizon is in range if
-    the range left that open.
+    ``in_range`` tells whether the range held. An ``open_ended`` range has no latest day, and also
+    holds if the target is missed within the horizon, so count those apart.
     """
     forecast = coverage_forecast(summary, population, zones, outlook).where(~F.col("reached"))
     regions = label_rows(residents(population), zones, "region_name")
-    truth = _days_reached(regions, _known_days(summary, None)[0], outlook.targets)
+    all_days, _ = _known_days(summary, regions, replace(outlook, as_of=None))
+    truth = _days_reached(regions, all_days, outlook.targets)
 
     keys = [*PLACE, "target_pct"]
     beyond = F.date_add("as_of", 7 * outlook.weeks + 1)
@@ -86,7 +91,9 @@ def backtest(
     return join_null_safe(forecast, truth, keys, "left").select(
         *keys,
         "as_of",
+        "coverage_pct",
         *_RANGE,
+        F.isnull("latest").alias("open_ended"),
         "reached_on",
         F.datediff("reached_on", "likely").alias("days_off"),
         actual.between(low, high).alias("in_range"),
@@ -97,21 +104,18 @@ def _each(targets: Sequence[int]) -> Column:
     return F.explode(array_literal(sorted(set(targets)), "int"))
 
 
-def _known_days(summary: DataFrame, as_of: date | None) -> tuple[DataFrame, date]:
-    """First doses per region and day as known on a day, and that day. The only scan of the rows."""
-    if as_of:
+def _known_days(summary: DataFrame, regions: DataFrame, outlook: Outlook) -> tuple[DataFrame, date]:
+    """These regions' first doses per day as known on a day, and that day. The only scan of rows."""
+    if as_of := outlook.as_of:
         summary = summary.where(Period(end=as_of + timedelta(days=1)).holds("received_at"))
     days = checkpoint(
         summary.where(present("region_name", "dose_date", "first_doses"))
         .groupBy("region_name", "dose_date")
-        .agg(
-            F.sum("first_doses").alias("first_doses"),
-            F.bool_or(delay_days("dose_date", "received_at") >= 0).alias("has_passed"),
-        )
+        .agg(F.sum("first_doses").alias("first_doses"), F.max("received_at").alias("received_at"))
+        .join(regions, "region_name", "left_semi")
     )
-    # A mistyped date in the future must not become the starting point.
-    as_of = as_of or days.where("has_passed").agg(F.max("dose_date")).first()[0] or FIRST_DAY
-    return days.where(F.col("dose_date") <= date_literal(as_of)).drop("has_passed"), as_of
+    as_of = as_of or last_reported_day(days, "region_name", outlook.reporting_share)
+    return days.where(F.col("dose_date") <= date_literal(as_of)).drop("received_at"), as_of
 
 
 def _now_and_at_horizon(paths: DataFrame, outlook: Outlook) -> DataFrame:
@@ -159,6 +163,7 @@ def forecast_coverage_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_coverage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coverage forecast as it stood at the end of June 2021, against what then happened."""
-    outlook = Outlook(targets=(50, 60, 70), as_of=END_OF_JUNE, weeks=26)
-    return backtest(*read_tables(spark, data_dir, *_TABLES), outlook)
+    """The coverage forecast as it stood on four days of 2021, against what then happened."""
+    tables = read_tables(spark, data_dir, *_TABLES)
+    outlooks = (Outlook(targets=(50, 60, 70), as_of=day, weeks=26) for day in _CUT_OFFS)
+    return stack(side_by_side(spark, *(partial(backtest, *tables, one) for one in outlooks)))

@@ -5,6 +5,9 @@ against the four weeks before, though ever less. History shows how far that grow
 for the whole country, and for each region on top of that. A scenario draws one national error that
 all regions share, and one error of its own for each region.
 
+Not everyone will come. In each scenario a region levels off at a ceiling, drawn between all its
+residents and the share that the country's slowdown so far points to.
+
 The work here depends on the number of regions, scenarios and weeks, not on the number of rows.
 """
 
@@ -28,6 +31,9 @@ _HISTORY_BLOCKS = 13
 # Growth is the weekly change of the logarithm of the pace.
 _GREATEST_GROWTH = 0.3
 _SMALLEST_ERROR = 0.02
+# The damping for a history too short to show one, and the range that a fitted one is kept in.
+_USUAL_DAMPING = 0.9
+_DAMPING_RANGE = (0.5, 0.95)
 _MEDIAN_TO_DEVIATION = 1 / NormalDist().inv_cdf(0.75)
 
 
@@ -35,33 +41,44 @@ _MEDIAN_TO_DEVIATION = 1 / NormalDist().inv_cdf(0.75)
 class Outlook:
     """What to forecast, and how far.
 
-    ``as_of`` is the last day known; by default, the last day reported. ``damping`` is the share of
-    the pace's growth that is left after each week.
+    ``as_of`` is the last day known; by default, the last that ``reporting_share`` of the regions
+    reported. ``damping`` is the share of the pace's growth that is left after each week; by default
+    it is fitted to the country's history.
     """
 
     targets: Sequence[int] = (70, 75, 80, 90)
     as_of: date | None = None
     weeks: int = 52
     scenarios: int = 100
-    damping: float = 0.9
+    damping: float | None = None
+    reporting_share: float = 0.25
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.weeks < 1 or self.scenarios < 1 or not 0 <= self.damping < 1:
+        if self.weeks < 1 or self.scenarios < 1 or not 0 <= (self.damping or 0) < 1:
             raise ValueError("an outlook needs a week, a scenario, and a damping from 0 to under 1")
 
 
 def region_trends(regions: DataFrame, days: DataFrame, as_of: date) -> DataFrame:
-    """Per region: doses so far, weekly pace, its growth, and the two errors to expect of that."""
+    """Per region: doses so far, weekly pace, its growth, and the two errors to expect of that.
+
+    ``damping`` and ``lowest_ceiling``, a share of the residents, are the same for all regions.
+    """
     age = F.floor(F.datediff(date_literal(as_of), "dose_date") / (7 * _BLOCK_WEEKS))
     sums = days.groupBy("region_name", F.least(age, F.lit(_HISTORY_BLOCKS)).alias("block"))
+    back_in_time = Window.partitionBy("region_name").orderBy("block")
+    until_then = back_in_time.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    same_block = Window.partitionBy("block")
+    begun = F.when(F.col("so_far") > 0, F.col("population"))
     blocks = (
         regions.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(_HISTORY_BLOCKS))))
         .join(sums.agg(F.sum("first_doses").alias("own")), ["region_name", "block"], "left")
         .withColumn("own", F.zeroifnull("own"))
-        .withColumn("national", F.sum("own").over(Window.partitionBy("block")))
+        .withColumn("so_far", F.sum("own").over(until_then))
+        .withColumn("national", F.sum("own").over(same_block))
+        .withColumn("midway", F.sum("so_far").over(same_block) - F.col("national") / 2)
+        .withColumn("begun", F.sum(begun).over(same_block))
     )
-    back_in_time = Window.partitionBy("region_name").orderBy("block")
 
     def change(value: Column) -> Column:
         return value - F.lead(value).over(back_in_time)
@@ -74,43 +91,68 @@ def region_trends(regions: DataFrame, days: DataFrame, as_of: date) -> DataFrame
     def latest(value: Column) -> Column:
         return F.min_by(value, "block")
 
-    def typical(surprise: str) -> Column:
-        size = F.median(F.when(F.col("national") > 0, F.abs(surprise)))
+    def typical(surprise: str, doses: str) -> Column:
+        size = F.median(F.when(F.col(doses) > 0, F.abs(surprise)))
         return F.greatest(size * _MEDIAN_TO_DEVIATION, F.lit(_SMALLEST_ERROR))
 
     own, national = F.col("own_growth"), F.col("national_growth")
+    under_way = F.lead("national", 2).over(back_in_time) > 0
+    # On an S-curve, new doses per dose so far fall in a straight line to zero at the ceiling.
+    midway, rate = F.col("midway"), F.try_divide("national", "midway")
+    ceiling = F.when(change(rate) < 0, midway - rate * change(midway) / change(rate))
     return (
         blocks.withColumns({"own_growth": growth("own"), "national_growth": growth("national")})
         .withColumns({"own_surprise": change(own - national), "surprise": change(national)})
+        .withColumn("earlier_growth", F.when(under_way, F.lead(national).over(back_in_time)))
+        .withColumn("ceiling", F.least(F.try_divide(ceiling, "begun"), F.lit(1.0)))
         .groupBy("zone_name", "region_name", "population")
         .agg(
             F.sum("own").alias("doses"),
             latest(F.greatest("own", F.lit(0)) / _BLOCK_WEEKS).alias("pace"),
             # One region's growth is noisy, so it is taken halfway to the country's.
             latest((own + national) / 2).alias("growth"),
-            typical("surprise").alias("national_error"),
-            typical("own_surprise").alias("own_error"),
+            typical("surprise", "national").alias("national_error"),
+            typical("own_surprise", "own").alias("own_error"),
+            _fitted_damping(national, F.col("earlier_growth")).alias("damping"),
+            latest(F.col("ceiling")).alias("lowest_ceiling"),
         )
     )
 
 
+def _fitted_damping(growth: Column, earlier: Column) -> Column:
+    """By least squares, the share of one block's growth that the next one kept, per week."""
+    kept = F.try_divide(F.sum(growth * earlier), F.sum(earlier * earlier))
+    kept = clamp(kept, *(bound**_BLOCK_WEEKS for bound in _DAMPING_RANGE))
+    return F.coalesce(F.pow(kept, 1 / _BLOCK_WEEKS), F.lit(_USUAL_DAMPING))
+
+
 def scenario_paths(trends: DataFrame, outlook: Outlook) -> DataFrame:
     """Per place and scenario, its coverage now and after each week, as an array."""
     n = outlook.scenarios
     normal = array_literal((NormalDist().inv_cdf((i + 0.5) / n) for i in range(n)), "double")
-    own_draw = F.pmod(F.xxhash64(F.lit(outlook.seed), "region_name", "scenario"), F.lit(n))
-    growth = (
-        F.col("growth")
-        + F.col("national_error") * F.get(normal, "scenario")
-        + F.col("own_error") * F.get(normal, own_draw.cast("int"))
-    )
-    # The pace was measured in the middle of the last block, and grows from there.
-    week, damping = F.col("week"), outlook.damping
-    weeks_grown = (1 - F.pow(F.lit(damping), week + (_BLOCK_WEEKS - 1) / 2)) / (1 - damping)
-    pace = F.col("pace") * F.exp(F.least(growth, F.lit(_GREATEST_GROWTH)) * weeks_grown)
+
+    def own_draw(purpose: str) -> Column:
+        draw = F.xxhash64(F.lit(outlook.seed), F.lit(purpose), "region_name", "scenario")
+        return F.pmod(draw, F.lit(n)).cast("int")
+
+    error = F.col("national_error") * F.get(normal, "scenario")
+    error += F.col("own_error") * F.get(normal, own_draw("growth"))
+    growth = F.least(F.col("growth") + error, F.lit(_GREATEST_GROWTH))
+    # The pace was measured in the middle of the last block, give or take a week's error.
+    week, damping = F.col("week"), F.coalesce(F.lit(outlook.damping), "damping")
+    weeks_grown = (1 - F.pow(damping, week + (_BLOCK_WEEKS - 1) / 2)) / (1 - damping)
+    pace = F.col("pace") * F.exp(error + growth * weeks_grown)
     so_far = Window.partitionBy("scenario", "region_name").orderBy(week)
-    unvaccinated = F.greatest(F.col("population") - F.col("doses"), F.lit(0))
-    added = F.least(F.sum(F.when(week > 0, pace).otherwise(0.0)).over(so_far), unvaccinated)
+    demand = F.sum(F.when(week > 0, pace).otherwise(0.0)).over(so_far)
+
+    least, most = (
+        F.greatest(share * F.col("population") - F.col("doses"), F.lit(0))
+        for share in (F.col("lowest_ceiling"), 1)
+    )
+    # Half the draw is the country's. Squaring it keeps most ceilings near the estimate.
+    luck = (F.col("scenario") + own_draw("ceiling") + 1) / (2 * n)
+    room = least + (most - least) * luck * luck
+    added = F.zeroifnull(room * F.tanh(F.try_divide(demand, room)))
 
     weekly = (
         trends.withColumn("scenario", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))

@@ -15,13 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosetally.functions.columns import clamp, one_hot, present
-from dosetally.functions.dates import Period, date_literal, delay_days
+from dosetally.functions.dates import Period, date_literal
 from dosetally.plans.analysis.areas import area_days
-from dosetally.plans.campaign import FIRST_DAY, MIDYEAR
+from dosetally.plans.campaign import MIDYEAR
+from dosetally.plans.quality.timeliness import last_reported_day
 from dosetally.sources.paths import require_new
 from dosetally.sources.tables import read_table
 from dosetally.workspace import cached, scratch_path
 
+# An area is planned for if it has reported within so many days.
+ACTIVE_DAYS = 14
+
 # The level is the mean of the last seven reported days. Its distance from these means is a feature.
 _LEVEL_DAYS = 7
 _COMPARED_DAYS = (1, 3, 21)
@@ -88,7 +92,7 @@ def predict(summary: DataFrame, model: LinearRegressionModel, start: date = MIDY
 
 
 def predict_day(
-    summary: DataFrame, model: LinearRegressionModel, day: date, active_days: int = 14
+    summary: DataFrame, model: LinearRegressionModel, day: date, active_days: int = ACTIVE_DAYS
 ) -> DataFrame:
     """``predicted`` for a day still to come, for the areas that reported in the days before it."""
     past = summary.where(Period(end=day).holds("dose_date") & present("total"))
@@ -97,22 +101,30 @@ def predict_day(
     return predict(past.unionByName(ahead), model, day).drop("actual")
 
 
-def predict_daily_doses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_daily_doses(
+    spark: SparkSession, data_dir: str, save_model: str | None = None
+) -> DataFrame:
     """Each area's doses from July 2021 on, predicted a day ahead by a model saved at midyear."""
     summary = read_table(spark, data_dir, "dose_summary")
-    output = require_new(spark, output or scratch_path(spark, "daily_doses_model"))
+    folder = require_new(spark, save_model or scratch_path(spark, "daily_doses_model"))
     model = train(summary)
-    model.save(output)
+    model.save(folder)
     return predict(summary, model)
 
 
-def plan_next_day_doses(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def plan_next_day_doses(
+    spark: SparkSession,
+    data_dir: str,
+    model: str | None = None,
+    day: date | None = None,
+    active_days: int = ACTIVE_DAYS,
+) -> DataFrame:
     """The doses that each active area is expected to give on the day after the last reported.
 
-    ``model`` is the path of a saved model. Without it, one is trained on all days so far.
+    That is the last day that many areas reported, unless ``day`` names another day to plan for.
+    ``model`` is the path of a saved model. Without it, one is trained on all earlier days.
     """
     summary = read_table(spark, data_dir, "dose_summary")
-    passed = summary.where(delay_days("dose_date", "received_at") >= 0)
-    day = passed.agg(F.date_add(F.max("dose_date"), 1)).first()[0] or FIRST_DAY
+    day = day or last_reported_day(summary.where(present("total")), "area_id") + timedelta(days=1)
     fitted = LinearRegressionModel.load(model) if model else train(summary, before=day)
-    return predict_day(summary, fitted, day)
+    return predict_day(summary, fitted, day, active_days)

@@ -103,11 +103,11 @@ def _fit(cases: DataFrame) -> GeneralizedLinearRegressionModel:
 
 
 def predict_late_reports(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, save_model: str | None = None
 ) -> DataFrame:
     """The risk that each report from July 2021 on comes late, by a model saved at midyear."""
     summary = read_table(spark, data_dir, "dose_summary")
-    output = require_new(spark, output or scratch_path(spark, "lateness_model"))
+    folder = require_new(spark, save_model or scratch_path(spark, "lateness_model"))
     model = LatenessModel.train(summary)
-    model.save(output)
+    model.save(folder)
     return late_risks(summary, model)

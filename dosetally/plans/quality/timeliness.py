@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosetally.functions.arithmetic import share_of
 from dosetally.functions.columns import clamp, present, sum_or_zero
-from dosetally.functions.dates import delay_days, month_start
+from dosetally.functions.dates import date_literal, delay_days, month_start
 from dosetally.operators.aggregates import sum_by
 from dosetally.operators.quantiles import covering_value, histogram
+from dosetally.plans.campaign import FIRST_DAY
 from dosetally.sources.tables import read_table
 
 DAYS_ALLOWED = 1
@@ -56,18 +58,36 @@ def delay_statistics(summary: DataFrame, days_allowed: int = DAYS_ALLOWED) -> Da
     )
 
 
-def gone_silent(summary: DataFrame, days: int = 3) -> DataFrame:
-    """The areas whose last reported day lies at least so many days before that of any area.
+def last_reported_day(rows: DataFrame, sender: str, share: float = 0.25) -> date:
+    """The last day that many senders reported, so that no stray row can stand for today.
 
-    Rows dated after their own arrival are left out, so a mistyped year hides no silence.
+    Many is ``share`` of the senders of the busiest day, and two at least unless there never were
+    two. Rows dated after their own arrival do not count. No rows give the campaign's first day.
     """
-    plausible = summary.where(present("area_id") & (delay_days("dose_date", "received_at") >= 0))
-    last = plausible.groupBy("area_id").agg(F.max("dose_date").alias("last_reported"))
-    newest = last.agg(F.max("last_reported")).scalar()
-    silent = last.withColumn("silent_days", F.datediff(newest, "last_reported"))
+    reports = _plausible(rows, sender).groupBy("dose_date").agg(F.count_distinct(sender).alias("n"))
+    # This fetches one row for each different number of senders, so fewer than there are days.
+    last_with = dict(reports.groupBy("n").agg(F.max("dose_date")).collect())
+    most = max(last_with, default=0)
+    needed = max(share * most, min(most, 2))
+    return max((day for n, day in last_with.items() if n >= needed), default=FIRST_DAY)
+
+
+def gone_silent(summary: DataFrame, days: int = 3, today: date | None = None) -> DataFrame:
+    """The areas whose last report lies at least so many days before ``last_reported_day``.
+
+    Rows dated after that day or their own arrival are left out, so a wrong date hides no silence.
+    """
+    today = date_literal(today or last_reported_day(summary, "area_id"))
+    known = _plausible(summary, "area_id").where(F.col("dose_date") <= today)
+    last = known.groupBy("area_id").agg(F.max("dose_date").alias("last_reported"))
+    silent = last.withColumn("silent_days", F.datediff(today, "last_reported"))
     return silent.where(F.col("silent_days") >= days)
 
 
+def _plausible(rows: DataFrame, sender: str) -> DataFrame:
+    return rows.where(present(sender) & (delay_days("dose_date", "received_at") >= 0))
+
+
 def revisions(summary: DataFrame, waits: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Each region's monthly total as known so many days after the month, against the final one."""
     keys = ["region_name", "month_start"]

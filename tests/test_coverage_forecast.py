@@ -74,8 +74,19 @@ def test_levels_agree_and_later_data_is_not_used(spark, folders, tables):
     assert bag(coverage_forecast(known, *lookups, outlook)) == bag(map(tuple, rows))
 
 
-def test_past_ranges_held_about_as_often_as_they_claim(spark, folders):
-    rows = backtest_coverage_forecast(spark, folders["sf0.1"]).collect()
-    assert len(rows) > 50
-    assert 0.7 <= np.mean([row.in_range for row in rows]) <= 0.97
-    assert np.median([abs(row.days_off) for row in rows if row.days_off is not None]) <= 10
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
+def test_past_ranges_held_about_as_often_as_they_claim(spark, folders, tables):
+    rows = backtest_coverage_forecast(spark, folders[tables]).toPandas()
+    assert rows.as_of.nunique() >= 3
+    # A region that has not given a dose yet has no pace to carry on, and gets no range.
+    assert rows[rows.coverage_pct == 0].earliest.isna().all()
+    rows = rows[rows.coverage_pct > 0]
+    assert 0.7 <= rows.in_range.mean() <= 0.97
+    assert rows.days_off.abs().median() <= 10
+    for target in (50, 60, 70):
+        own = rows[rows.target_pct == target]
+        closed, open_ended = own[~own.open_ended], own[own.open_ended]
+        assert len(closed) >= 15
+        assert 0.7 <= closed.in_range.mean() <= 0.97
+        assert open_ended.in_range.mean() >= 0.7
+        assert abs(own.days_off.median()) <= 15
