@@ -19,14 +19,14 @@ _RECORD = ["area_id", "dose_date"]
 def nest_detail(detail: DataFrame, parts: int = 1) -> DataFrame:
     """Pack detail rows into one record per area and day, with ``entries`` in ascending order.
 
-    With more ``parts``, an area's day is spread over up to that many records by the task that read
-    each row, copies included. ``flatten_detail`` unpacks both forms alike.
+    Equal entries are counted before the shuffle and written out last, so the task of a crowded day
+    gets and sorts only its different entries. With more ``parts``, an area's day is spread over up
+    to that many records by the task that read each row. ``flatten_detail`` unpacks both forms.
     """
     entry = F.struct("age_group", "vaccine", F.struct("male", "female").alias("doses"))
     part = F.spark_partition_id() % parts if parts > 1 else F.lit(0)
     entries = detail.select(*_RECORD, part.alias("part"), entry.alias("entry"))
-    records = entries.groupBy(*_RECORD, "part")
-    return records.agg(F.sort_array(F.collect_list("entry")).alias("entries")).drop("part")
+    return collect_sorted(entries, [*_RECORD, "part"], "entry", "entries").drop("part")
 
 
 def flatten_detail(records: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosetally.functions import dates
-from dosetally.functions.columns import flag_above
 from dosetally.plans.campaign import FIRST_HALF_2021, MIDYEAR
 from dosetally.sources.lookups import AGE_BANDS
 from dosetally.sources.tables import read_table
@@ -42,7 +41,7 @@ def filter_date_range(
 
 def filter_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail rows with more than one dose given to women, as the women's report takes them."""
-    return read_table(spark, data_dir, "dose_detail").where(flag_above("female", 1) != 0)
+    return read_table(spark, data_dir, "dose_detail").where(F.col("female") > 1)
 
 
 def in_list(spark: SparkSession, data_dir: str) -> DataFrame:

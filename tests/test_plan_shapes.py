@@ -5,13 +5,14 @@ import re
 import pytest
 
 from dosetally.plans.analysis import areas, coverage, groups
-from dosetally.plans.exports import excerpts
+from dosetally.plans.exports import excerpts, nested
 from dosetally.plans.quality import files, region_names, values
 from dosetally.plans.reports import from_tables
-from dosetally.sources.deliveries import open_archive
+from dosetally.plans.steps.rows import filter_flagged
+from dosetally.sources.deliveries import TextFiles, open_archive
 from dosetally.sources.layouts import DETAIL
 from dosetally.sources.tables import read_tables
-from tests.support import plan_of
+from tests.support import plan_of, write_text
 
 
 @pytest.fixture
@@ -30,6 +31,23 @@ def test_period_and_columns_reach_the_scan(spark, tables):
     assert "struct<dose_date:date,total:bigint,region_name:string>" in plan
 
 
+def test_the_threshold_reaches_the_scan(spark, tables):
+    assert "GreaterThan(female,1)" in plan_of(filter_flagged(spark, tables))
+
+
+def test_text_is_neither_sorted_nor_shuffled(spark, tmp_path):
+    delivery = TextFiles.at(spark, write_text(tmp_path / "a.csv", ["head", "row"]))
+    counting, reading = plan_of(delivery.blocks()), plan_of(delivery.data_lines())
+    assert "HashAggregate" in counting
+    assert "Sort" not in counting + reading
+    assert shuffles(reading) == 0
+
+
+def test_equal_entries_fold_before_the_shuffle(spark, tables):
+    before_shuffle, _, _ = plan_of(nested.nest_and_flatten(spark, tables)).partition(") Exchange")
+    assert "partial_count" in before_shuffle and "collect_list" not in before_shuffle
+
+
 def test_lines_are_split_once_and_not_shuffled(spark, tables):
     plan = plan_of(files.bad_lines(open_archive(spark, tables, "detail"), DETAIL))
     assert plan.count("split(") == 1
