@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from dosetally.operators.joins import broadcast_if_small
 
+# A key with so many rows is worth spreading over several tasks.
+CROWD = 1_000_000
+
 _SLICES = 1440
 _SAMPLED_PER_CROWD = 100
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], crowd: int = 1_000_000) -> DataFrame:
+def crowded_keys(rows: DataFrame, keys: Sequence[str], crowd: int = CROWD) -> DataFrame:
     """The keys with about ``crowd`` rows or more, by a sample. Use them only to divide up work."""
     share = min(_SAMPLED_PER_CROWD / crowd, 1.0)
     counts = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()

@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dosetally.sources.deliveries import Delivery, open_archive
 from dosetally.sources.layouts import DETAIL, SITES, SUMMARY
 from dosetally.sources.loaded import LoadedTable, ReloadedTable
 from dosetally.sources.tables import FILES_PER_BATCH
-from dosetally.workspace import scratch_path
+from dosetally.workspace import cached, scratch_path
 
 
-def load_next_files(files: Delivery, table: LoadedTable, at_most: int) -> int:
-    """Load some of the files that the table lacks, all or none, and return their number.
+def load_in_commits(files: Delivery, table: LoadedTable, files_per_commit: int) -> Iterator[int]:
+    """Load the files that the table lacks, and yield the number of files after each commit.
 
-    A file is known by its name, so a corrected file must come under a new one.
+    The files are listed once. A file is known by its name, so a corrected one needs a new name.
     """
-    missing = files.file_names().join(table.stored_files(), "file_name", "left_anti")
-    names = [row.file_name for row in missing.orderBy("file_name").take(at_most)]
-    if names:
-        table.load(files.only(names).data_lines(), "files", names)
-    return len(names)
+    if files_per_commit < 1:
+        raise ValueError("a commit takes at least one file")
+    with cached(files.file_names().join(table.stored_files(), "file_name", "left_anti")) as missing:
+        waiting = missing
+        while names := [name for (name,) in waiting.orderBy("file_name").take(files_per_commit)]:
+            table.load(files.only(names).data_lines(), "files", names)
+            yield len(names)
+            if len(names) < files_per_commit:
+                break
+            waiting = missing.where(F.col("file_name") > names[-1])
 
 
 def load_new_files(
@@ -30,14 +39,7 @@ def load_new_files(
 
     A stop loses at most the work of one commit, and loading the same files again adds nothing.
     """
-    if files_per_commit < 1:
-        raise ValueError("a commit takes at least one file")
-    total = 0
-    while True:
-        loaded = load_next_files(files, table, files_per_commit)
-        total += loaded
-        if loaded < files_per_commit:
-            return total
+    return sum(load_in_commits(files, table, files_per_commit))
 
 
 def reload_sites(spark: SparkSession, files: Delivery, output: str) -> LoadedTable:
@@ -58,7 +60,8 @@ def load_detail_files(spark: SparkSession, data_dir: str, output: str | None = N
     """The typed table of the detail files, from a load that stops after one file and resumes."""
     files = open_archive(spark, data_dir, "detail")
     table = LoadedTable(spark, output or scratch_path(spark, "detail"), DETAIL)
-    load_next_files(files, table, at_most=1)
+    with closing(load_in_commits(files, table, files_per_commit=1)) as first_run:
+        next(first_run, 0)
     load_new_files(files, table)
     return table.read()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dosetally.functions.columns import present
 from dosetally.functions.dates import Period, month_start
 from dosetally.plans.campaign import SECOND_QUARTER
-from dosetally.sources.stored import MonthlyTable
+from dosetally.sources.stored import DatedTable
 from dosetally.sources.tables import read_table
 from dosetally.workspace import checkpoint, scratch_path
 
@@ -17,7 +17,7 @@ _SCHEMA = (
 )
 
 
-class MonthTotals(MonthlyTable):
+class MonthTotals(DatedTable):
     """Per area and month: the sum of doses, the number of rows and their latest arrival."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:

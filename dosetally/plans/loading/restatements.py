@@ -13,9 +13,9 @@ from dosetally.functions.columns import present, sum_or_zero
 from dosetally.functions.dates import month_start
 from dosetally.operators.joins import broadcast_if_small
 from dosetally.operators.ordering import top_per_group
-from dosetally.sources.stored import MonthlyTable, SnapshotTable
+from dosetally.sources.stored import DatedTable, SnapshotTable
 from dosetally.sources.tables import SCHEMAS, read_tables
-from dosetally.workspace import scratch_path
+from dosetally.workspace import checkpoint, scratch_path, side_by_side
 
 AREA_DAY = ["area_id", "dose_date"]
 
@@ -26,16 +26,11 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return top_per_group(keyed, AREA_DAY, [F.desc("update_id")], 1).drop("place")
 
 
-def restated_days(updates: DataFrame) -> DataFrame:
-    """The areas and days that have an update, ready to be joined to a far larger table."""
-    return broadcast_if_small(updates.where(present(*AREA_DAY)).select(AREA_DAY).distinct())
-
-
-def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Replace all rows of each restated day by its update. Earlier updates compete again."""
+def apply_updates(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Replace all rows of each restated day by its latest update. Stored updates compete again."""
     originals = stored.where(F.isnull("update_id"))
-    untouched = originals.join(restated_days(updates), AREA_DAY, "left_anti")
-    return untouched.unionByName(latest_updates(stored.unionByName(updates)))
+    untouched = originals.join(broadcast_if_small(latest.select(AREA_DAY)), AREA_DAY, "left_anti")
+    return untouched.unionByName(latest_updates(stored.unionByName(latest)))
 
 
 class SummaryStore:
@@ -43,36 +38,40 @@ class SummaryStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{SCHEMAS['dose_summary']}, update_id bigint"
-        self.rows = MonthlyTable(spark, f"{path}/rows", schema)
+        self.rows = DatedTable(spark, f"{path}/rows", schema)
         self.set_aside = SnapshotTable(spark, f"{path}/set_aside", SCHEMAS["summary_updates"])
 
     def create(self, summary: DataFrame) -> None:
         """Store the summary as first reported, unless that has been done."""
         if not self.rows.has("created"):
             unrevised = summary.withColumn("update_id", F.lit(None).cast("long"))
-            self.rows.replace_months(unrevised, "created")
+            self.rows.replace_periods(unrevised, "created")
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert updates, rewriting only the months they fall in. Safe to run again."""
         if not self.rows.has("created"):
             raise FileNotFoundError(f"no summary is stored at {self.rows.path}")
         unusable = self.set_aside.read().unionByName(updates.where(~present(*AREA_DAY)))
-        self.set_aside.replace(unusable.distinct())
-        self.rows.merge(updates.where(present(*AREA_DAY)), apply_updates, "updates")
+        latest, _ = side_by_side(
+            updates.sparkSession,
+            lambda: checkpoint(latest_updates(updates)),
+            lambda: self.set_aside.replace(unusable.distinct()),
+        )
+        self.rows.merge(latest, apply_updates, "updates")
 
 
 def month_impact(summary: DataFrame, updates: DataFrame) -> DataFrame:
     """The regions and months whose total the updates would change, from one scan of the summary."""
     counted = present("region_name", "dose_date", "total")
-    restated = restated_days(updates).withColumn("restated", F.lit(True))
+    latest = checkpoint(latest_updates(updates))
+    restated = broadcast_if_small(latest.select(AREA_DAY)).withColumn("restated", F.lit(True))
     kept_total = F.when(F.isnull("restated"), F.col("total"))
     reported = (
         summary.where(counted)
         .join(restated, AREA_DAY, "left")
         .select("region_name", "dose_date", F.col("total").alias("old"), kept_total.alias("new"))
     )
-    added = latest_updates(updates).where(counted)
-    added = added.select("region_name", "dose_date", F.col("total").alias("new"))
+    added = latest.where(counted).select("region_name", "dose_date", F.col("total").alias("new"))
     return (
         reported.unionByName(added, allowMissingColumns=True)
         .groupBy("region_name", month_start("dose_date"))

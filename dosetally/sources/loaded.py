@@ -54,12 +54,17 @@ class LoadedTable(StoredTable):
         return self._read(self._parts("files"), StructType.fromDDL("file_name string"))
 
     def load(self, lines: DataFrame, label: str, file_names: Sequence[str] = ()) -> None:
-        """Parse lines and commit them, without a shuffle, along with the files they complete."""
+        """Parse lines and commit them, along with the files they complete.
+
+        Rows are gathered by month first, a large month over several tasks. Otherwise every task
+        would leave a small file in each month that a few of its late rows belong to.
+        """
         is_good = F.isnull("rejection")
         folder_columns = {"outcome": F.when(is_good, "accepted").otherwise("rejected")}
         if self._day:
             folder_columns["month"] = F.when(is_good, month_start(self._day))
         parsed = parse_lines(lines, self._layout).withColumns(folder_columns)
+        parsed = parsed.hint("rebalance", *folder_columns)
 
         with self._commit(label) as folder:
             parsed.write.partitionBy(*folder_columns).parquet(f"{folder}/lines")

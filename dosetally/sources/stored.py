@@ -18,20 +18,20 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import date
 from functools import cache
+from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dosetally.functions.dates import month_start
 from dosetally.sources.paths import SharedPath
 from dosetally.sources.tables import empty_table
 
 Schema = StructType | str | None
 
-_MONTH = "month="
-_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoredTable(ABC):
@@ -54,9 +54,13 @@ class StoredTable(ABC):
         """The table's present rows."""
         return self._read(self.folders(), self.schema)
 
+    def labels(self) -> list[str]:
+        """The labels of the completed writes, oldest first."""
+        return [name.split("-", 2)[2] for name in self._markers.names()]
+
     def has(self, label: str) -> bool:
         """Whether a write with this label was completed."""
-        return any(name.split("-", 2)[2] == label for name in self._markers.names())
+        return label in self.labels()
 
     def superseded(self) -> list[str]:
         """The folders of replaced and abandoned writes. Ask while no writer is at work."""
@@ -121,70 +125,82 @@ class AppendTable(StoredTable):
             self._store(rows, label)
 
 
-class _DividedByMonth(StoredTable):
-    """A table whose writes have a folder for each month of a date column."""
+class _DividedByDate(StoredTable):
+    """A table whose writes have a folder for each period, a month or a day, of a date column."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema = None, day: str = "dose_date"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema = None,
+        day: str = "dose_date",
+        by: Literal["month", "day"] = "month",
     ) -> None:
         super().__init__(spark, path, schema)
-        self._day = day
+        self._day, self._by = day, by
         # A committed folder never changes, so a long-running stream lists each only once.
-        self._months_in = cache(lambda commit: SharedPath(spark, commit).names(_MONTH))
+        self._periods_in = cache(lambda commit: SharedPath(spark, commit).names(f"{by}="))
 
-    def read_months_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the months that these rows fall in. Undated rows share a month.
+    def read_periods_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the periods that these rows fall in. Undated rows share a period.
 
-        Only the names of the months are fetched, and other months' folders are not opened.
+        Only the names of the periods are fetched, and other periods' folders are not opened.
         """
-        folders = self.folders()
-        if folders:
-            months = rows.select(month_start(self._day)).distinct()
-            texts = months.select(F.col("month_start").cast("string")).collect()
-            names = tuple(f"/{_MONTH}{text or _NO_MONTH}" for (text,) in texts)
-            folders = [folder for folder in folders if folder.endswith(names)]
+        starts = rows.select(self._period().cast("string")).distinct()
+        names = {text or _NO_DATE for (text,) in starts.collect()} if self.folders() else set()
+        return self._read_periods(names.__contains__)
+
+    def read_since(self, start: date) -> DataFrame:
+        """The stored rows of the periods that begin on this day or later, and the undated ones."""
+        return self._read_periods(lambda name: name >= start.isoformat())
+
+    def _read_periods(self, wanted: Callable[[str], bool]) -> DataFrame:
+        folders = [folder for folder in self.folders() if wanted(folder.rpartition("=")[2])]
         return self._read(folders, self.schema)
 
+    def _period(self) -> Column:
+        return F.trunc(self._day, "month") if self._by == "month" else F.col(self._day).cast("date")
+
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.withColumn("month", month_start(self._day)).write.partitionBy("month").parquet(folder)
+        rows.withColumn(self._by, self._period()).write.partitionBy(self._by).parquet(folder)
 
     def _in_use(self) -> list[str]:
         return [folder.rpartition("/")[0] for folder in self.folders()]
 
-    def _month_folders(self) -> list[tuple[str, str]]:
-        """The name and path of every committed month folder, oldest commit first."""
+    def _period_folders(self) -> list[tuple[str, str]]:
+        """The name and path of every committed period folder, oldest commit first."""
         return [
             (name, f"{commit}/{name}")
             for commit in self._commits()
-            for name in self._months_in(commit)
+            for name in self._periods_in(commit)
         ]
 
 
-class MonthlyTable(_DividedByMonth):
-    """A table divided by month, in which a write replaces the months that it has rows for."""
+class DatedTable(_DividedByDate):
+    """A table divided by date, in which a write replaces the periods that it has rows for."""
 
     def folders(self) -> list[str]:
-        return list(dict(self._month_folders()).values())
+        return list(dict(self._period_folders()).values())
 
-    def replace_months(self, rows: DataFrame, label: str) -> None:
-        """Make these rows the whole of their months."""
+    def replace_periods(self, rows: DataFrame, label: str) -> None:
+        """Make these rows the whole of their periods."""
         self._store(rows, label)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str
     ) -> None:
-        """Replace the months that the changes fall in by ``combine(stored rows, changes)``.
+        """Replace the periods that the changes fall in by ``combine(stored rows, changes)``.
 
-        ``combine`` must leave at least one row in each of these months.
+        ``combine`` must leave at least one row in each of these periods.
         """
-        self._store(combine(self.read_months_of(changes), changes), label)
+        self._store(combine(self.read_periods_of(changes), changes), label)
 
 
-class MonthlyAppendTable(_DividedByMonth, AppendTable):
-    """A table divided by month, that each write adds to."""
+class DatedAppendTable(_DividedByDate, AppendTable):
+    """A table divided by date, that each write adds to."""
 
     def folders(self) -> list[str]:
-        return [folder for _, folder in self._month_folders()]
+        return [folder for _, folder in self._period_folders()]
 
 
 def store_snapshot(rows: DataFrame, path: str) -> DataFrame:

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dosetally.session import private_session
 from dosetally.sources.stored import SnapshotTable
 from dosetally.workspace import cached
 
 # Each state partition costs a file in every batch, and a few hold the totals of all regions.
 _STATE_PARTITIONS = 8
-_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -81,21 +80,18 @@ def publish_totals(
             batch.count()
             table.replace(finish(batch), label)
 
-    with _few_partitions(totals.sparkSession):
-        return LiveTable([follow(totals, folder, store, every, "complete")], table.read)
-
-
-@contextmanager
-def _few_partitions(spark: SparkSession) -> Iterator[None]:
-    """Lower the shuffle partitions while a stream starts, which copies the settings for good."""
-    setting = "spark.sql.shuffle.partitions"
-    with _STARTING:
-        before = spark.conf.get(setting, None)
-        spark.conf.set(setting, min(int(spark.conf.get(setting)), _STATE_PARTITIONS))
-        try:
-            yield
-        finally:
-            if before is None:
-                spark.conf.unset(setting)
-            else:
-                spark.conf.set(setting, before)
+    query = follow(_with_few_partitions(totals), folder, store, every, "complete")
+    return LiveTable([query], table.read)
+
+
+def _with_few_partitions(stream: DataFrame) -> DataFrame:
+    """The same stream in a session of its own, whose shuffle partitions divide its state."""
+    spark, setting = stream.sparkSession, "spark.sql.shuffle.partitions"
+    own = private_session(spark, {setting: min(int(spark.conf.get(setting)), _STATE_PARTITIONS)})
+    # A global view is the way to hand a plan from one session to another.
+    view = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

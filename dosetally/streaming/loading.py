@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosetally.functions.columns import present
-from dosetally.operators.joins import join_null_safe
+from dosetally.operators.joins import broadcast_if_small, join_null_safe
 from dosetally.plans.loading.restatements import AREA_DAY
 from dosetally.sources.deliveries import without_blanks
 from dosetally.sources.layouts import DETAIL, Layout
 from dosetally.sources.loaded import LoadedTable
-from dosetally.sources.stored import AppendTable, MonthlyAppendTable, MonthlyTable
+from dosetally.sources.stored import AppendTable, DatedAppendTable, DatedTable
 from dosetally.sources.tables import stream_table
 from dosetally.streaming.live import LiveTable, follow
-from dosetally.workspace import scratch_path
+from dosetally.workspace import cached, scratch_path, side_by_side
 
 WOMEN_DETAIL = DETAIL.only("dose_date", "age_group", "female", "region_name")
 
@@ -39,15 +39,18 @@ def live_load(
 def live_distinct_rows(rows: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Append each dose row once, however often and however much later it is sent again.
 
-    Copies within a batch fold before the shuffle. The rest are compared with the stored rows of
-    their own months, since a copy has the date of its original.
+    Copies within a batch fold before the shuffle. The rest are compared only with the stored rows
+    of their own areas and days, since a copy has those of its original.
     """
     values = rows.drop("received_at")
-    table = MonthlyAppendTable(rows.sparkSession, folder, values.schema)
+    table = DatedAppendTable(rows.sparkSession, folder, values.schema, by="day")
 
     def store(batch: DataFrame, label: str) -> None:
-        seen = table.read_months_of(batch)
-        table.append(join_null_safe(batch.distinct(), seen, batch.columns, "left_anti"), label)
+        with cached(batch):
+            touched = broadcast_if_small(batch.select(AREA_DAY).distinct())
+            seen = join_null_safe(table.read_periods_of(touched), touched, AREA_DAY, "left_semi")
+            new = join_null_safe(batch.distinct(), seen, batch.columns, "left_anti")
+            table.append(new.hint("rebalance", "dose_date"), label)
 
     return LiveTable([follow(values, folder, store, every)], table.read)
 
@@ -56,17 +59,27 @@ def live_updates(updates: DataFrame, folder: str, every: str | None = None) -> L
     """Keep each area's and day's update with the greatest id, and the number of its updates.
 
     Telling a new update from one delivered again takes all earlier ids, so updates are logged.
-    The months that a batch touches are then worked out from the log, which is safe to repeat.
+    Only a batch's own areas and days are worked out again from the log, which is safe to repeat.
     """
     spark, keyed = updates.sparkSession, present(*AREA_DAY)
     unusable = AppendTable(spark, f"{folder}/set_aside", updates.schema)
-    log = MonthlyAppendTable(spark, f"{folder}/log", updates.schema)
-    latest = MonthlyTable(spark, f"{folder}/latest", _in_force(updates).schema)
+    log = DatedAppendTable(spark, f"{folder}/log", updates.schema, by="day")
+    latest = DatedTable(spark, f"{folder}/latest", _in_force(updates).schema, by="day")
+
+    def restate(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        touched = broadcast_if_small(arrived.select(AREA_DAY).distinct())
+        earlier = log.read_periods_of(touched).join(touched, AREA_DAY, "left_semi")
+        restated = _in_force(earlier.unionByName(arrived)).hint("rebalance", "dose_date")
+        return stored.join(touched, AREA_DAY, "left_anti").unionByName(restated)
 
     def store(batch: DataFrame, label: str) -> None:
-        unusable.append(batch.where(~keyed), label)
-        log.append(batch.where(keyed), label)
-        latest.replace_months(_in_force(log.read_months_of(batch.where(keyed))), label)
+        with cached(batch):
+            side_by_side(
+                spark,
+                lambda: unusable.append(batch.where(~keyed), label),
+                lambda: log.append(batch.where(keyed).hint("rebalance", "dose_date"), label),
+                lambda: latest.merge(batch.where(keyed), restate, label),
+            )
 
     return LiveTable([follow(updates, folder, store, every)], latest.read, unusable.read)
 

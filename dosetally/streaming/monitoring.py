@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dosetally.functions.columns import present
 from dosetally.functions.dates import clock_micros
-from dosetally.operators.windows import crowded_keys, sums_within_reach
+from dosetally.operators.joins import broadcast_if_small, rework_keys
+from dosetally.operators.windows import CROWD, crowded_keys, sums_within_reach
 from dosetally.plans.loading.restatements import AREA_DAY
-from dosetally.sources.stored import MonthlyTable, SnapshotTable
+from dosetally.sources.stored import DatedTable
 from dosetally.sources.tables import stream_table
 from dosetally.streaming.live import LiveTable, follow
-from dosetally.workspace import scratch_path
+from dosetally.workspace import cached, checkpoint, scratch_path
 
 _MICROSECOND = timedelta(microseconds=1)
 _ARRIVAL = [*AREA_DAY, "received_at"]
@@ -30,12 +32,14 @@ def live_feed_matches(
     folder: str,
     every: str | None = None,
     within: timedelta = timedelta(hours=24),
+    crowd: int = CROWD,
 ) -> LiveTable:
     """For each summary report, the detail rows of its area and day that arrived around its time.
 
     A report shows at once, with zeros, and is corrected when its detail comes. A stream-to-stream
     outer join would have to hold it back until a watermark, and lose what came after that. The
     stored table also holds the detail's own arrivals; its rows with ``is_report`` are the result.
+    A batch matches only its own areas and days again; one with ``crowd`` rows takes several tasks.
     """
     doses = F.zeroifnull("male") + F.zeroifnull("female")
     arrivals = (
@@ -44,14 +48,16 @@ def live_feed_matches(
         .toDF(*_ARRIVAL, "is_report", "own_rows", "own_total")
         .where(present(*AREA_DAY))
     )
-    table = MonthlyTable(summary.sparkSession, folder, _MATCHED_ARRIVALS)
+    table = DatedTable(summary.sparkSession, folder, _MATCHED_ARRIVALS, by="day")
 
     def rematch(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return match_arrivals(stored.select(batch.columns).unionByName(batch), within)
+        matched = match_arrivals(stored.select(batch.columns).unionByName(batch), within, crowd)
+        return matched.hint("rebalance", "dose_date")
 
     def store(batch: DataFrame, label: str) -> None:
         if not table.has(label):
-            table.merge(batch, rematch, label)
+            with cached(batch):
+                table.merge(batch, partial(rework_keys, keys=AREA_DAY, combine=rematch), label)
 
     def read() -> DataFrame:
         return table.read().where("is_report").select(*_ARRIVAL, "detail_rows", "detail_total")
@@ -59,7 +65,7 @@ def live_feed_matches(
     return LiveTable([follow(arrivals, folder, store, every)], read)
 
 
-def match_arrivals(arrivals: DataFrame, within: timedelta) -> DataFrame:
+def match_arrivals(arrivals: DataFrame, within: timedelta, crowd: int = CROWD) -> DataFrame:
     """Fold rows that arrived together, and total the detail within reach of each arrival.
 
     The totals come from running sums, so no report is paired with any detail row.
@@ -75,7 +81,7 @@ def match_arrivals(arrivals: DataFrame, within: timedelta) -> DataFrame:
         position="clock",
         reach=within // _MICROSECOND,
         sums={"detail_rows": "own_rows", "detail_total": "own_total"},
-        crowded=crowded_keys(arrivals, AREA_DAY),
+        crowded=crowded_keys(arrivals, AREA_DAY, crowd),
     ).drop("clock")
 
 
@@ -88,7 +94,8 @@ def live_spells(
     """Each area's spells of reporting, parted by silences. The last, open spell is included.
 
     A row starts as a spell of its own and merges with the stored ones, so a row that turns up
-    late can still lengthen a spell or join two.
+    late can still lengthen a spell or join two. Spells are stored by the day they end, so a batch
+    opens no day long before its rows, and rewrites only the days that lose or gain a spell.
     """
     moments = summary.where(present("area_id")).select(
         "area_id",
@@ -97,13 +104,36 @@ def live_spells(
         F.lit(1).cast("long").alias("n_rows"),
         F.zeroifnull("total").alias("total"),
     )
-    table = SnapshotTable(summary.sparkSession, folder, moments.schema)
+    table = DatedTable(summary.sparkSession, folder, moments.schema, "last_received_at", by="day")
+    # A spell that has been merged leaves a row of size 0, so that its day is never left empty.
+    lasts = F.col("n_rows") > 0
+
+    def apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        merged = broadcast_if_small(changes.where(~lasts).select("area_id", "first_received_at"))
+        return stored.where(lasts).join(merged, merged.columns, "left_anti").unionByName(changes)
 
     def store(batch: DataFrame, label: str) -> None:
         if not table.has(label):
-            table.replace(merge_spells(table.read().unionByName(batch), silence), label)
-
-    return LiveTable([follow(moments, folder, store, every)], table.read)
+            table.merge(_spell_changes(table, batch, silence), apply, label)
+
+    return LiveTable([follow(moments, folder, store, every)], lambda: table.read().where(lasts))
+
+
+def _spell_changes(table: DatedTable, batch: DataFrame, silence: timedelta) -> DataFrame:
+    """The spells that a batch makes and, with size 0, the stored ones that these take in."""
+    first, last = F.col("first_received_at"), F.col("last_received_at")
+    new = checkpoint(merge_spells(batch, silence))
+    reach = new.select("area_id", first - silence, last + silence).toDF("area", "since", "until")
+    earliest = reach.agg(F.min("since").cast("date")).first()[0]
+    if earliest is None:
+        return new
+    in_reach = [F.col("area_id") == F.col("area"), last > F.col("since"), first < F.col("until")]
+    recent = table.read_since(earliest).where(F.col("n_rows") > 0)
+    near = recent.join(broadcast_if_small(reach), in_reach, "left_semi")
+    emptied = near.withColumn("n_rows", F.lit(0))
+    changes = merge_spells(near.unionByName(new), silence).unionByName(emptied)
+    by_day = changes.withColumn("day", last.cast("date")).hint("rebalance", "day")
+    return checkpoint(by_day.drop("day"))
 
 
 def merge_spells(spells: DataFrame, silence: timedelta) -> DataFrame:

@@ -2,16 +2,20 @@
 
 import random
 import time
+from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from dosetally.catalog import all_queries, equivalent_sql
+from dosetally.operators.windows import crowded_keys
 from dosetally.sources.deliveries import stream_text_files
 from dosetally.sources.paths import SharedPath
-from dosetally.sources.tables import stream_table, table_path
+from dosetally.sources.tables import SCHEMAS, stream_table, table_path
 from dosetally.streaming import loading, monitoring, reports
 from tests.awkward_tables import awkward_tables
 from tests.support import arrow_table, assert_same_table, bag, duckdb_rows, rows_of, write_text
@@ -27,8 +31,7 @@ def deliver(folder, table, rows):
     pq.write_table(arrow_table(table, rows), files / f"{len(list(files.iterdir()))}.parquet")
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_batches_and_stops_do_not_change_the_result(spark, tmp_path, monkeypatch, name):
+def assert_right_after_batches_and_a_stop(spark, tmp_path, monkeypatch, name):
     folder, batches = str(tmp_path / "tables"), {}
     for table, rows in awkward_tables().items():
         if table in FEEDS:
@@ -56,6 +59,59 @@ def test_batches_and_stops_do_not_change_the_result(spark, tmp_path, monkeypatch
     assert_same_table(result.toArrow(), duckdb_rows(folder, equivalent_sql(STREAMS[name])))
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_batches_and_stops_do_not_change_the_result(spark, tmp_path, monkeypatch, name):
+    assert_right_after_batches_and_a_stop(spark, tmp_path, monkeypatch, name)
+
+
+def test_crowded_days_match_alike_across_batches_and_stops(spark, tmp_path, monkeypatch):
+    found = []
+
+    def watched(*arguments):
+        found.append(crowded_keys(*arguments))
+        return found[-1]
+
+    monkeypatch.setattr(monitoring, "crowded_keys", watched)
+    soon_crowded = partial(monitoring.live_feed_matches, crowd=4)
+    monkeypatch.setattr(monitoring, "live_feed_matches", soon_crowded)
+    assert_right_after_batches_and_a_stop(spark, tmp_path, monkeypatch, "stream_match_feeds")
+    assert found and not any(keys.isEmpty() for keys in found)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_drop_resent", "stream_apply_updates", "stream_match_feeds", "stream_reporting_spells"],
+)
+def test_one_row_neither_opens_nor_rewrites_unrelated_days(spark, tmp_path, name):
+    folder, output = str(tmp_path / "tables"), tmp_path / "out"
+    days = [date(2021, 1, 1) + timedelta(days=10 * n) for n in range(12)]
+
+    def send(rows):
+        for table in ("dose_summary", "dose_detail", "summary_updates"):
+            deliver(folder, table, rows)
+        return STREAMS[name](spark, folder, str(output))
+
+    def row(day, area, number):
+        stamps = {"dose_date": day, "received_at": f"{day} 1{number}:00"}
+        return {**stamps, "area_id": area, "total": number, "male": number, "update_id": number}
+
+    for table in SCHEMAS:
+        deliver(folder, table, [])
+    send([row(day, area, 1) for day in days for area in range(5)])
+    stored = {path: path.read_bytes() for path in output.rglob("day=*/*.parquet")}
+    # Earlier days are corrupted on purpose, so that opening any of them would fail the batch.
+    for path in stored:
+        if path.parent.name < f"day={days[9]}":
+            path.write_bytes(b"unreadable")
+    result = send([row(days[9], 3, 2)])
+    for path, content in stored.items():
+        path.write_bytes(content)
+
+    written = set(output.rglob("day=*/*.parquet")) - set(stored)
+    assert {path.parent.name for path in written} == {f"day={days[9]}"}
+    assert_same_table(result.toArrow(), duckdb_rows(folder, equivalent_sql(STREAMS[name])))
+
+
 def test_a_running_load_picks_up_new_text_files(spark, tmp_path):
     inbox = tmp_path / "in"
     inbox.mkdir()
@@ -87,7 +143,9 @@ def test_late_rows_are_set_aside_once(spark, tmp_path):
 
 def test_small_state_takes_few_partitions_on_a_wide_session(spark, folders, tmp_path, configure):
     configure({"spark.sql.shuffle.partitions": "5000"})
-    reports.stream_top_coverage(spark, folders["awkward"], str(tmp_path))
+    with mock.patch.object(spark.conf, "set") as change_setting:
+        reports.stream_top_coverage(spark, folders["awkward"], str(tmp_path))
+    change_setting.assert_not_called()
     assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) == 8
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
 
