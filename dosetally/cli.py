@@ -11,6 +11,7 @@ from dataclasses import fields
 from datetime import date
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from dosetally.catalog import all_queries
 from dosetally.functions.dates import Period
@@ -24,15 +25,18 @@ from dosetally.session import build_session
 from dosetally.sources.deliveries import open_delivery, stream_text_files
 from dosetally.sources.layouts import LAYOUTS, SITES
 from dosetally.sources.loaded import LoadedTable
-from dosetally.sources.report_files import Publication
+from dosetally.sources.paths import require_new
+from dosetally.sources.report_files import ReportFolder
 from dosetally.sources.tables import SCHEMAS, read_tables
 from dosetally.streaming.loading import live_load
+from dosetally.workspace import scratch_path
 
 Action = Callable[[Namespace], None]
 
 _FILES = "a text file, a folder or pattern of them, or a line archive ending in .parquet"
 _DATA_DIR = "the folder of Parquet tables"
 _EVERY = "keep running, with a batch this often, such as '10 minutes'"
+_QUERY_SETTINGS = ("every", "model", "save_model", "day", "active_days")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -50,12 +54,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _report(options: Namespace) -> None:
     """Write one report from delivered files into a new folder."""
-    write_report(build_session(), options.name, _report_job(options), options.output)
+    job = _report_job(options, [options.name])
+    write_report(build_session(), options.name, job, options.output)
 
 
 def _reports(options: Namespace) -> None:
     """Write any or all reports from delivered files, keeping those already finished."""
-    written = write_reports(build_session(), _report_job(options), options.output, options.only)
+    job = _report_job(options, options.only)
+    written = write_reports(build_session(), job, options.output, options.only)
     for name in options.only:
         print(f"{name}: {'written' if name in written else 'already finished'}")
 
@@ -65,7 +71,7 @@ def _publish(options: Namespace) -> None:
     spark, period = build_session(), _period(options, FIRST_HALF_2021)
     summary, sites = read_tables(spark, options.data_dir, "dose_summary", "vaccination_sites")
     publish_site_rate(summary, sites, options.output, options.replace, period)
-    print(Publication(spark, options.output).current().file)
+    print(ReportFolder(spark, options.output).file)
 
 
 def _totals(options: Namespace) -> None:
@@ -95,9 +101,18 @@ def _watch(options: Namespace) -> None:
 
 
 def _audit(options: Namespace) -> None:
-    """Count each delivered file's blank, repeated and ill-fitting lines."""
-    audit = audit_files(open_delivery(build_session(), options.files))
-    audit.orderBy("file_name").show(options.rows, truncate=False)
+    """Count each delivered file's blank, repeated and ill-fitting lines, and show the worst."""
+    spark = build_session()
+    table = require_new(spark, options.output or scratch_path(spark, "audit"))
+    audit_files(open_delivery(spark, options.files)).write.parquet(table)
+    audit, misfits = spark.read.parquet(table), F.col("narrow_lines") + F.col("wide_lines")
+    worst_first = audit.orderBy(misfits.desc(), F.desc("repeated_lines"), "file_name")
+    worst_first.show(options.rows, truncate=False)
+    faulty = audit.where(misfits > 0).count()
+    finding = f"{faulty} of {audit.count()} files have ill-fitting lines"
+    if faulty and options.strict:
+        raise ValueError(finding)
+    print(finding)
 
 
 def _list(options: Namespace) -> None:
@@ -112,8 +127,9 @@ def _run(options: Namespace) -> None:
     if query is None:
         raise ValueError(f"there is no query {options.name}; see the list command")
     takes = inspect.signature(query).parameters
-    given = {"period": options.start or options.end, "every": options.every, "model": options.model}
-    settings = {name: value for name, value in given.items() if value}
+    given = {name: getattr(options, name) for name in _QUERY_SETTINGS}
+    given["period"] = options.start or options.end
+    settings = {name: value for name, value in given.items() if value is not None}
     if unknown := settings.keys() - takes.keys():
         raise ValueError(f"{options.name} has no setting for {' or '.join(sorted(unknown))}")
     if "period" in settings:
@@ -122,10 +138,11 @@ def _run(options: Namespace) -> None:
         settings["output"] = options.output
 
     spark = build_session()
+    table = options.output and "output" not in takes and require_new(spark, options.output)
     result = query(spark, options.data_dir, **settings)
-    if options.output and "output" not in takes:
-        result.write.parquet(options.output)
-        result = spark.read.parquet(options.output)
+    if table:
+        result.write.parquet(table)
+        result = spark.read.parquet(table)
     result.show(options.rows, truncate=60)
 
 
@@ -133,7 +150,11 @@ def _period(options: Namespace, default: Period) -> Period:
     return Period(options.start or default.start, options.end or default.end)
 
 
-def _report_job(options: Namespace) -> ReportJob:
+def _report_job(options: Namespace, names: Sequence[str]) -> ReportJob:
+    if (options.start or options.end) and "top_coverage_per_zone" in names:
+        raise ValueError(
+            "top_coverage_per_zone takes no period; leave it out, or run top_coverage_in_period"
+        )
     given = {field.name: getattr(options, field.name, None) for field in fields(ReportJob)}
     given["period"] = _period(options, ReportJob.period)
     return ReportJob(**{name: value for name, value in given.items() if value is not None})
@@ -185,6 +206,8 @@ def _add_report_commands(command: Callable[[Action], ArgumentParser]) -> None:
 def _add_loading_commands(command: Callable[[Action], ArgumentParser]) -> None:
     audit = command(_audit)
     audit.add_argument("files", help=_FILES)
+    audit.add_argument("--output", help="a new folder for the audit of all files, as Parquet")
+    audit.add_argument("--strict", action="store_true", help="fail if any line is ill-fitting")
     audit.add_argument("--rows", type=int, default=20, help="how many files to show")
 
     load = command(_load)
@@ -209,8 +232,11 @@ def _add_query_commands(command: Callable[[Action], ArgumentParser]) -> None:
     run = command(_run)
     run.add_argument("name")
     run.add_argument("data_dir", help=_DATA_DIR)
-    run.add_argument("--output", help="where the job keeps its result or its trained model")
+    run.add_argument("--output", help="where the job keeps its whole result")
+    run.add_argument("--save-model", help="a new folder for the model that the job trains")
     run.add_argument("--model", help="a saved model to use instead of training one")
+    run.add_argument("--day", type=date.fromisoformat, help="the day to plan for")
+    run.add_argument("--active-days", type=int, help="plan for areas heard from in so many days")
     run.add_argument("--every", help=_EVERY)
     run.add_argument("--rows", type=int, default=20, help="how many rows to show")
     _add_period(run)

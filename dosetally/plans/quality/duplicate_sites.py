@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dosetally.functions.columns import present
 from dosetally.functions.parsing import clean_name
-from dosetally.operators.aggregates import count_by
+from dosetally.operators.aggregates import count_by, sum_by
 from dosetally.operators.graphs import connected_components
 from dosetally.operators.joins import broadcast_if_small, replace_values
 from dosetally.operators.similarity import one_edit_links
@@ -55,6 +55,28 @@ def site_groups(sites: DataFrame) -> DataFrame:
     )
 
 
+def distinct_site_counts(sites: DataFrame) -> DataFrame:
+    """``n_sites`` per region, where each group of ``site_groups`` is one site of one region.
+
+    That is the region most of its rows name; a tie goes to the name commoner among all sites, then
+    to the lowest. A row without an area or a name is a site of its own.
+    """
+    spelling = ["area_id", "site_name"]
+    votes = count_by(sites.where(present("region_name")), [*spelling, "region_name"])
+    votes = checkpoint(votes.join(site_groups(sites), spelling, "left").drop("site_name"))
+    overall = votes.groupBy("region_name").agg(F.sum("n_rows").alias("all_rows"))
+    preference = F.struct(-F.col("n_rows"), -F.col("all_rows"), "region_name")
+    grouped = (
+        sum_by(votes, ["area_id", "group_name", "region_name"], "n_rows")
+        .join(broadcast_if_small(overall), "region_name")
+        .groupBy("area_id", "group_name")
+        .agg(F.min(preference)["region_name"].alias("region_name"))
+        .select("region_name", F.lit(1).alias("n_rows"))
+    )
+    single = votes.where(F.isnull("group_name")).select("region_name", "n_rows")
+    return single.union(grouped).groupBy("region_name").agg(F.sum("n_rows").alias("n_sites"))
+
+
 def link_duplicate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site names grouped where they are one site of an area, spelt slightly differently."""
     return site_groups(read_table(spark, data_dir, "vaccination_sites"))

@@ -8,8 +8,9 @@ from dosetally.functions.dates import Period
 from dosetally.operators.aggregates import sum_by
 from dosetally.operators.joins import replace_values
 from dosetally.plans.campaign import FIRST_HALF_2021, SECOND_QUARTER, SINCE_2021, UNTIL_MIDYEAR
+from dosetally.plans.quality.duplicate_sites import distinct_site_counts
 from dosetally.plans.reports import site_rate, top_coverage, women_stats
-from dosetally.sources.report_files import Publication, ReportFolder
+from dosetally.sources.report_files import ReportFolder
 from dosetally.sources.tables import read_table, read_tables
 from dosetally.workspace import scratch_path
 
@@ -52,7 +53,7 @@ def publish_site_rate(
     """
     totals = site_rate.month_totals(period).of(summary)
     report = site_rate.floored_report(totals, site_rate.site_counts().of(sites))
-    return Publication(summary.sparkSession, output).publish(report, replace)
+    return ReportFolder(summary.sparkSession, output).write(report, replace)
 
 
 def _write(report: DataFrame, output: str | None) -> DataFrame:
@@ -68,6 +69,16 @@ def daily_rate_per_site_exact(
     return _write(exact_site_rate(summary, sites, period), output)
 
 
+def daily_rate_per_distinct_site(
+    spark: SparkSession, data_dir: str, period: Period = SINCE_2021, output: str | None = None
+) -> DataFrame:
+    """The per-site report since 2021, with each site counted once however it is spelt."""
+    folder = ReportFolder.new(spark, output or scratch_path(spark, "report"))
+    summary, sites = read_tables(spark, data_dir, "dose_summary", "vaccination_sites")
+    totals = site_rate.month_totals(period).of(summary)
+    return folder.write(site_rate.itemised_report(totals, distinct_site_counts(sites)))
+
+
 def monthly_stats_of_daily_totals(
     spark: SparkSession, data_dir: str, period: Period = SINCE_2021, output: str | None = None
 ) -> DataFrame:
@@ -87,7 +98,7 @@ def top_coverage_in_period(
 
 
 def refresh_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-site report as stored once a rerun has replaced the edition of the end of March."""
+    """The per-site report as stored once a rerun has replaced the one of the end of March."""
     summary, sites = read_tables(spark, data_dir, "dose_summary", "vaccination_sites")
     output = scratch_path(spark, "published")
     known_in_march = summary.where(Period(end=SECOND_QUARTER.start).holds("received_at"))

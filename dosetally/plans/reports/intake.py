@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,21 +40,34 @@ class Intake:
             keys=[*tally.keys, "rejection"],
             measures=tally.measures,
         )
-        return self._sift(with_rejects.of(parse_lines(files.data_lines(), layout)), layout.feed)
+        return self._sift(with_rejects.of(self._parse(files, layout)), layout.feed)
 
     def rows(self, files: Delivery, layout: Layout) -> DataFrame:
         """The typed rows of the files' good lines, for a lookup that a report needs whole."""
-        return self._sift(parse_lines(files.data_lines(), layout), layout.feed).select(layout.names)
+        return self._sift(self._parse(files, layout), layout.feed).select(layout.names)
+
+    def _parse(self, files: Delivery, layout: Layout) -> DataFrame:
+        """The parsed lines. In a strict run, the first task that meets a bad one ends the scan."""
+        parsed = parse_lines(files.data_lines(), layout)
+        if not self.strict:
+            return parsed
+        line = F.col("rejection")
+        message = F.format_string(
+            "%s, line %d: %s in '%s'", line.file_name, line.line_no, line.reason, line.line_text
+        )
+        return parsed.where(F.when(line.isNull(), True).otherwise(F.raise_error(message)))
 
     def _sift(self, mixed: DataFrame, feed: str) -> DataFrame:
-        mixed = checkpoint(mixed)
+        try:
+            mixed = checkpoint(mixed)
+        except SparkRuntimeException as error:
+            if error.getCondition() != "USER_RAISED_EXCEPTION":
+                raise
+            raise RejectedLineError(error.getMessageParameters()["errorMessage"]) from None
         if not self.strict:
             self._set_aside(rejected(mixed), feed)
-        elif line := rejected(mixed).orderBy("file_name", "line_no").first():
-            raise RejectedLineError(
-                f"{line.file_name}, line {line.line_no}: {line.reason} in {line.line_text!r}"
-            )
-        return accepted(mixed)
+        # One task writes the report anyway. Given the totals, it can join and sort them as well.
+        return accepted(mixed).repartition(1)
 
     def _set_aside(self, lines: DataFrame, feed: str) -> None:
         table = SnapshotTable(lines.sparkSession, f"{self.rejects_path}/{feed}", REJECTED_LINES)

@@ -46,6 +46,13 @@ def floored_report(totals: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def itemised_report(totals: DataFrame, counts: DataFrame) -> DataFrame:
+    """The report in whole doses with the total and sites behind each rate, in the same order."""
+    return _in_report_order(totals, counts).select(
+        "month_start", "region_name", F.col("total").cast("long"), "n_sites", floored_rate()
+    )
+
+
 def exact_report(totals: DataFrame, counts: DataFrame) -> DataFrame:
     """The report to two places, by the month's first day, ordered by region and month."""
     rate = rounded_ratio("total", site_days(), 2).cast("double").alias("daily_per_site")

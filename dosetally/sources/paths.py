@@ -48,13 +48,15 @@ class SharedPath:
         with closing(self._files.create(self._path, False)) as file:
             file.write(content)
 
-    def move_to(self, target: SharedPath) -> None:
-        """Move this file to a place that must be free, where it appears whole or not at all."""
-        if target.exists():
+    def move_to(self, target: SharedPath, replace: bool = False) -> None:
+        """Rename this file, which appears whole or not at all. Only on request over another."""
+        if target.exists() and not replace:
             raise FileExistsError(f"{target} already exists")
         self._files.mkdirs(target._path.getParent())
-        if not self._files.rename(self._path, target._path):
-            raise OSError(f"could not move {self} to {target}")
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        option = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        option[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
+        hadoop.FileUtil.rename(self._files, self._path, target._path, option)
 
     @contextmanager
     def staging(self) -> Iterator[SharedPath]:

@@ -9,7 +9,6 @@ from dosetally.functions.tuples import split_tuple, tuple_line, tuple_values
 from dosetally.sources.paths import SharedPath, require_new
 
 REPORT_FILE = "part-00000"
-_EDITION = "edition-"
 
 
 def write_tuples(rows: DataFrame, folder: str) -> None:
@@ -45,47 +44,23 @@ class ReportFolder:
         """Whether the whole report has been written."""
         return self.file.exists()
 
-    def write(self, report: DataFrame) -> DataFrame:
+    def write(self, report: DataFrame, replace: bool = False) -> DataFrame:
         """Write an ordered report and return its rows as read back from the file.
 
         One task writes the file, so this is for aggregated results; whole tables go through
-        ``write_tuples``. The file is made elsewhere and moved in once it is complete.
+        ``write_tuples``. The file is made elsewhere and moved in once it is complete. A finished
+        report is replaced only on request, and readers keep it until then, or if the rerun fails.
         """
+        if self.finished() and not replace:
+            raise FileExistsError(f"{self.path} is already published; ask to replace it")
         with self.path.staging() as staged:
             write_tuples(report.coalesce(1), str(staged))
             (part,) = staged.names("part-")
-            (staged / part).move_to(self.file)
-        (self.path / "_SUCCESS").touch()
+            (staged / part).move_to(self.file, replace)
+        if not (marker := self.path / "_SUCCESS").exists():
+            marker.touch()
         return self.read(report.schema)
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The report's rows, typed by the schema."""
         return read_tuples(self._spark, str(self.file), schema)
-
-
-class Publication:
-    """A report that is published again when its input changes.
-
-    Each run adds a whole edition, and the newest finished one is the report. Readers therefore
-    keep the old figures while a rerun is under way, or if it fails.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = SharedPath(spark, path)
-
-    def current(self) -> ReportFolder:
-        """The folder of the edition in force."""
-        for name in reversed(self._path.names(_EDITION)):
-            edition = ReportFolder(self._spark, f"{self._path}/{name}")
-            if edition.finished():
-                return edition
-        raise FileNotFoundError(f"nothing is published at {self._path}")
-
-    def publish(self, report: DataFrame, replace: bool = False) -> DataFrame:
-        """Make an ordered report the current edition and return what is now stored."""
-        if self._path.exists() and not replace:
-            raise FileExistsError(f"{self._path} is already published; ask to replace it")
-        numbers = [int(name.removeprefix(_EDITION)) for name in self._path.names(_EDITION)]
-        name = f"{_EDITION}{max(numbers, default=0) + 1:06d}"
-        return ReportFolder.new(self._spark, f"{self._path}/{name}").write(report)

@@ -57,9 +57,35 @@ def test_loading_twice_adds_nothing(spark, tmp_path, command):
     assert LoadedTable(spark, str(tmp_path / "table"), SUMMARY).read().count() == 1
 
 
-def test_audit_shows_each_file(tmp_path, capsys):
-    assert main(["audit", write_text(tmp_path / "a.csv", ["h,h", "1,2", "1,2"])]) == 0
-    assert "a.csv" in capsys.readouterr().out
+def test_audit_stores_every_file_and_shows_the_faulty_one_first(tmp_path, capsys):
+    for n in range(25):
+        write_text(tmp_path / "in" / f"{n:02d}.csv", ["h,h", "1,2", "3" if n == 24 else "3,4"])
+    assert main(["audit", str(tmp_path / "in"), "--output", str(tmp_path / "audit")]) == 0
+    shown = capsys.readouterr().out
+    assert shown.index("24.csv") < shown.index("00.csv") and "1 of 25 files" in shown
+    assert pq.read_table(tmp_path / "audit").num_rows == 25
+    assert main(["audit", str(tmp_path / "in"), "--strict"]) == 1
+
+
+@pytest.mark.parametrize("name", ["predict_daily_doses", "predict_late_reports"])
+def test_run_stores_the_model_and_every_prediction(spark, folders, tmp_path, name):
+    places = ["--output", str(tmp_path / "rows"), "--save-model", str(tmp_path / "model")]
+    assert main(["run", name, folders["sf0.001"], *places]) == 0
+    expected = all_queries()[name](spark, folders["sf0.001"]).count()
+    assert pq.read_table(tmp_path / "rows").num_rows == expected > 20
+    assert list((tmp_path / "model").rglob("metadata"))
+
+
+def test_run_plans_for_a_chosen_day(folders, tmp_path):
+    settings = ["--day", "2021-05-03", "--active-days", "5", "--output", str(tmp_path / "o")]
+    assert main(["run", "plan_next_day_doses", folders["sf0.001"], *settings]) == 0
+    assert set(map(str, pq.read_table(tmp_path / "o")["dose_date"])) == {"2021-05-03"}
+
+
+@pytest.mark.parametrize("command", [["report", "top_coverage_per_zone"], ["reports"]])
+def test_the_coverage_report_refuses_a_period(tmp_path, capsys, command):
+    assert main([*command, "--start", "2021-03-01", "--output", str(tmp_path / "o")]) == 1
+    assert "takes no period" in capsys.readouterr().err
 
 
 def test_publish_replaces_only_on_request(folders, tmp_path, capsys):

@@ -1,6 +1,9 @@
 """The reports from files to files, on made-up figures small enough to check by hand."""
 
+from calendar import monthrange
+from collections import Counter, defaultdict
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
@@ -12,7 +15,16 @@ from dosetally.plans.reports.from_files import ReportJob, write_report, write_re
 from dosetally.plans.reports.intake import RejectedLineError
 from dosetally.sources.lookups import ITALIAN_ZONES
 from dosetally.sources.stored import SnapshotTable
-from tests.support import bag, duckdb_rows, rows_of, tuple_text, write_tables, write_text
+from tests.brute_force import lowest_connected, one_edit_pairs
+from tests.support import (
+    bag,
+    duckdb_rows,
+    rows_of,
+    table_rows,
+    tuple_text,
+    write_tables,
+    write_text,
+)
 
 AOSTA = "Valle d'Aosta / Vallée d'Aoste"
 PLAIN_AOSTA = "Valle d'Aosta / Vallee d'Aoste"
@@ -217,3 +229,38 @@ def test_all_report_files_hold_their_rows_in_order(spark, folders, many_tasks):
 def test_single_file_of_totals_holds_its_rows_in_order(spark, folders):
     written = all_queries()["write_single_file"](spark, folders["awkward"])
     assert bag(written) == bag(numbered_lines(folders["awkward"], "sort_by_key"))
+
+
+def distinct_sites(rows):
+    """Sites per region, by comparing all pairs of an area's names."""
+    names, votes = defaultdict(set), defaultdict(Counter)
+    keys = [(row["area_id"], (row["site_name"] or "").strip(" ").lower()) for row in rows]
+    for area, name in keys:
+        if area is not None and name:
+            names[area].add(name)
+    lowest = {area: lowest_connected(one_edit_pairs(own)) for area, own in names.items()}
+    for number, ((area, name), row) in enumerate(zip(keys, rows)):
+        site = (area, lowest[area].get(name, name)) if area is not None and name else number
+        if row["region_name"] is not None:
+            votes[site][row["region_name"]] += 1
+    overall = Counter(row["region_name"] for row in rows)
+    return Counter(min((-n, -overall[r], r) for r, n in own.items())[2] for own in votes.values())
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "awkward"])
+def test_rate_per_distinct_site_equals_brute_force(spark, folders, tmp_path, name):
+    sites, totals = distinct_sites(table_rows(folders[name], "vaccination_sites")), Counter()
+    for row in table_rows(folders[name], "dose_summary"):
+        day, region = row["dose_date"], row["region_name"]
+        if day and day.year >= 2021 and region in sites and row["total"] is not None:
+            totals[region, day.replace(day=1)] += row["total"]
+    expected = [
+        (month, region, total, sites[region], float(total // (sites[region] * days)))
+        for (region, month), total in sorted(totals.items())
+        for _, days in [monthrange(month.year, month.month)]
+    ]
+    write = partial(from_tables.daily_rate_per_distinct_site, output=f"{tmp_path}/out")
+    assert bag(write(spark, folders[name])) == bag(expected)
+    assert lines_in(tmp_path / "out") == list(map(tuple_text, expected))
+    with pytest.raises(FileExistsError):
+        write(spark, folders[name])

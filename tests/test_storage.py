@@ -1,5 +1,7 @@
 """Stored tables, report folders and the shared folder, also when a write fails halfway."""
 
+import subprocess
+import sys
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -7,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from dosetally.sources.paths import SharedPath
-from dosetally.sources.report_files import Publication, ReportFolder
-from dosetally.sources.stored import AppendTable, MonthlyTable, SnapshotTable
-from dosetally.workspace import scratch_path, shared_folder
+from dosetally.sources.report_files import ReportFolder
+from dosetally.sources.stored import AppendTable, DatedTable, SnapshotTable
+from dosetally.workspace import checkpoint, scratch_path, shared_folder
 from tests.support import bag, frame, rows_of
 
 DATED = "day date, n bigint"
@@ -68,9 +70,9 @@ def test_an_append_with_a_known_label_adds_nothing(spark, tmp_path):
 
 
 def test_a_merge_reads_and_rewrites_only_its_months(spark, tmp_path):
-    table = MonthlyTable(spark, str(tmp_path), DATED, "day")
+    table = DatedTable(spark, str(tmp_path), DATED, "day")
     first = frame(spark, DATED, [("2021-01-05", 1), ("2021-02-05", 2), (None, 3)])
-    table.replace_months(first, "a")
+    table.replace_periods(first, "a")
     before = set(table.folders())
 
     def combine(stored, changes):
@@ -104,17 +106,57 @@ def test_a_failed_report_leaves_no_folder(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_publication_changes_only_on_request_and_success(spark, tmp_path):
-    publication = Publication(spark, str(tmp_path / "report"))
-    publication.publish(spark.range(3))
+def test_a_published_report_changes_only_on_request_and_success(spark, tmp_path):
+    folder = tmp_path / "report"
+    published = ReportFolder(spark, str(folder))
+
+    def lines():
+        return rows_of(spark.read.text(str(folder), recursiveFileLookup=True))
+
+    published.write(spark.range(3))
+    first = lines()
     with pytest.raises(FileExistsError):
-        publication.publish(spark.range(1))
+        published.write(spark.range(1))
+    with pytest.raises(Exception, match="stopped"):
+        published.write(failing(spark.range(10)), replace=True)
+    assert lines() == first and len(first) == 3
+
+    assert rows_of(published.write(spark.range(9, 10), replace=True)) == [(9,)]
+    assert len(lines()) == 1
+    assert [path.name for path in tmp_path.iterdir()] == ["report"]
+
+
+def test_a_stopped_first_publication_is_simply_run_again(spark, tmp_path):
+    published = ReportFolder(spark, str(tmp_path / "report"))
     with pytest.raises(Exception, match="stopped"):
-        publication.publish(failing(spark.range(10)), replace=True)
-    assert rows_of(publication.current().read("id bigint")) == [(0,), (1,), (2,)]
+        published.write(failing(spark.range(10)))
+    (tmp_path / "report").mkdir()
+    assert rows_of(published.write(spark.range(1))) == [(0,)]
 
-    publication.publish(spark.range(9, 10), replace=True)
-    assert rows_of(publication.current().read("id bigint")) == [(9,)]
+
+def test_a_checkpoint_can_free_its_shuffles(spark):
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+
+    def shuffles():
+        return set(tracker.shuffleStatuses().keys().mkString(" ").split())
+
+    before, counts = shuffles(), spark.range(99).repartition(3).groupBy(F.col("id") % 9).count()
+    saved = checkpoint(counts, free_shuffles=True)
+    assert shuffles() <= before
+    assert [n for _, n in saved.collect()] == [11] * 9
+
+
+def test_a_local_sessions_own_folder_goes_at_exit():
+    script = """
+from unittest.mock import Mock
+from dosetally.workspace import shared_folder
+unset = {"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None}
+folder = shared_folder(Mock(**unset))
+open(folder + "/left-behind", "w").close()
+print(folder)
+"""
+    folder = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1])
+    assert b"dosetally-" in folder and not Path(folder.decode().strip()).exists()
 
 
 def test_scratch_paths_are_new_and_in_the_shared_folder(spark):
