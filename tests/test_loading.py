@@ -1,19 +1,22 @@
 """Loads and merges that are stopped, repeated or taken out of order. Broken input is made up."""
 
 import gzip
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from dosetally.catalog import equivalent_sql
 from dosetally.functions.dates import Period
+from dosetally.plans.loading.clean_summary import build_clean_summary
 from dosetally.plans.loading.files import load_new_files, reload_sites
+from dosetally.plans.loading.history import SummaryHistory, build_summary_history
 from dosetally.plans.loading.month_totals import MonthTotals
 from dosetally.plans.loading.restatements import SummaryStore, merge_summary_updates
 from dosetally.sources.deliveries import open_archive, open_delivery
 from dosetally.sources.layouts import DETAIL, SUMMARY
 from dosetally.sources.loaded import LoadedTable
+from dosetally.sources.stored import SnapshotTable
 from dosetally.sources.tables import read_tables
 from tests.support import assert_same_table, bag, duckdb_rows, frame, rows_of, write_text
 
@@ -92,3 +95,37 @@ def test_a_load_counts_once_also_after_a_restart(spark, tmp_path):
     assert not restarted.apply(load("2021-01-05", 10), "first")
     assert restarted.apply(load("2021-01-31", -3), "late")
     assert rows_of(restarted.read().select("total", "n_rows")) == [(7, 2)]
+
+
+def test_the_clean_summary_sets_keyless_rows_of_all_feeds_aside(spark, folders, tmp_path):
+    build_clean_summary(spark, folders["awkward"], str(tmp_path))
+    feeds = read_tables(spark, folders["awkward"], "dose_detail", "dose_summary", "summary_updates")
+    keyless = [rows.where("area_id IS NULL OR dose_date IS NULL").count() for rows in feeds]
+    aside = SnapshotTable(spark, f"{tmp_path}/set_aside").read().groupBy("source_name").count()
+    assert sorted(rows_of(aside)) == list(zip(["detail", "summary", "update"], keyless))
+
+
+def test_history_follows_arrivals_one_by_one_and_gives_earlier_figures(spark, tmp_path):
+    def arrival(hour, total, update_id=None):
+        key = {"area_id": 1, "dose_date": "2021-03-27", "update_id": update_id}
+        return {**key, "received_at": f"2021-03-28 0{hour}:30:00.5", "total": total}
+
+    summary = frame(spark, "dose_summary", [arrival(1, 10), arrival(2, 5), arrival(5, 99)])
+    # Update 7 changes no figure, but must still keep the older update 6 out.
+    updates = [arrival(3, 15, 7), arrival(4, 1, 6), arrival(6, 10, 8)]
+    feeds = summary, frame(spark, "summary_updates", updates)
+    history = SummaryHistory(spark, str(tmp_path))
+    for hour in (1, 2, 2, 3, 9):
+        history.extend(*(rows.where(F.hour("received_at") <= hour) for rows in feeds))
+
+    hours = F.hour("valid_from"), F.hour("valid_to")
+    versions = history.versions().select("version_no", *hours, "total")
+    assert sorted(rows_of(versions)) == [(1, 1, 2, 10), (2, 2, 6, 15), (3, 6, None, 10)]
+    moments = [datetime(2021, 3, 28, *time) for time in ((0,), (2, 30), (2, 30, 0, 500_000), (23,))]
+    totals = [rows_of(history.as_of(moment).select("total")) for moment in moments]
+    assert totals == [[], [(10,)], [(15,)], [(10,)]]
+
+
+def test_building_the_history_again_changes_nothing(spark, folders, tmp_path):
+    first = bag(build_summary_history(spark, folders["awkward"], str(tmp_path)))
+    assert bag(build_summary_history(spark, folders["awkward"], str(tmp_path))) == first
