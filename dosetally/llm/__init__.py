@@ -1,6 +1,6 @@
 """Preparing text corpora for language models: filtering, deduplicating, mixing and encoding.
 
-Unless it says otherwise, an operator returns every row it is given, with its own columns added.
-An input column of the same name as an added one is replaced. Nothing else in the library imports
-this package.
+An operator either adds its columns to the rows it is given, replacing any of the same name, or
+returns one row of its own per id. ``queries`` applies each to its table in a data folder. Nothing
+else in the library imports this package.
 """

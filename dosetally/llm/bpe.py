@@ -172,6 +172,8 @@ def encode_texts(
     The offsets tell which bytes of the text any run of tokens decodes to. Both columns are arrays,
     or with ``packed`` the little-endian 32-bit integers that trainers read. Texts are encoded whole
     and without special tokens. A null text has no tokens, and invalid UTF-8 is read as U+FFFD.
+    Equal texts get equal ids. Other columns pass through unless a result replaces them, and no rows
+    give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 

@@ -60,6 +60,7 @@ def embedding_groups(
     A group is named by its smallest id, and that row is kept. Equal vectors always link, repeated
     rows included. A vector that is null, empty or zero, or has a null or non-finite component,
     links with nothing, nor do vectors of different lengths. A row with a null id is never kept.
+    Other columns are ignored, and no rows give no rows.
     """
     vector = F.col(vector_column)
     digest = F.when(_usable(vector), F.struct(F.xxhash64(vector), F.hash(vector)))
@@ -179,6 +180,8 @@ def _compare_blocks(
     for start, cosines in _products(units[left], units[right]):
         ours = left[start : start + len(cosines)]
         close = (cosines >= threshold) & ((low != high) | (ours[:, None] < right))
+        if not close.any():
+            continue
         for lower_cell in np.where(cells[ours] < cell, cells[ours], -1).T:
             for their_cell in cells[right].T.copy():
                 close &= lower_cell[:, None] != their_cell

@@ -12,7 +12,7 @@ broadcast; all rarer words are looked up by a join.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from dosetally.llm.batches import Columns, flat_mapped
 from dosetally.llm.hashing import hash_spans
 from dosetally.llm.recurrent import END, GatedNetwork, NetworkShape
-from dosetally.llm.training import train_round
+from dosetally.llm.training import load_weights, save_weights, train_round
 from dosetally.llm.words import Words, bounds_of, byte_slices, sums_between, text_bytes
 from dosetally.workspace import checkpoint
 
@@ -90,11 +90,25 @@ class Vocabulary:
 class LanguageModel:
     """A trained network with its vocabulary, and the count ``n`` of every training ``word``."""
 
-    shape: NetworkShape
+    settings: ModelSettings
     weights: np.ndarray
     vocabulary: Vocabulary
     word_counts: DataFrame
 
+    def save(self, path: str) -> None:
+        """Store the model in a new folder."""
+        self.word_counts.write.parquet(f"{path}/counts")
+        description = asdict(self.settings) | {"n_texts": self.vocabulary.n_texts}
+        save_weights(self.word_counts.sparkSession, f"{path}/network", self.weights, description)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Read a stored model."""
+        weights, description = load_weights(spark, f"{path}/network")
+        n_texts, shape = description.pop("n_texts"), NetworkShape(**description.pop("shape"))
+        settings, counts = ModelSettings(shape, **description), spark.read.parquet(f"{path}/counts")
+        return cls(settings, weights, _vocabulary(counts, n_texts, settings), counts)
+
 
 def train_language_model(
     docs: DataFrame,
@@ -105,7 +119,8 @@ def train_language_model(
     """Count the words of all texts, then train the network on all of them, whole.
 
     A null text is an empty one: just an end. A row repeated with its id is counted each time, but
-    the network learns it once. Without any row, all spelling groups and the end are equally likely.
+    the network learns it once. Words with equal counts get their units in the order of their bytes.
+    Without any row, all spelling groups and the end are equally likely.
     """
     texts = docs.select(F.col(text_column).alias("text"), F.col(id_column).alias("id"))
     counts = flat_mapped(texts.select("text"), _count_words, "word binary, n long", _PIECE_BYTES)
@@ -127,7 +142,7 @@ def train_language_model(
         examples = flat_mapped(share, encode, "key long, tokens binary", _PIECE_BYTES)
         shards = vocabulary.n_tokens // (settings.rounds * settings.shard_tokens) + 1
         weights = train_round(examples, shards, weights, partial(_learn, settings))
-    return LanguageModel(settings.shape, weights, vocabulary, counts)
+    return LanguageModel(settings, weights, vocabulary, counts)
 
 
 def score_texts(
@@ -138,11 +153,11 @@ def score_texts(
     ``score`` is the model's log10 probability of the whole text, however long. ``base_score`` sums
     ``log10((c + 0.5) / (N + 0.5 * (V + 1)))`` over the tokens, by exact training counts, and
     ``n_known`` counts those with ``c > 0``. A null or blank text is one token, its end. Every row
-    is scored on its own, also where ids are null or repeated.
+    is scored on its own, also where ids are null or repeated. Other columns are ignored, and no
+    rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (model.vocabulary, model.shape, model.weights)
-    )
+    bounded = model.vocabulary, model.settings.shape, model.weights
+    shared = docs.sparkSession.sparkContext.broadcast(bounded)
 
     def score(texts: pa.Array, ids: pa.Array) -> Columns:
         vocabulary, shape, weights = shared.value

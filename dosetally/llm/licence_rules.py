@@ -118,7 +118,7 @@ _TEXT_SENTENCES = {
 SENTENCES = {
     **_TEXT_SENTENCES,
     **{f"under_{licence}": pattern for licence, _, pattern in _notices()},
-    UNKNOWN_GRANT: r"under (?:the |an? )?(?:[\w.]+ ){1,6}license|identifier \w+",
+    UNKNOWN_GRANT: r"under (?:[\w.]+ ){2,9}license|(?<=license )identifier \w+",
 }
 
 _BSD = ("bsd_grant", "bsd_source", "bsd_binary")

@@ -26,7 +26,8 @@ from dosetally.llm.licence_rules import CUES, KINDS, OTHER, RULES, SENTENCES, Ru
 _ABBREVIATIONS = ("[a-z]", "co", "corp", "inc", "ltd")
 _FULL_STOP = "[.!?]" + "".join(rf"(?<!\b{word}\.)" for word in _ABBREVIATIONS) + r"\s"
 # Licence texts are wrapped, so it takes a blank line to end a sentence. A tag ends with its line.
-_SENTENCE_END = re.compile(rf"(?i){_FULL_STOP}|\n[^\w\n]*\n|(spdx-license-identifier:.*)")
+_TAG = re.compile(r"(?im:(?:spdx-license-identifier|^[^\w\n]{0,8}licen[cs]e):.*)")
+_SENTENCE_END = re.compile(rf"(?i){_FULL_STOP}|\n[^\w\n]*\n|({_TAG.pattern})")
 _NOT_A_WORD = re.compile(r"(?:(?!(?<=\d)\.\d)[\W_])+")
 _DENIAL = re.compile(r"\b(?:not|never|no longer|\w+n t)(?: \w+){0,2} $")
 
@@ -83,6 +84,9 @@ class LicenceRecogniser:
 
 def normalise(sentence: str) -> str:
     """A sentence without its case, comment marks, punctuation and line breaks."""
+    if _TAG.match(sentence):
+        # Each licence of an expression such as "MIT OR ISC" is granted like the first.
+        sentence = re.sub(r" (OR|AND) ", r" \1 under ", sentence)
     folded = unicodedata.normalize("NFKC", sentence).casefold().replace("licenc", "licens")
     return _NOT_A_WORD.sub(" ", re.sub(r"(?<=\d)\+", " or later", folded)).strip()
 
@@ -95,7 +99,8 @@ def scan_licences(
     ``licences`` lists each once, in the text's order, and ``licence_sentences`` the known sentences
     behind them. ``licence`` and ``licence_kind`` are of the most restrictive, the first if several.
     A text that states none, or is null or empty, has empty lists and nulls. Rows are judged one by
-    one, without a shuffle.
+    one, repeated or not. Other columns pass through unless a result replaces them, and no rows give
+    no rows.
     """
     recogniser = recogniser or LicenceRecogniser()
 

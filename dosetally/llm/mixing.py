@@ -48,7 +48,8 @@ def mix_sources(
 
     Null is a source like any other, and the weight of a source without rows goes to the others.
     Sizes that are null or below 1 count as 1. Rows that share an id, null included, follow each
-    other in no stated order. Equal deadlines go to the source whose name sorts first.
+    other in no stated order. Equal deadlines go to the source whose name sorts first. Texts are not
+    read. Other columns pass through unless a result replaces them, and no rows give no rows.
     """
     if block_size < 1 or any(weight < 0 or weight != int(weight) for weight in weights.values()):
         raise ValueError("blocks need a positive size, and weights must be whole and not negative")

@@ -8,19 +8,26 @@ vectors. No pair is ever formed, since their sum is ``((sum v x)**2 - sum (v x)*
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from dosetally.llm.batches import Columns, with_computed
 from dosetally.llm.structure import count_bytes, structure_counts
-from dosetally.llm.training import Adam, bounded_sample, train_round, views
+from dosetally.llm.training import (
+    Adam,
+    bounded_sample,
+    load_weights,
+    save_weights,
+    train_round,
+    views,
+)
 from dosetally.llm.words import Words, bounds_of, is_between, list_bounds
 from dosetally.workspace import checkpoint
 
@@ -70,6 +77,16 @@ class FactorisationMachine:
     settings: ClassifierSettings
     weights: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
+        save_weights(spark, path, self.weights, asdict(self.settings))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FactorisationMachine:
+        """Read a stored model."""
+        weights, settings = load_weights(spark, path)
+        return cls(ClassifierSettings(tuple(settings.pop("metadata")), **settings), weights)
+
     def log_odds(self, rows: SparseRows) -> np.ndarray:
         """The log-odds of label 1 for each row."""
         return self._forward(rows)[0]
@@ -136,7 +153,8 @@ def score_quality(
     """Add ``score``, the chance of label 1, and ``predicted``, 1 where it reaches the threshold.
 
     Texts are scored whole. A null text scores as an empty one, null metadata is a value of its
-    own, and equal rows get equal scores.
+    own, and equal rows get equal scores. Other columns pass through unless a result replaces them,
+    and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

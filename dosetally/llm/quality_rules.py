@@ -53,6 +53,7 @@ def apply_quality_rules(
     kept if its ``log_ratio`` reaches the threshold; a tie is kept. Both multinomials are counted
     over all rows and whole texts, and repeated rows count each time. A null or blank text has no
     words and the ratio 0. Without trusted words every ratio is 0, and the base rules alone decide.
+    Other columns pass through unless a result replaces them, and no rows give no rows.
     """
     spark = docs.sparkSession
     raw, target = side_by_side(

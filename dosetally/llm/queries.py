@@ -110,6 +110,20 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = Non
     return resolve_revisits(read_warc(spark, folder))
 
 
+QUERIES = (
+    substring_dedup,
+    simhash_dedup,
+    source_mix,
+    quality_rules,
+    quality_scores,
+    licence_scan,
+    language_model_scores,
+    bpe_round_trip,
+    embedding_dedup,
+    warc_round_trip,
+)
+
+
 def _in_fold(fold: int) -> Column:
     """Whether a document is in one of five folds. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(fold)

@@ -38,7 +38,7 @@ def with_fingerprints(
     """Add ``fingerprint``, a long whose bits are those set in over half the shingles' XXH64.
 
     A to Z are lower-cased, words are joined by one space, and repeated shingles count each time.
-    A text shorter than a shingle is one shingle. A null or blank text has the fingerprint 0.
+    A tied bit is 0, a text shorter than a shingle is one shingle, and a null or blank text gives 0.
     """
     compute = partial(_fingerprints, shingle_words=shingle_words)
     return with_computed(docs, compute, [text_column], "fingerprint long")
@@ -53,9 +53,10 @@ def simhash_groups(
 ) -> DataFrame:
     """For each row its id, ``fingerprint``, and ``component_id``: the smallest id it can reach.
 
-    Texts are linked if their fingerprints differ in ``max_distance`` bits or fewer. Null and blank
-    texts link like any others, and a repeated row gives a repeated result. A row with a null id
-    passes links on but never names a group, unless it is alone with other null ids.
+    Texts of any length are hashed whole, and linked if their fingerprints differ in
+    ``max_distance`` bits or fewer. Null and blank texts link like any others, and a repeated row
+    gives a repeated result. A null id passes links on, but names only a group without other ids.
+    Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     prints = checkpoint(with_fingerprints(texts, shingle_words).drop("text"))
@@ -76,7 +77,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group of ``simhash_groups``: that with the smallest id.
 
-    Null ids come last. Among rows that share the id, the text's hash decides.
+    Null ids come last. Among rows that share the id, the text's hash decides. The kept rows have
+    exactly the columns given, whatever their names, and no rows give no rows.
     """
     given = F.col(id_column)
     rank = F.struct(

@@ -74,6 +74,7 @@ def remove_repeated_passages(
     A null text has no words and stays null. Texts shorter than the window are never cut, and long
     ones are searched whole. Repeated rows are copies of each other. The integer ids may be null or
     shared, since a text is known by its id and its checksum. Windows compare by 96-bit hashes.
+    Other columns pass through unless a result replaces them, and no rows give no rows.
     """
     if window < cover.period:
         raise ValueError(f"a window of {window} words is shorter than the cover's period")

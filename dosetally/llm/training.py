@@ -7,12 +7,13 @@ input is partitioned, and a lost task only repeats its own shards.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -55,6 +56,18 @@ def train_round(
     return mixed
 
 
+def save_weights(spark: SparkSession, path: str, weights: np.ndarray, description: dict) -> None:
+    """Store weights, and what is needed to use them, as one row of Parquet in a new folder."""
+    row = pa.table({"weights": [weights], "description": [json.dumps(description)]})
+    spark.createDataFrame(row).write.parquet(path)
+
+
+def load_weights(spark: SparkSession, path: str) -> tuple[np.ndarray, dict]:
+    """Read what ``save_weights`` stored."""
+    row = spark.read.parquet(path).first()
+    return np.array(row.weights, np.float32), json.loads(row.description)
+
+
 def views(weights: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[np.ndarray]:
     """Arrays of the given shapes that share the memory of one flat vector."""
     cuts = np.cumsum([math.prod(shape) for shape in shapes])[:-1]

@@ -7,7 +7,12 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from dosetally.llm.language_model import ModelSettings, score_texts, train_language_model
+from dosetally.llm.language_model import (
+    LanguageModel,
+    ModelSettings,
+    score_texts,
+    train_language_model,
+)
 from dosetally.llm.queries import language_model_scores
 from dosetally.llm.recurrent import END, GatedNetwork, NetworkShape
 from dosetally.llm.words import bounds_of
@@ -80,13 +85,16 @@ def test_backpropagation_equals_finite_differences():
     assert gradient == pytest.approx(expected, abs=1e-7)
 
 
-def test_word_order_is_learnt_across_shards(spark):
+def test_word_order_is_learnt_across_shards_and_stored(spark, tmp_path):
     docs = documents(spark, ["the cat sat on the mat " * 5] * 200)
     model = train_language_model(docs, ModelSettings(rounds=2, shard_tokens=1500))
     asked = documents(spark, ["the cat sat on the mat " * 3, "mat the on sat cat the " * 3])
-    fluent, reversed_ = by_id(score_texts(asked, model))
-    assert fluent.base_score == pytest.approx(reversed_.base_score)
-    assert fluent.score > fluent.base_score / 2 > reversed_.base_score > reversed_.score
+    fluent, backwards = by_id(score_texts(asked, model))
+    assert fluent.base_score == pytest.approx(backwards.base_score)
+    assert fluent.score > fluent.base_score / 2 > backwards.base_score > backwards.score
+    model.save(f"{tmp_path}/model")
+    stored = LanguageModel.load(spark, f"{tmp_path}/model")
+    assert by_id(score_texts(asked, stored)) == [fluent, backwards]
 
 
 @pytest.mark.parametrize("broadcast_words", [0, 20, 10_000])

@@ -44,6 +44,11 @@ CASES = {
     "A heading\nRELEASED  UNDER\r\nTHE mit LICENCE": ["MIT"],
     "// SPDX-License-Identifier: LGPL-2.1-or-later\nint main;": ["LGPL-2.1-or-later"],
     "// SPDX-License-Identifier: MIT\nint main;": ["MIT"],
+    "# SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+    "# SPDX-License-Identifier: Example-1.0": ["NOASSERTION"],
+    "Name: tool\nLicense: MIT\nAuthor: nobody": ["MIT"],
+    "License: GPLv2 or later": ["GPL-2.0-or-later"],
+    "The domain identifier is made under license.": [],
     "Distributed under GPLv2+.": ["GPL-2.0-or-later"],
     "You can modify it under the terms of the GNU Affero General Public License as published by "
     "the Free Software Foundation, either version 3 of the License, or (at your option) any later "

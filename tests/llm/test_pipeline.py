@@ -1,4 +1,4 @@
-"""The corpus pipeline on planted cases, and every query on empty tables."""
+"""The corpus pipeline on known cases, every query on empty tables, and the command line."""
 
 from collections import Counter
 
@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
-from dosetally.llm import queries
+from dosetally.llm.__main__ import main
 from dosetally.llm.bpe import BytePairTokenizer, decode_tokens
+from dosetally.llm.queries import QUERIES
 from dosetally.llm.tables import DOCUMENT_COLUMNS, SCHEMAS
 from dosetally.sources.stored import SnapshotTable
 from dosetally.workspace import side_by_side
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
-from tests.support import frame
+from tests.support import data_dir, frame
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -78,18 +79,15 @@ def test_stage_takes_odd_rows_and_extra_columns(spark, empty_folder, name, n_row
 
 
 def test_empty_tables_give_empty_results(spark, empty_folder):
-    jobs = [
-        corpus_pipeline.run,
-        queries.substring_dedup,
-        queries.simhash_dedup,
-        queries.source_mix,
-        queries.quality_rules,
-        queries.quality_scores,
-        queries.licence_scan,
-        queries.language_model_scores,
-        queries.bpe_round_trip,
-        queries.embedding_dedup,
-        queries.warc_round_trip,
-    ]
+    jobs = [corpus_pipeline.run, *QUERIES]
     steps = [lambda job=job: job(spark, empty_folder).collect() for job in jobs]
     assert side_by_side(spark, *steps) == [[]] * len(jobs)
+
+
+def test_command_line_stores_a_whole_result_once(spark, tmp_path):
+    command = ["embedding_dedup", data_dir("sf0.001"), f"{tmp_path}/groups"]
+    main(command)
+    stored = spark.read.parquet(f"{tmp_path}/groups")
+    assert (stored.columns, stored.count()) == (["vec_id", "n_links", "component_id", "kept"], 500)
+    with pytest.raises(FileExistsError):
+        main(command)

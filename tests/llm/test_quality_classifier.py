@@ -50,14 +50,16 @@ def test_gradient_equals_finite_differences():
     assert model.gradient(ROWS, labels) == pytest.approx(expected, abs=1e-7)
 
 
-def test_an_interaction_of_words_and_metadata_is_learnt(spark):
+def test_an_interaction_of_words_and_metadata_is_learnt_and_stored(spark, tmp_path):
     # A text is good only on the site that suits it, which no linear model can express.
     rows = [(n, ["some recipe", "some source code"][n % 2], "ab"[n // 2 % 2]) for n in range(400)]
     good = [int(n % 2 == n // 2 % 2) for n in range(400)]
     docs = frame(spark, "doc_id bigint, text string, site string", rows)
     labels = frame(spark, LABELS, enumerate(good[:300]))
     settings = ClassifierSettings(metadata=("site",), shard_rows=100)
-    model = train_quality_classifier(docs, labels, settings)
+    train_quality_classifier(docs, labels, settings).save(spark, f"{tmp_path}/model")
+    model = FactorisationMachine.load(spark, f"{tmp_path}/model")
+    assert model.settings == settings
     assert [row.predicted for row in by_id(score_quality(docs, model))][300:] == good[300:]
     again = train_quality_classifier(docs.repartition(3), labels, settings)
     assert np.allclose(again.weights, model.weights, atol=1e-5)
