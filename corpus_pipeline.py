@@ -2,10 +2,15 @@
 
 Every stage takes the documents that the one before it kept. Its result is written as Parquet and
 read again, so a lost executor costs part of one stage at most.
+
+Stages return their own columns only, so extra input columns are dropped whatever their names, and
+no documents give no documents. Nulls in ``doc_id``, ``lang`` and ``n_chars`` are passed on.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,23 +20,33 @@ from dosetally.llm.quality_rules import apply_quality_rules
 from dosetally.llm.simhash import drop_near_duplicates
 from dosetally.llm.substrings import remove_repeated_passages
 from dosetally.llm.tables import DOCUMENT_COLUMNS, labelled_good, read_corpus_table
+from dosetally.session import build_session
 from dosetally.sources.stored import SnapshotTable, store_snapshot
 from dosetally.workspace import scratch_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that pass the quality rules, with those labelled good as the trusted ones."""
+    """The documents that pass the quality rules, with those labelled good as the trusted ones.
+
+    Texts are judged whole. Null and empty ones go as too short, and repeated rows share a verdict.
+    """
     trusted = labelled_good(docs, read_corpus_table(spark, data_dir, "labels"))
     return apply_quality_rules(docs, trusted).where("kept").select(DOCUMENT_COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id from each group of SimHash near copies."""
+    """The document with the smallest id from each group of SimHash near copies.
+
+    Texts are hashed whole. Null and empty ones form one group, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without their repeated 35-word passages. One that loses every word goes."""
+    """The documents without their repeated 35-word passages. One that loses every word goes.
+
+    Texts are searched whole. Null and short ones stay as they are, and repeated rows are copies.
+    """
     cut = remove_repeated_passages(docs.select(DOCUMENT_COLUMNS))
     untouched = F.col("n_removed") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("kept_text"))
@@ -41,14 +56,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that fit the most even mix of the sources, in the order of that mix."""
+    """The documents that fit the most even mix of the sources, in the order of that mix.
+
+    A null source is a source of its own. Every row counts as one, whatever its text or id.
+    """
     mixed = mix_sources(docs.select(DOCUMENT_COLUMNS), balanced_weights(docs))
     scheduled = mixed.where(F.col("mix_position").isNotNull())
     return scheduled.orderBy("mix_position").select(DOCUMENT_COLUMNS)
 
 
 def encode_to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's token ids and offsets, in place of its text."""
+    """Each document's token ids and offsets, in place of its text.
+
+    Texts are encoded whole. Null and empty ones have no tokens, and repeated rows stay repeated.
+    """
     return encode_texts(docs.select(DOCUMENT_COLUMNS), BytePairTokenizer.from_file()).drop("text")
 
 
@@ -75,3 +96,10 @@ def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFr
             store_snapshot(stage(spark, docs, data_dir), str(table.path))
         docs = table.read()
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds the documents and their labels")
+    parser.add_argument("output", help="the folder for the stages' tables")
+    run(build_session(), **vars(parser.parse_args()))
