@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dosetally.functions.columns import ColumnOrName, array_literal
 from dosetally.operators.joins import broadcast_if_small, join_null_safe
+from dosetally.session import shuffle_partitions
 from dosetally.workspace import checkpoint
 
 # monotonically_increasing_id holds the row's place in its partition in this many low bits.
@@ -70,9 +71,7 @@ def sort_rows(
     """
     keys = [*order, "_spread"]
     tagged = rows.withColumn("_spread", F.spark_partition_id() if spread is None else spread)
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    if int(initial or settings.get("spark.sql.shuffle.partitions")) > _MOST_RANGES:
+    if shuffle_partitions(rows.sparkSession) > _MOST_RANGES:
         ranges = tagged.repartitionByRange(_MOST_RANGES, *keys)
     else:
         ranges = tagged.repartitionByRange(*keys)

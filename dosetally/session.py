@@ -47,3 +47,9 @@ def private_session(spark: SparkSession, settings: Mapping[str, object]) -> Spar
     for key, value in (spark.conf.getAll | dict(settings)).items() - copy.conf.getAll.items():
         copy.conf.set(key, value)
     return copy
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, before any are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
