@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from array import array
 from collections.abc import Mapping
 from functools import cached_property
 from pathlib import Path
@@ -27,7 +28,8 @@ DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 _ID = np.dtype("<i4")
 _NO_RANK = np.iinfo(_ID).max
-# Pieces that merge together take a pass per merge of the longest. Longer ones use a heap instead.
+# Pieces that merge together take a pass per merge of the longest. Longer ones use a heap, and
+# are not cached.
 _SHORT_PIECE_BYTES = 48
 _PIECE_BYTES = 2**20
 
@@ -105,16 +107,16 @@ class BytePairTokenizer:
             self._cache.clear()
         pieces = distinct.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self._cache.get, pieces))
-        short = []
+        short, long = [], {}
         for piece in (piece for piece, ids in zip(pieces, found) if ids is None):
             if piece in self._ranks:
                 self._cache[piece] = self._ranks[piece].to_bytes(_ID.itemsize, "little")
             elif len(piece) > _SHORT_PIECE_BYTES:
-                self._cache[piece] = self._merge_long(piece)
+                long[piece] = self._merge_long(piece)
             else:
                 short.append(piece)
         self._cache.update(zip(short, self._merge_short(short)))
-        return [ids or self._cache[piece] for piece, ids in zip(pieces, found)]
+        return [ids or self._cache.get(piece) or long[piece] for piece, ids in zip(pieces, found)]
 
     def _merge_short(self, pieces: list[bytes]) -> list[bytes]:
         """Merge many pieces at once. Each pass makes one merge in every piece that has one left."""
@@ -142,26 +144,26 @@ class BytePairTokenizer:
     def _merge_long(self, piece: bytes) -> bytes:
         """Merge one piece in ``n log n`` steps. A part is known by the byte at which it starts."""
         size, ranks = len(piece), self._ranks
-        following, preceding = list(range(1, size + 2)), list(range(-1, size))
-        heap: list[tuple[int, int, int]] = []
+        following, preceding = array("i", range(1, size + 2)), array("i", range(-1, size))
 
-        def offer(start: int) -> None:
-            end = following[following[start]]
-            if end <= size and piece[start:end] in ranks:
-                heapq.heappush(heap, (ranks[piece[start:end]], start, end))
+        def pair_at(start: int) -> int | None:
+            """The rank and start of a part's pair with the next, as one number, if it has any."""
+            if start < 0 or not 0 < following[start] < size:
+                return None
+            rank = ranks.get(piece[start : following[following[start]]])
+            return None if rank is None else rank * size + start
 
-        for start in range(size):
-            offer(start)
+        heap = [pair for pair in map(pair_at, range(size)) if pair is not None]
+        heapq.heapify(heap)
         while heap:
-            _, start, end = heapq.heappop(heap)
-            middle = following[start]
-            if middle and following[middle] == end:
+            pair = heapq.heappop(heap)
+            if pair == pair_at(start := pair % size):
+                middle, end = following[start], following[following[start]]
                 following[start], following[middle], preceding[end] = end, 0, start
-                offer(start)
-                if start:
-                    offer(preceding[start])
+                for new in {pair_at(start), pair_at(preceding[start])} - {None}:
+                    heapq.heappush(heap, new)
         parts = (piece[start:end] for start, end in enumerate(following[:size]) if end)
-        return np.array([ranks[part] for part in parts], _ID).tobytes()
+        return np.fromiter(map(ranks.get, parts), _ID).tobytes()
 
 
 def encode_texts(

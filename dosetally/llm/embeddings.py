@@ -73,8 +73,7 @@ def embedding_groups(
     distinct = checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     def compare(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        cell, _, low, high = (part.as_py() for part in key)
-        return _compare_blocks(members, cell, low, high, threshold)
+        return _compare_blocks(members, threshold, *(part.as_py() for part in key))
 
     assigned = _with_cells(distinct, _fit_centres(distinct, index), index.probes)
     block_pairs = _block_pairs(assigned, index.block_rows).groupBy("cell", "width", "low", "high")
@@ -109,22 +108,23 @@ def _usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def _unit_rows(vectors: pa.Array) -> np.ndarray:
-    """Usable vectors at length 1, padded with zeros to the longest of them."""
-    sizes = np.diff(list_bounds(vectors))
-    rows = np.zeros((len(vectors), sizes.max()))
-    rows[np.arange(rows.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
+def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
+    """Usable vectors at length 1. Short ones are padded to the width; long ones wrap round."""
+    bounds = list_bounds(vectors)
+    owners = np.repeat(np.arange(len(vectors)), np.diff(bounds))
+    places = owners * width + (np.arange(len(owners)) - bounds[owners]) % width
+    rows = np.bincount(places, vectors.flatten(), len(vectors) * width).reshape(-1, width)
     # Scaling first keeps the squares of very large and very small doubles in range.
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-    return rows
+    peaks = np.abs(rows).max(axis=1, keepdims=True)
+    rows /= np.where(peaks > 0, peaks, 1)
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1)
 
 
 def _products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The dot products of all left and right rows in strips, each with its first left row."""
-    width, height = min(left.shape[1], right.shape[1]), max(_PRODUCTS // max(len(right), 1), 1)
+    height = max(_PRODUCTS // max(len(right), 1), 1)
     for start in range(0, len(left), height):
-        yield start, left[start : start + height, :width] @ right[:, :width].T
+        yield start, left[start : start + height] @ right.T
 
 
 def _nearest(rows: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
@@ -138,7 +138,8 @@ def _fit_centres(distinct: DataFrame, index: CellIndex) -> np.ndarray:
     sample = bounded_sample(distinct.select("vector"), F.col("vector"), size).toArrow()["vector"]
     if not len(sample):
         return np.ones((1, 1), np.float32)
-    units = _unit_rows(sample.combine_chunks()).astype(np.float32)
+    usual_width = pc.mode(pc.list_value_length(sample))[0]["mode"].as_py()
+    units = _unit_rows(sample.combine_chunks(), usual_width).astype(np.float32)
     return spherical_k_means(units, cells, index.iterations)
 
 
@@ -147,7 +148,8 @@ def _with_cells(distinct: DataFrame, centres: np.ndarray, probes: int) -> DataFr
     probes = min(probes, len(centres))
 
     def assign(vectors: pa.Array) -> Columns:
-        cells = _nearest(_unit_rows(vectors).astype(np.float32), shared.value, probes).ravel()
+        units = _unit_rows(vectors, shared.value.shape[1]).astype(np.float32)
+        cells = _nearest(units, shared.value, probes).ravel()
         return {"cells": pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * probes, cells)}
 
     members = distinct.select("node", "copies", "vector")
@@ -169,11 +171,11 @@ def _block_pairs(assigned: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _compare_blocks(
-    members: pa.Table, cell: int, low: int, high: int, threshold: float
+    members: pa.Table, threshold: float, cell: int, width: int, low: int, high: int
 ) -> pa.Table:
     """For each node linked between two blocks: its root there, and the rows it is linked to."""
     nodes, copies, blocks = (members[name].to_numpy() for name in ("node", "copies", "block"))
-    units = _unit_rows(members["vector"].combine_chunks())
+    units = _unit_rows(members["vector"].combine_chunks(), width)
     cells = pc.list_flatten(members["cells"]).to_numpy().reshape(len(members), -1)
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     n_links, roots = np.zeros(len(members), np.int64), np.arange(len(members))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from dosetally.llm.batches import spare_name, with_looked_up
 from dosetally.operators.joins import broadcast_if_small
+from dosetally.session import shuffle_partitions
 
 # The most slots in a period. It bounds the number of sources, and how finely weights can differ.
 MAX_PERIOD = 2**16
@@ -156,7 +157,7 @@ def _with_offsets(
     Each source is cut into ranges of the hash, several per task, so a dominant source is summed by
     all tasks. A row's offset is that of its range plus its own within the range.
     """
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(docs.sparkSession)
     part = F.shiftright(order, 64 - (8 * tasks).bit_length())
     parts = docs.groupBy(source.alias("source"), part.alias("part")).agg(F.sum(size).alias("size"))
     before = F.sum("size").over(Window.partitionBy("source").orderBy("part")) - F.col("size")

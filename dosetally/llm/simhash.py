@@ -24,6 +24,7 @@ from dosetally.llm.batches import Columns, with_computed
 from dosetally.llm.groups import with_component_ids
 from dosetally.llm.hashing import hash_spans
 from dosetally.llm.words import Words
+from dosetally.session import shuffle_partitions
 from dosetally.workspace import checkpoint
 
 # Beyond this radius, the ball around one fingerprint has more than 40,000 members.
@@ -103,7 +104,7 @@ def close_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     fingerprint, mask, hub = F.col("fingerprint"), F.col("mask"), F.col("hub")
     variant = fingerprint.bitwiseXOR(mask)
     # Rows multiply by hundreds below, so their present size says little about the tasks needed.
-    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(distinct.sparkSession)
     spread = distinct.select(fingerprint).repartition(tasks, fingerprint)
     inner = spread.withColumn("mask", _masks(half))
     hubs = inner.groupBy(variant.alias("variant")).agg(F.min(fingerprint).alias("hub"))

@@ -72,7 +72,7 @@ def remove_repeated_passages(
     takes the white space after it along; all other bytes stay, so an untouched text is unchanged.
 
     A null text has no words and stays null. Texts shorter than the window are never cut, and long
-    ones are searched whole. Repeated rows are copies of each other. The integer ids may be null or
+    ones are searched whole. Repeated rows are copies of each other. Ids may be text, null or
     shared, since a text is known by its id and its checksum. Windows compare by 96-bit hashes.
     Other columns pass through unless a result replaces them, and no rows give no rows.
     """
@@ -83,7 +83,7 @@ def remove_repeated_passages(
     keys = [F.col("id"), F.col("checksum")]
     rows = docs.select(
         text.alias("text"),
-        F.col(id_column).cast("long").alias("id"),
+        F.coalesce(F.col(id_column).try_cast("long"), F.xxhash64(id_column)).alias("id"),
         F.hash(text).alias("checksum"),
         F.struct("*").alias("row"),
     )

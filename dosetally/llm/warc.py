@@ -25,6 +25,7 @@ from dosetally.llm import warc_format
 from dosetally.llm.batches import map_tasks
 from dosetally.llm.training import bounded_sample
 from dosetally.llm.warc_format import Capture
+from dosetally.operators.joins import stack
 from dosetally.sources.paths import SharedPath, require_new
 from dosetally.workspace import checkpoint
 
@@ -114,18 +115,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     sized = records.withColumn("payload_bytes", F.length("payload").cast("long"))
     sized = checkpoint(sized.drop("payload", "url"))
-    responses = sized.where(F.col("record_type") == "response").select(
+    responses = sized.where(F.col("record_type") == "response")
+    originals = responses.select(
         F.col("record_id").alias("refers_to_record"),
         F.col("page_id").alias("refers_to"),
-        F.col("payload_bytes").alias("original_bytes"),
-    )
-    return sized.join(responses, "refers_to_record", "left").select(
-        "page_id",
-        F.coalesce("payload_bytes", "original_bytes").alias("payload_bytes"),
-        "payload_digest",
-        "record_type",
-        "refers_to",
+        "payload_bytes",
     )
+    revisits = sized.where(F.col("record_type") == "revisit").drop("payload_bytes")
+    resolved = stack([responses, revisits.join(originals, "refers_to_record", "left")])
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:

@@ -61,11 +61,12 @@ def test_default_index_finds_pairs_at_the_threshold_and_none_below(spark):
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], *([1.0, x] for x in (None, math.nan, math.inf, -math.inf))]
     usable = [[1.0, 0.0], [1e-200, 0.0], [1e200, 1.0], [1.0, 0.0, 0.0], [-1.0, 0.0]]
+    usable.append([1.0, 0.0, -1.0, 0.0] * 50_000)
     rows = [*enumerate(usable + unusable * 2), *[(50, [0.0, 1.0])] * 2, (None, [0.0, 2.0])]
     got = embedding_groups(with_clashing_columns(frame(spark, SCHEMA, rows)))
     assert by_id(got, "vec_id") == [
         *[(n, 2, 0, n == 0) for n in range(3)],
-        *[(n, 0, n, True) for n in range(3, 19)],
+        *[(n, 0, n, True) for n in range(3, 20)],
         *[(50, 2, 50, True)] * 2,
         (None, 2, 50, False),
     ]

@@ -57,9 +57,10 @@ def test_layout_spans_and_other_columns_are_kept(spark):
     assert {(row.id, row.row, row.hash) for row in cut} == {("extra",) * 3}
 
 
-def test_repeated_rows_are_copies_but_shared_or_null_ids_are_not(spark):
-    rows = zip([1, 1, 2, 2, None, None], (prose(50, seed) for seed in (1, 1, 2, 3, 4, 5)))
-    cut = remove_repeated_passages(frame(spark, "doc_id bigint, text string", rows))
+@pytest.mark.parametrize(("kind", "ids"), [("bigint", [1, 1, 2, 2]), ("string", "aabb")])
+def test_repeated_rows_are_copies_but_shared_or_null_ids_are_not(spark, kind, ids):
+    rows = zip([*ids, None, None], (prose(50, seed) for seed in (1, 1, 2, 3, 4, 5)))
+    cut = remove_repeated_passages(frame(spark, f"doc_id {kind}, text string", rows))
     assert [row.n_removed for row in by_id(cut)] == [50, 50, 0, 0, 0, 0]
 
 
