@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dosetally.functions.columns import array_literal
 from dosetally.llm.batches import Columns, with_computed
 from dosetally.llm.groups import with_component_ids
 from dosetally.llm.hashing import hash_spans
@@ -101,15 +102,21 @@ def close_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must lie between 0 and {MAX_DISTANCE} bits")
     half, odd = divmod(max_distance, 2)
-    fingerprint, mask, hub = F.col("fingerprint"), F.col("mask"), F.col("hub")
-    variant = fingerprint.bitwiseXOR(mask)
+    fingerprint, hub = F.col("fingerprint"), F.col("hub")
     # Rows multiply by hundreds below, so their present size says little about the tasks needed.
     tasks = shuffle_partitions(distinct.sparkSession)
     spread = distinct.select(fingerprint).repartition(tasks, fingerprint)
-    inner = spread.withColumn("mask", _masks(half))
-    hubs = inner.groupBy(variant.alias("variant")).agg(F.min(fingerprint).alias("hub"))
-    ball = spread.withColumn("mask", _masks(half + odd))
+    hubs = (
+        spread.withColumn("mask", F.explode(_masks(half)))
+        .groupBy(fingerprint.bitwiseXOR(F.col("mask")).alias("variant"))
+        .agg(F.min(fingerprint).alias("hub"))
+    )
+
+    masks, mask = _masks(half + odd), F.col("mask")
+    ball = spread.select(fingerprint, F.posexplode(masks).alias("mask_no", "mask"))
     ball = ball.where((F.bit_count(mask) <= half) | (fingerprint.bitwiseAND(mask) == mask))
+    # A variant travels as its fingerprint and the number of its mask, which compress far better.
+    variant = fingerprint.bitwiseXOR(F.get(masks, "mask_no"))
     collisions = ball.join(hubs, (variant == F.col("variant")) & (fingerprint != hub))
     pairs = collisions.select(
         F.least(fingerprint, hub).alias("one"), F.greatest(fingerprint, hub).alias("other")
@@ -119,11 +126,10 @@ def close_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _masks(most_bits: int) -> Column:
-    """A row for each long with at most so many bits set."""
+    """An array of every long with at most so many bits set."""
     bits = [1 << bit for bit in range(63)] + [-(1 << 63)]
     masks = [sum(some) for count in range(most_bits + 1) for some in combinations(bits, count)]
-    # One literal text, which Spark folds to an array, spares a call to the JVM for every mask.
-    return F.explode(F.split(F.lit(",".join(map(str, masks))), ",").cast("array<long>"))
+    return array_literal(masks, "long")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> Columns:
