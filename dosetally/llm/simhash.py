@@ -117,7 +117,8 @@ def close_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     ball = ball.where((F.bit_count(mask) <= half) | (fingerprint.bitwiseAND(mask) == mask))
     # A variant travels as its fingerprint and the number of its mask, which compress far better.
     variant = fingerprint.bitwiseXOR(F.get(masks, "mask_no"))
-    collisions = ball.join(hubs, (variant == F.col("variant")) & (fingerprint != hub))
+    # Spark's size estimates ignore the multiplying, and would have it broadcast one of the sides.
+    collisions = ball.join(hubs.hint("merge"), (variant == F.col("variant")) & (fingerprint != hub))
     pairs = collisions.select(
         F.least(fingerprint, hub).alias("one"), F.greatest(fingerprint, hub).alias("other")
     )

@@ -24,7 +24,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import data_dir, frame, rows_of, table_rows
+from tests.support import data_dir, frame, plan_of, rows_of, table_rows
 
 
 def fingerprint(text, width=3):
@@ -60,6 +60,11 @@ def test_ball_hashing_connects_exactly_what_all_pairs_connect(spark, many_tasks,
     assert components(signed, links) == components(signed, close)
 
 
+def test_variants_are_never_broadcast_however_few_the_fingerprints_seem(spark):
+    plan = plan_of(close_fingerprints(spark.range(100_000).toDF("fingerprint"), 3))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_blank_texts_repeated_rows_and_null_ids_are_grouped(spark):
     text = prose(3_000, 1)
     rows = [(1, None), (2, " "), (3, text), (3, text), (4, f"{text.upper()} more"), (5, "other")]
