@@ -172,7 +172,8 @@ def score_texts(
 
     # Words beyond the broadcast were scored as unknown. Those with a count now gain by it.
     rare = scored.select("row", F.explode("rare_words").alias("word"))
-    found = rare.join(model.word_counts, "word")
+    # Spark sizes both sides by their texts, far too low, and might broadcast one.
+    found = rare.join(model.word_counts.hint("merge"), "word")
     gains = found.groupBy("row").agg(
         F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") / _PRIOR + 1)).alias("gain")
     )
