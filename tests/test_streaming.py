@@ -100,9 +100,9 @@ def test_one_row_neither_opens_nor_rewrites_unrelated_days(spark, tmp_path, name
     send([row(day, area, 1) for day in days for area in range(5)])
     stored = {path: path.read_bytes() for path in output.rglob("day=*/*.parquet")}
     # Earlier days are corrupted on purpose, so that opening any of them would fail the batch.
-    for path in stored:
+    for path, content in stored.items():
         if path.parent.name < f"day={days[9]}":
-            path.write_bytes(b"unreadable")
+            path.write_bytes(bytes(len(content)))
     result = send([row(days[9], 3, 2)])
     for path, content in stored.items():
         path.write_bytes(content)
