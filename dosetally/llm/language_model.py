@@ -12,7 +12,7 @@ broadcast; all rarer words are looked up by a join.
 from __future__ import annotations
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -21,19 +21,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dosetally.llm.batches import Columns, flat_mapped
+from dosetally.llm.batches import Columns, flat_mapped, pieces
 from dosetally.llm.hashing import hash_spans
 from dosetally.llm.recurrent import END, GatedNetwork, NetworkShape
 from dosetally.llm.training import load_weights, save_weights, train_round
-from dosetally.llm.words import Words, bounds_of, byte_slices, sums_between, text_bytes
+from dosetally.llm.words import Words, bounds_of, byte_slices, list_bounds, sums_between, text_bytes
 from dosetally.workspace import checkpoint
 
 # What is added to every count, that of the unknown word included.
 _PRIOR = 0.5
 _SPELLING_BYTES = 2
 _LONGEST_BROADCAST_WORD = 64
-# Large pieces merge more equal words, and give a long text more others to run beside.
-_PIECE_BYTES = 2**23
+# Words are counted and looked up in pieces of this size, which bounds the arrays per word.
+_PIECE_BYTES = 2**22
+# The network needs only two bytes per token. Given more, a long text has others to run beside.
+_NETWORK_BYTES = 2**25
 
 
 @dataclass(frozen=True)
@@ -126,7 +128,9 @@ def train_language_model(
     counts = flat_mapped(texts.select("text"), _count_words, "word binary, n long", _PIECE_BYTES)
     counts = checkpoint(counts.groupBy("word").agg(F.sum("n").alias("n")), free_shuffles=True)
     vocabulary = _vocabulary(counts, texts.count(), settings)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    # Training needs only the words that may have a unit of their own, which are quick to search.
+    commonest = pa.concat_arrays([vocabulary.words[: settings.shape.units]])
+    shared = docs.sparkSession.sparkContext.broadcast(replace(vocabulary, words=commonest))
 
     def encode(batch: pa.Array, keys: pa.Array) -> Columns:
         words = Words.of(pc.ascii_lower(batch))
@@ -167,7 +171,7 @@ def score_texts(
         f"id {docs.schema[id_column].dataType.simpleString()}, n_tokens long, n_known long, "
         "base_score double, score double, rare_words array<binary>"
     )
-    scored = flat_mapped(docs.select(text_column, id_column), score, schema, _PIECE_BYTES)
+    scored = flat_mapped(docs.select(text_column, id_column), score, schema, _NETWORK_BYTES)
     scored = checkpoint(scored.withColumn("row", F.monotonically_increasing_id()))
 
     # Words beyond the broadcast were scored as unknown. Those with a count now gain by it.
@@ -246,6 +250,16 @@ def _learn(settings: ModelSettings, weights: np.ndarray, shard: pa.Table) -> Non
 
 def _score(texts: pa.Array, vocabulary: Vocabulary, network: GatedNetwork) -> Columns:
     """The scores as they would be if every word beyond the broadcast were unknown."""
+    small = pieces(pa.record_batch({"text": texts}), _PIECE_BYTES)
+    rows = pa.concat_batches([_look_up(piece["text"], vocabulary) for piece in small])
+    tokens = rows["tokens"].flatten().to_numpy()
+    log_units = network.log_likelihoods(tokens, list_bounds(rows["tokens"])) / math.log(10)
+    columns = dict(zip(rows.column_names, rows.columns))
+    return {**columns, "score": log_units + rows["log_shares"].to_numpy()}
+
+
+def _look_up(texts: pa.Array, vocabulary: Vocabulary) -> pa.RecordBatch:
+    """Each text's units, and the parts of its scores that follow from the counts alone."""
     words = Words.of(pc.ascii_lower(texts))
     spellings = words.to_arrow()
     ranks = vocabulary.ranks(spellings)
@@ -257,11 +271,13 @@ def _score(texts: pa.Array, vocabulary: Vocabulary, network: GatedNetwork) -> Co
     log_total = math.log10(vocabulary.n_tokens + _PRIOR * (vocabulary.n_distinct + 1))
     base = sums_between(log_masses, words.bounds) + math.log10(vocabulary.n_texts + _PRIOR)
     log_shares = (log_masses - np.log10(vocabulary.unit_masses)[units]) * grouped
-    log_units = network.log_likelihoods(*_with_ends(units, words)) / math.log(10)
-    return {
+    tokens, bounds = _with_ends(units, words)
+    columns = {
+        "tokens": pa.ListArray.from_arrays(bounds, tokens),
         "n_tokens": words.counts + 1,
         "n_known": words.counts - n_rare + (vocabulary.n_texts > 0),
         "base_score": base - (words.counts + 1) * log_total,
-        "score": log_units + sums_between(log_shares, words.bounds),
+        "log_shares": sums_between(log_shares, words.bounds),
         "rare_words": pa.ListArray.from_arrays(bounds_of(n_rare), spellings.filter(rare)),
     }
+    return pa.record_batch(columns)

@@ -19,7 +19,7 @@ from dosetally.llm.words import bounds_of
 END = 0
 
 # Tokens that are worked on at once: enough to hide the cost of a call, few enough for the cache.
-_WINDOW_TOKENS = 4096
+_WINDOW_TOKENS = 8192
 _SCORING_LANES = 512
 
 
@@ -38,14 +38,12 @@ class NetworkShape:
 
     @property
     def arrays(self) -> list[tuple[int, ...]]:
-        """The shapes of the input, recurrent, class and member weights, and of their biases."""
+        """The shapes of the input, recurrent, class and member weights. Outputs end in a bias."""
         return [
             (3, self.units, self.hidden),
             (3, self.hidden, self.hidden),
-            (self.classes, self.hidden),
-            (self.classes, 1),
-            (self.classes, self.class_size, self.hidden),
-            (self.classes, self.class_size, 1),
+            (self.classes, self.hidden + 1),
+            (self.classes, self.class_size, self.hidden + 1),
         ]
 
 
@@ -54,14 +52,7 @@ class GatedNetwork:
 
     def __init__(self, shape: NetworkShape, weights: np.ndarray) -> None:
         self.shape, self.weights = shape, weights
-        (
-            self.inputs,
-            self.recurrent,
-            self.class_weights,
-            self.class_bias,
-            self.member_weights,
-            self.member_bias,
-        ) = views(weights, shape.arrays)
+        self.inputs, self.recurrent, self.classes, self.members = views(weights, shape.arrays)
 
     @classmethod
     def untrained(cls, shape: NetworkShape, frequencies: np.ndarray, seed: int) -> GatedNetwork:
@@ -72,9 +63,9 @@ class GatedNetwork:
         network.recurrent[:] = random.normal(0, 0.1, network.recurrent.shape)
         # An update gate that starts mostly shut lets the state outlast a few tokens.
         network.inputs[1] += 1
-        by_class = frequencies.reshape(shape.classes, shape.class_size, 1)
-        network.class_bias[:] = np.log(by_class.sum(axis=1) / by_class.sum())
-        network.member_bias[:] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        by_class = frequencies.reshape(shape.classes, shape.class_size)
+        network.classes[..., -1] = np.log(by_class.sum(axis=1) / by_class.sum())
+        network.members[..., -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         return network
 
     def log_likelihoods(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -119,25 +110,27 @@ class GatedNetwork:
     ) -> tuple[float, np.ndarray, np.ndarray]:
         """For tokens by step and lane: the mean loss, its gradient, and the state afterwards."""
         slope = GatedNetwork(self.shape, np.zeros_like(self.weights))
-        carried = (previous != END).astype(self.weights.dtype)[..., None]
+        restarts = [np.flatnonzero(tokens == END) for tokens in previous]
         drive, tape = self.inputs.take(previous, axis=1), []
-        states = self._run(drive, state, carried, tape)
+        states = self._run(drive, state, restarts, tape)
         scores, state_slopes = self._predict(states, targets, slope)
 
-        later = np.zeros_like(state)
-        backward = np.ascontiguousarray(self.recurrent.transpose(0, 2, 1))
+        # From here on, ``drive`` holds the slopes at the gates' inputs.
+        later, backward = np.zeros_like(state), self.recurrent.transpose(0, 2, 1).copy()
         for step in reversed(range(len(tape))):
             before, reset, update, echo, candidate = tape[step]
             total = state_slopes[step] + later
-            fresh = total * (1 - update)
+            later = total * update
+            fresh = total - later
             gates = drive[:, step]
-            gates[2] = fresh * (1 - candidate * candidate)
-            gates[1] = fresh * update * (before - candidate)
+            np.multiply(fresh, 1 - candidate * candidate, out=gates[2])
+            np.multiply(fresh, states[step] - candidate, out=gates[1])
             echo_slope = gates[2] * reset
-            gates[0] = echo_slope * echo * (1 - reset)
-            echoes = np.stack([gates[0], gates[1], echo_slope])
-            slope.recurrent += before.T @ echoes
-            later = (total * update + (echoes @ backward).sum(axis=0)) * carried[step]
+            np.multiply(gates[2] - echo_slope, echo, out=gates[0])
+            for gate, gate_slope in enumerate([gates[0], gates[1], echo_slope]):
+                slope.recurrent[gate] += before.T @ gate_slope
+                later += gate_slope @ backward[gate]
+            later[restarts[step]] = 0
 
         hidden = self.shape.hidden
         cells = (previous.astype(np.int64)[..., None] * hidden + np.arange(hidden)).ravel()
@@ -152,19 +145,22 @@ class GatedNetwork:
         self,
         drive: np.ndarray,
         state: np.ndarray,
-        carried: np.ndarray | None = None,
+        restarts: list[np.ndarray] | None = None,
         tape: list | None = None,
     ) -> np.ndarray:
-        """The state after each step. ``carried`` is 0 where a lane begins another text."""
+        """The state after each step. ``restarts`` has the lanes that begin a text at each step."""
         states = np.empty_like(drive[0])
         for step in range(len(states)):
-            if carried is not None:
-                state = state * carried[step]
+            if restarts and len(restarts[step]):
+                state = state.copy()
+                state[restarts[step]] = 0
             echoes = state @ self.recurrent
-            reset, update = 0.5 + 0.5 * np.tanh(0.5 * (drive[:2, step] + echoes[:2]))
-            candidate = np.tanh(drive[2, step] + reset * echoes[2])
+            echoes[:2] += drive[:2, step]
+            reset, update = _sigmoid_in_place(echoes[:2])
+            echo = reset * echoes[2]
+            candidate = np.tanh(drive[2, step] + echo)
             if tape is not None:
-                tape.append((state, reset, update, echoes[2], candidate))
+                tape.append((state, reset, update, echo, candidate))
             state = np.add(candidate, update * (state - candidate), out=states[step])
         return states
 
@@ -178,29 +174,37 @@ class GatedNetwork:
         back[order] = np.arange(len(order))
         edges = pairwise(bounds_of(np.bincount(classes)).tolist())
         runs = [(own, slice(start, end)) for own, (start, end) in enumerate(edges) if start < end]
-        hidden = states.reshape(len(order), -1).take(order, axis=0)
+        hidden = np.ones((len(order), self.shape.hidden + 1), states.dtype)
+        hidden[:, :-1] = states.reshape(len(order), -1).take(order, axis=0)
 
-        by_class = self.class_weights @ hidden.T + self.class_bias
+        by_class = self.classes @ hidden.T
         by_member = np.empty((self.shape.class_size, len(order)), hidden.dtype)
         for own, run in runs:
-            by_member[:, run] = self.member_weights[own] @ hidden[run].T + self.member_bias[own]
+            np.matmul(self.members[own], hidden[run].T, out=by_member[:, run])
         scores = _log_softmax(by_class, classes[order], slope is not None)
         scores += _log_softmax(by_member, members[order], slope is not None)
         scores = scores[back].reshape(targets.shape)
         if slope is None:
             return scores, None
 
-        slope.class_weights[:] = by_class @ hidden
-        slope.class_bias[:] = by_class.sum(axis=1, keepdims=True)
-        state_slopes = by_class.T @ self.class_weights
+        np.matmul(by_class, hidden, out=slope.classes)
+        state_slopes = np.empty((len(order), self.shape.hidden), hidden.dtype)
         for own, run in runs:
             errors = by_member[:, run]
-            slope.member_weights[own] = errors @ hidden[run]
-            slope.member_bias[own] = errors.sum(axis=1, keepdims=True)
-            state_slopes[run] += errors.T @ self.member_weights[own]
+            np.matmul(errors, hidden[run], out=slope.members[own])
+            np.matmul(errors.T, self.members[own, :, :-1], out=state_slopes[run])
+        state_slopes += by_class.T @ self.classes[:, :-1]
         return scores, state_slopes.take(back, axis=0).reshape(states.shape)
 
 
+def _sigmoid_in_place(values: np.ndarray) -> np.ndarray:
+    values *= 0.5
+    np.tanh(values, out=values)
+    values += 1
+    values *= 0.5
+    return values
+
+
 def _log_softmax(logits: np.ndarray, chosen: np.ndarray, leave_errors: bool) -> np.ndarray:
     """The log-probability of the chosen row of each column.
 

@@ -45,8 +45,8 @@ def step_by_step(network, text):
         reset, update = 1 / (1 + np.exp(-given[:2] - echo[:2]))
         state = update * state + (1 - update) * np.tanh(given[2] + reset * echo[2])
         own, member = divmod(token, SHAPE.class_size)
-        by_class = softmax(network.class_weights @ state + network.class_bias[:, 0])
-        by_member = softmax(network.member_weights[own] @ state + network.member_bias[own, :, 0])
+        by_class = softmax(network.classes @ [*state, 1])
+        by_member = softmax(network.members[own] @ [*state, 1])
         total += math.log(by_class[own] * by_member[member])
     return total
 
