@@ -167,15 +167,21 @@ class BytePairTokenizer:
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer: BytePairTokenizer, packed: bool = False, text_column: str = "text"
+    docs: DataFrame,
+    tokenizer: BytePairTokenizer,
+    packed: bool = False,
+    round_trip: bool = False,
+    text_column: str = "text",
 ) -> DataFrame:
     """Add ``n_tokens``, ``token_ids`` and ``token_offsets``, the byte at which each token begins.
 
     The offsets tell which bytes of the text any run of tokens decodes to. Both columns are arrays,
-    or with ``packed`` the little-endian 32-bit integers that trainers read. Texts are encoded whole
-    and without special tokens. A null text has no tokens, and invalid UTF-8 is read as U+FFFD.
-    Equal texts get equal ids. Other columns pass through unless a result replaces them, and no rows
-    give no rows.
+    or with ``packed`` the little-endian 32-bit integers that trainers read. ``round_trip`` also
+    adds ``decoded`` as ``decode_tokens`` would, without sending the ids to Python a second time.
+
+    Texts are encoded whole and without special tokens, and equal texts get equal ids. A null text
+    has no tokens, and invalid UTF-8 is read as U+FFFD. Other columns pass through unless a result
+    replaces them, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -190,10 +196,13 @@ def encode_texts(
             "n_tokens": np.diff(bounds),
             "token_ids": per_text(ids, bounds),
             "token_offsets": per_text(offsets, bounds),
+            "decoded": shared.value.decode(ids, bounds) if round_trip else None,
         }
 
     kind = "binary" if packed else "array<int>"
     schema = f"n_tokens long, token_ids {kind}, token_offsets {kind}"
+    if round_trip:
+        schema += ", decoded binary"
     return with_computed(docs, encode, [F.make_valid_utf8(text_column)], schema, _PIECE_BYTES)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosetally.llm.bpe import BytePairTokenizer, decode_tokens, encode_texts
+from dosetally.llm.bpe import BytePairTokenizer, encode_texts
 from dosetally.llm.embeddings import embedding_groups
 from dosetally.llm.language_model import score_texts, train_language_model
 from dosetally.llm.licences import scan_licences
@@ -89,8 +89,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    tokenizer = BytePairTokenizer.from_file()
-    return decode_tokens(encode_texts(docs, tokenizer, packed=True), tokenizer).select(
+    return encode_texts(docs, BytePairTokenizer.from_file(), packed=True, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

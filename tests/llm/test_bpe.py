@@ -95,6 +95,13 @@ def test_odd_and_long_texts_round_trip_with_offsets(spark, ranks):
         assert slices == expected.decode_tokens_bytes(row.token_ids)
 
 
+def test_packed_ids_decode_alike_at_once_and_later(spark, ranks):
+    tokenizer, expected = BytePairTokenizer(ranks), [(text or "").encode() for text in ODD_TEXTS]
+    encoded = encode_texts(documents(spark, ODD_TEXTS), tokenizer, packed=True, round_trip=True)
+    for rows in (encoded, decode_tokens(encoded.drop("decoded"), tokenizer)):
+        assert [row.decoded for row in by_id(rows)] == expected
+
+
 def test_invalid_text_and_null_ids(spark):
     tokenizer = BytePairTokenizer(BYTES)
     # The text is corrupted on purpose: FF never occurs in UTF-8.
