@@ -60,7 +60,8 @@ def test_every_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, monk
         208: f"x {prose(300, 1005)} y ",
     }
     assert all(row.n_chars == len(row.text) for row in cut.values())
-    assert Counter(row.source for row in mixed.values()) == {"hot": 120, "rare": 44}
+    # The weights are 5 to 2. The rare source's 6 blocks last three periods and two more slots.
+    assert Counter(row.source for row in mixed.values()) == {"hot": (3 * 5 + 2) * 8, "rare": 44}
     decoded = decode_tokens(encoded, BytePairTokenizer.from_file()).collect()
     assert {r.doc_id: r.decoded.decode() for r in decoded} == {n: r.text for n, r in mixed.items()}
 
