@@ -6,7 +6,7 @@ State is kept small in other ways:
 * Jobs by region hold running totals in Spark's state store. That is a row per region and day at
   most, whatever the volume.
 * Jobs by area would need state as large as their result. They use the stored result itself,
-  divided by day. A batch opens only the days that it touches, and shuffles only its own keys' rows.
+  divided by day. A batch rewrites only the days it touches, and shuffles only its own keys' rows.
 
 A job's folder holds both its tables and its checkpoint. Start it on the same folder to resume.
 """
