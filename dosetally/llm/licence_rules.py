@@ -112,13 +112,20 @@ _TEXT_SENTENCES = {
     "zlib_origin": r"the origin of this software must not be misrepresented",
     "unlicense_grant": r"this is free and unencumbered software released into the public domain",
     "unlicense_freedom": r"anyone is free to copy modify publish use compile sell or distribute",
+    "apache_title": r"apache license version 2\.0 january 2004",
+    "apache_terms": r"terms and conditions for use reproduction and distribution",
+    "gpl_2_title": r"gnu general public license version 2 june 1991",
+    "gpl_3_title": r"gnu general public license version 3 29 june 2007",
     "public_domain": r"(?:released|placed|dedicated) (?:in|into|to) the public domain",
 }
 
+# After these words, "license" names no licence of its own.
+_NAMED = "".join(rf"(?<!\b{word} )" for word in ("a", "the", "this", "that", "such", "contributor"))
+
 SENTENCES = {
     **_TEXT_SENTENCES,
     **{f"under_{licence}": pattern for licence, _, pattern in _notices()},
-    UNKNOWN_GRANT: r"under (?:[\w.]+ ){2,9}license|(?<=license )identifier \w+",
+    UNKNOWN_GRANT: rf"under (?:[\w.]+ ){{2,9}}{_NAMED}license|(?<=license )identifier \w+",
 }
 
 _BSD = ("bsd_grant", "bsd_source", "bsd_binary")
@@ -131,6 +138,9 @@ _GRANTS = [
     Rule("ISC", "permissive", ("isc_grant", "isc_notice")),
     Rule("0BSD", "permissive", ("isc_grant", "as_is")),
     Rule("Zlib", "permissive", ("as_is", "no_liability", "zlib_grant", "zlib_origin")),
+    Rule("Apache-2.0", "permissive", ("apache_title", "apache_terms")),
+    Rule("GPL-2.0-only", "copyleft", ("gpl_2_title",)),
+    Rule("GPL-3.0-only", "copyleft", ("gpl_3_title",)),
     Rule("Unlicense", "public_domain", ("unlicense_grant", "unlicense_freedom")),
     *(Rule(licence, kind, (f"under_{licence}",)) for licence, kind, _ in _notices()),
 ]
@@ -150,6 +160,6 @@ RULES = (
 
 # Every sentence worth matching holds one of these, in any case. Other sentences are not looked at.
 CUES = (
-    r"licen[cs]|reserved|permission|software|liable|redistribut|domain|commons"
+    r"licen[cs]|reserved|permission|software|liable|distribut|domain|commons"
     r"|gpl|gfdl|apache|bsd|\bcc|\b[em]pl|under\s+(?:the\s+)?(?:mit|isc|zlib|bsl)"
 )

@@ -49,6 +49,10 @@ CASES = {
     "Name: tool\nLicense: MIT\nAuthor: nobody": ["MIT"],
     "License: GPLv2 or later": ["GPL-2.0-or-later"],
     "The domain identifier is made under license.": [],
+    "Apache License\nVersion 2.0, January 2004\n\nTERMS AND CONDITIONS FOR USE, REPRODUCTION, AND "
+    "DISTRIBUTION\n\nRights granted under the terms of this License last.": ["Apache-2.0"],
+    "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991": ["GPL-2.0-only"],
+    "Given to us under one or more contributor license agreements.": [],
     "Distributed under GPLv2+.": ["GPL-2.0-or-later"],
     "You can modify it under the terms of the GNU Affero General Public License as published by "
     "the Free Software Foundation, either version 3 of the License, or (at your option) any later "
