@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ PIECE_BYTES = 2**19
 
 Columns = Mapping[str, object]
 
+_SHIPPING = Lock()
+
 
 def pieces(batch: pa.RecordBatch, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows, after about ``limit`` bytes or items of its first column."""
@@ -104,9 +107,15 @@ def spare_name(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid5(uuid.NAMESPACE_OID, purpose).hex[:8]}"
 
 
-@cache
 def _ship_library(spark: SparkSession) -> None:
     """Send the library's source to the executors, unless it already came to them as an archive."""
+    # Adding a Python file clears the import caches, which fails if two threads do it at once.
+    with _SHIPPING:
+        _ship_once(spark)
+
+
+@cache
+def _ship_once(spark: SparkSession) -> None:
     package = Path(__file__).parents[1]
     if not package.is_dir():
         return

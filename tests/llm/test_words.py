@@ -1,14 +1,18 @@
 """The array helpers that every text operator rests on."""
 
+import time
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dosetally.llm.batches import pieces
+from dosetally.llm.batches import map_tasks, pieces
 from dosetally.llm.hashing import hash_spans, hash_windows
 from dosetally.llm.words import Words, covered_by
+from dosetally.workspace import side_by_side
 from tests.llm.support import words_of
 
 TEXTS = st.lists(st.none() | st.text("ab é語\t\n\r\v\f\x1c\xa0\x00", max_size=12), max_size=6)
@@ -59,3 +63,11 @@ def test_pieces_keep_every_row_whole():
     texts = ["a" * 6, None, "b" * 6, "c" * 50, "", "d"]
     cut = [piece.column(0).to_pylist() for piece in pieces(pa.record_batch({"t": texts}), 10)]
     assert cut == [texts[:3], texts[3:4], texts[4:]]
+
+
+def test_threads_that_start_together_ship_the_library_once(spark):
+    rows = spark.newSession().range(1)
+    slowly = mock.Mock(side_effect=lambda _: time.sleep(0.5))
+    with mock.patch.object(spark.sparkContext, "addPyFile", slowly):
+        side_by_side(spark, *[lambda: map_tasks(rows, lambda batches: batches, "id long")] * 4)
+    slowly.assert_called_once()
