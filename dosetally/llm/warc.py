@@ -64,10 +64,10 @@ def write_warc(
 ) -> DataFrame:
     """Archive ``page_id``, ``url`` and ``html`` in a new folder, and return where each record lies.
 
-    Of pages with equal payloads, that with the smallest id is a response and the others revisit it;
-    a null id comes last. Null html is an empty payload, and a page without a URL is named by its
-    record. Rows that repeat both id and payload make one record, with their lowest URL. Other
-    columns are ignored, and no pages make an empty folder. ``_SUCCESS`` marks a finished archive.
+    Every row makes a record, repeated or not. Of pages with equal payloads, that with the smallest
+    id, and then the lowest URL, is a response and the others revisit it; a null id comes last. Null
+    html is an empty payload, and a page without a URL is named by its record. Other columns are
+    ignored, and no pages make an empty folder. ``_SUCCESS`` marks a finished archive.
     """
     spark = pages.sparkSession
     place = SharedPath(spark, require_new(spark, folder))
@@ -75,7 +75,7 @@ def write_warc(
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
     rows = rows.withColumn("content", F.sha2("payload", 256))
-    rows = rows.withColumn("record_id", F.md5(F.concat_ws(":", "page_id", "content")))
+    rows = rows.withColumn("record_id", F.md5(F.to_json(F.struct("page_id", "url", "content"))))
     dictionary = _train_dictionary(rows, date, settings)
     target = place.qualified()
 
@@ -84,10 +84,7 @@ def write_warc(
         return _batches(_write_files(records, target, dictionary, date, settings), index_schema)
 
     index_schema = to_arrow_schema(StructType.fromDDL(_INDEX))
-    # The window also sorts each task's records, so a repeated task writes the very same files.
-    copy = F.row_number().over(Window.partitionBy("record_id").orderBy("url"))
-    planned = rows.join(_revisits(rows, settings.min_revisit_bytes), "record_id", "left")
-    planned = planned.withColumn("copy", copy).where("copy = 1").drop("copy", "content")
+    planned = _plan_records(rows, settings.min_revisit_bytes)
     index = checkpoint(map_tasks(planned, write, _INDEX), free_shuffles=True)
     (place / "_SUCCESS").touch()
     return index
@@ -126,17 +123,46 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
-    """The ``original`` of each record that repeats a payload. No payload is shuffled for this."""
-    capture = F.struct(F.col("page_id").isNull().alias("unnumbered"), "page_id", "url", "record_id")
-    eligible = rows.where(F.length("payload") >= min_bytes)
-    captures = checkpoint(eligible.select("content", capture.alias("capture")))
-    counted = captures.groupBy("content").agg(
+def _plan_records(rows: DataFrame, min_bytes: int) -> DataFrame:
+    """The rows with a ``record_id`` of their own, and an ``original`` if they are revisits.
+
+    Each task's records are sorted, so a repeated task writes the very same files.
+    """
+    repeats = _repeats(rows, min_bytes)
+    replaced = repeats.where(F.col("record_id") != F.col("original.record_id"))
+    copy = F.row_number().over(Window.partitionBy("record_id").orderBy("url"))
+    firsts = rows.join(replaced.select("record_id").distinct(), "record_id", "anti")
+    firsts = firsts.withColumn("copy", copy).where("copy = 1").drop("copy", "content")
+    others = repeats.withColumns(
+        {
+            "record_id": F.md5(F.concat_ws(":", "record_id", "row")),
+            "original": F.when(F.col("size") >= min_bytes, F.col("original")),
+        }
+    )
+    return stack([firsts, others.repartition("record_id").sortWithinPartitions("record_id")])
+
+
+def _repeats(rows: DataFrame, min_bytes: int) -> DataFrame:
+    """The rows that repeat an ``original``: its payload, or the whole row if that is small.
+
+    Only small payloads come along. The others are described by their ``size`` and ``sha1``.
+    """
+    size, row = F.length("payload"), F.monotonically_increasing_id().alias("row")
+    unnumbered = F.col("page_id").isNull().alias("unnumbered")
+    captures = rows.select(
+        F.when(size < min_bytes, F.col("record_id")).otherwise(F.col("content")).alias("group"),
+        F.struct(unnumbered, "page_id", "url", "record_id", row).alias("capture"),
+        F.when(size < min_bytes, F.col("payload")).alias("payload"),
+        size.alias("size"),
+        F.unhex(F.sha1("payload")).alias("sha1"),
+    )
+    captures = checkpoint(captures)
+    counted = captures.groupBy("group").agg(
         F.min("capture").alias("original"), F.count("*").alias("n")
     )
-    repeats = captures.join(checkpoint(counted.where("n > 1")), "content")
-    repeats = repeats.select("capture.record_id", "original")
-    return repeats.where(F.col("record_id") != F.col("original.record_id")).distinct()
+    repeats = captures.join(checkpoint(counted.where("n > 1")), "group")
+    repeats = repeats.where(F.col("capture.row") != F.col("original.row"))
+    return repeats.select("capture.*", "original", "payload", "size", "sha1").drop("unnumbered")
 
 
 def _train_dictionary(rows: DataFrame, date: str, settings: ArchiveSettings) -> bytes:
@@ -154,8 +180,10 @@ def _capture(row: dict) -> Capture:
 
 
 def _record(row: dict, date: str) -> bytes:
-    original = row.get("original") and _capture(row["original"])
-    return warc_format.page_record(_capture(row), row["payload"], date, original)
+    if not row.get("original"):
+        return warc_format.response_record(_capture(row), row["payload"], date)
+    original = _capture(row["original"])
+    return warc_format.revisit_record(_capture(row), original, row["size"], row["sha1"], date)
 
 
 def _write_files(

@@ -62,34 +62,25 @@ class Record(NamedTuple):
 
 def payload_digest(payload: bytes) -> str:
     """The SHA-1 of a payload in upper-case base32."""
-    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    return _base32(hashlib.sha1(payload).digest())
 
 
-def page_record(capture: Capture, payload: bytes, date: str, original: Capture | None) -> bytes:
-    """A response, or a revisit that names the original in place of the payload."""
-    block = (
-        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-        f"Content-Length: {len(payload)}\r\n\r\n"
-    ).encode()
+def response_record(capture: Capture, payload: bytes, date: str) -> bytes:
+    """A record that holds a page."""
+    headers = {"WARC-Payload-Digest": f"sha1:{payload_digest(payload)}"}
+    return _record("response", capture, date, headers, _http_head(len(payload)) + payload)
+
+
+def revisit_record(capture: Capture, original: Capture, size: int, sha1: bytes, date: str) -> bytes:
+    """A record that names the original in place of a payload of this size and SHA-1."""
     headers = {
-        "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": f"<{capture.urn}>",
-        "WARC-Date": date,
-        "WARC-Target-URI": capture.target,
-        "WARC-Page-ID": capture.page_id,
-        "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
+        "WARC-Payload-Digest": f"sha1:{_base32(sha1)}",
+        "WARC-Profile": _REVISIT_PROFILE,
+        "WARC-Refers-To": f"<{original.urn}>",
+        "WARC-Refers-To-Target-URI": original.target,
+        "WARC-Refers-To-Date": date,
     }
-    if original:
-        headers["WARC-Profile"] = _REVISIT_PROFILE
-        headers["WARC-Refers-To"] = f"<{original.urn}>"
-        headers["WARC-Refers-To-Target-URI"] = original.target
-        headers["WARC-Refers-To-Date"] = date
-    else:
-        block += payload
-    headers["Content-Type"] = "application/http; msgtype=response"
-    headers["Content-Length"] = len(block)
-    lines = [f"{name}: {value}" for name, value in headers.items() if value is not None]
-    return "\r\n".join([_VERSION, *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
+    return _record("revisit", capture, date, headers, _http_head(size))
 
 
 def train_dictionary(records: Sequence[bytes], size: int, level: int) -> bytes:
@@ -153,3 +144,29 @@ class _Frames(io.RawIOBase):
             if self._frame.eof:
                 self._input, self._frame = self._frame.unused_data, None
         return size
+
+
+def _record(kind: str, capture: Capture, date: str, own: dict[str, str], block: bytes) -> bytes:
+    headers = {
+        "WARC-Type": kind,
+        "WARC-Record-ID": f"<{capture.urn}>",
+        "WARC-Date": date,
+        "WARC-Target-URI": capture.target,
+        "WARC-Page-ID": capture.page_id,
+        **own,
+        "Content-Type": "application/http; msgtype=response",
+        "Content-Length": len(block),
+    }
+    lines = [f"{name}: {value}" for name, value in headers.items() if value is not None]
+    return "\r\n".join([_VERSION, *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
+
+
+def _http_head(size: int) -> bytes:
+    return (
+        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+        f"Content-Length: {size}\r\n\r\n"
+    ).encode()
+
+
+def _base32(digest: bytes) -> str:
+    return base64.b32encode(digest).decode()

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import io
 import struct
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
@@ -57,26 +58,37 @@ def test_odd_pages_round_trip(spark, tmp_path, many_tasks):
     bodies = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n", prose(300_000, 1)]
     urls = [None, "", "https://example.org/é b\r\nWARC-Type: forged"]
     pages = [(n - 3, urls[n % 3], html) for n, html in enumerate(bodies * 2)]
-    pages.append((None, None, "one"))
-    docs = with_clashing_columns(frame(spark, SCHEMA, pages + pages[:15]))
-    write_warc(docs, f"{tmp_path}/odd")
+    pages += [*pages[:15], (None, None, "one")]
+    write_warc(with_clashing_columns(frame(spark, SCHEMA, pages)), f"{tmp_path}/odd")
     records = read_warc(spark, f"{tmp_path}/odd")
-    assert by_id(resolve_revisits(records), "page_id") == list(expected_rows(pages))
+    assert Counter(map(tuple, resolve_revisits(records).collect())) == Counter(expected_rows(pages))
     escaped = "https://example.org/%C3%A9%20b%0D%0AWARC-Type:%20forged"
     assert records.where("page_id = -1").first().url == escaped
 
 
+def test_every_row_is_a_record_and_a_crowd_of_copies_is_spread(spark, tmp_path, many_tasks):
+    pages = [(7, "https://example.org/", "same")] * 400
+    pages += [(None, f"https://example.org/{n}", "same") for n in range(400)]
+    index = write_warc(frame(spark, SCHEMA, pages), f"{tmp_path}/crowd").collect()
+    records = read_warc(spark, f"{tmp_path}/crowd").collect()
+    assert Counter((row.page_id, row.url) for row in records) == Counter(page[:2] for page in pages)
+    assert len({row.record_id for row in records}) == len(pages)
+    assert [row.page_id for row in records if row.record_type == "response"] == [7]
+    assert max(Counter(row.file_name for row in index).values()) < len(pages) / 4
+
+
 def test_small_payloads_are_stored_again_and_folders_are_not_reused(spark, tmp_path):
-    pages = frame(spark, SCHEMA, zip([1, 2, 3, 4], [None] * 4, ["abc", "abc", "éé", "éé"]))
+    pages = frame(spark, SCHEMA, zip([1, 1, 2, 3, 4], [None] * 5, ["abc"] * 3 + ["éé"] * 2))
     write_warc(pages, f"{tmp_path}/small", ArchiveSettings(min_revisit_bytes=4))
     rows = by_id(resolve_revisits(read_warc(spark, f"{tmp_path}/small")), "page_id")
-    assert [row.refers_to for row in rows] == [None, None, None, 3]
+    assert [row.refers_to for row in rows] == [None, None, None, None, 3]
+    assert [row.payload_bytes for row in rows] == [3, 3, 3, 4, 4]
     with pytest.raises(FileExistsError):
         write_warc(pages, f"{tmp_path}/small")
 
 
 def test_a_cut_off_or_damaged_file_is_an_error():
-    record = warc_format.page_record(warc_format.Capture("1" * 32, 1, "a:"), b"body", "today", None)
+    record = warc_format.response_record(warc_format.Capture("1" * 32, 1, "a:"), b"body", "today")
     dictionary = warc_format.train_dictionary([record], 1024, 3)
     one = warc_format.record_compressor(dictionary, 3).compress(record)
     data = warc_format.dictionary_frame(dictionary) + one + one
