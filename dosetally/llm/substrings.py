@@ -32,6 +32,7 @@ from dosetally.llm.words import (
     runs_of,
     sums_between,
 )
+from dosetally.operators.joins import broadcast_if_small
 from dosetally.workspace import checkpoint
 
 _RESULT = (
@@ -73,20 +74,13 @@ def remove_repeated_passages(
 
     A null text has no words and stays null. Texts shorter than the window are never cut, and long
     ones are searched whole. Repeated rows are copies of each other. Ids may be text, null or
-    shared, since a text is known by its id and its checksum. Windows compare by 96-bit hashes.
-    Other columns pass through unless a result replaces them, and no rows give no rows.
+    shared by any number of rows. Windows compare by 96-bit hashes. Other columns pass through
+    unless a result replaces them, and no rows give no rows.
     """
     if window < cover.period:
         raise ValueError(f"a window of {window} words is shorter than the cover's period")
     search = _Search(window, cover)
-    text = F.col(text_column)
-    keys = [F.col("id"), F.col("checksum")]
-    rows = docs.select(
-        text.alias("text"),
-        F.coalesce(F.col(id_column).try_cast("long"), F.xxhash64(id_column)).alias("id"),
-        F.hash(text).alias("checksum"),
-        F.struct("*").alias("row"),
-    )
+    rows, keys = _keyed(docs, id_column, text_column), [F.col("id"), F.col("checksum")]
     anchors = flat_mapped(rows.drop("row"), search.anchors, "hash long, id long, place long")
     lone_anchors = checkpoint(_seen_once(anchors, "lone_anchors"), free_shuffles=True)
     # Both later passes are given the whole row. Spark then shuffles the texts once for the two.
@@ -103,6 +97,24 @@ def remove_repeated_passages(
     return cut.select(*given, *added)
 
 
+def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Each ``text`` and its whole ``row``, known by an ``id`` and a ``checksum``.
+
+    An id that no other row has is enough, and shuffles in a few bytes. Rows that share theirs are
+    known by 96 bits of hash instead, so that only repeated rows have the same key.
+    """
+    number = F.coalesce(F.col(id_column).try_cast("long"), F.xxhash64(id_column)).alias("id")
+    rows = docs.select(F.col(text_column).alias("text"), number, F.struct("*").alias("row"))
+    shared_ids = broadcast_if_small(rows.groupBy("id").count().where("count > 1"))
+    alone = F.col("count").isNull()
+    return rows.join(shared_ids, "id", "left").select(
+        "text",
+        F.when(alone, F.col("id")).otherwise(F.xxhash64("id", "text")).alias("id"),
+        F.when(alone, 0).otherwise(F.hash("text")).alias("checksum"),
+        "row",
+    )
+
+
 def _seen_once(sightings: DataFrame, name: str) -> DataFrame:
     """For each text, the positions of the hashes that occur nowhere else."""
     counted = sightings.groupBy(sightings.drop("id", "place").columns).agg(

@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from dosetally.llm.queries import substring_dedup
 from dosetally.llm.substrings import DifferenceCover, remove_repeated_passages
@@ -64,6 +65,15 @@ def test_repeated_rows_are_copies_but_shared_or_null_ids_are_not(spark, kind, id
     assert [row.n_removed for row in by_id(cut)] == [50, 50, 0, 0, 0, 0]
 
 
+@pytest.mark.parametrize("shared_id", [None, 0])
+def test_texts_that_share_an_id_and_a_short_hash_are_told_apart(spark, shared_id):
+    texts = [f"2f16fd62 {prose(50, 1)}", f"b5d4adb2 {prose(50, 2)}", prose(50, 2)]
+    docs = frame(spark, "doc_id bigint, text string", zip([shared_id, shared_id, 1], texts))
+    assert docs.select(F.hash("text")).distinct().count() == 2
+    removed = {row.text: row.n_removed for row in remove_repeated_passages(docs).collect()}
+    assert removed == dict(zip(texts, [0, 50, 50]))
+
+
 def test_unsound_settings_are_refused(spark):
     with pytest.raises(ValueError, match="no difference cover"):
         DifferenceCover(7, (0, 1, 2))
