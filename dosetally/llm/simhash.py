@@ -25,6 +25,7 @@ from dosetally.llm.batches import Columns, with_computed
 from dosetally.llm.groups import with_component_ids
 from dosetally.llm.hashing import hash_spans
 from dosetally.llm.words import Words
+from dosetally.operators.joins import stack
 from dosetally.session import shuffle_partitions
 from dosetally.workspace import checkpoint
 
@@ -93,37 +94,51 @@ def drop_near_duplicates(
     return ranked.join(firsts, "rank", "semi").dropDuplicates(["rank"]).select("row.*")
 
 
-def close_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
+def close_fingerprints(distinct: DataFrame, max_distance: int, shares: int = 2) -> DataFrame:
     """Verified links among distinct ``fingerprint`` values, enough to connect all close pairs.
 
-    Everything that reaches a variant is close to any fingerprint whose inner ball holds it, so it
-    is linked to the lowest of these, the variant's hub.
+    The variants are shuffled in so many ``shares``, one after another, to need less disk at once.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must lie between 0 and {MAX_DISTANCE} bits")
-    half, odd = divmod(max_distance, 2)
-    fingerprint, hub = F.col("fingerprint"), F.col("hub")
+    pairs = stack(
+        checkpoint(colliding_pairs(distinct, max_distance, share, shares), free_shuffles=True)
+        for share in range(shares)
+    )
+    distance = F.bit_count(F.col("one").bitwiseXOR(F.col("other")))
+    return pairs.distinct().where(distance <= max_distance)
+
+
+def colliding_pairs(distinct: DataFrame, radius: int, share: int, shares: int) -> DataFrame:
+    """Pairs of fingerprints that meet in one share of the variants.
+
+    Everything that reaches a variant is close to any fingerprint whose inner ball holds it, so it
+    is paired with the lowest of these, the variant's hub.
+    """
+    half, odd = divmod(radius, 2)
+    fingerprint, hub, mask = F.col("fingerprint"), F.col("hub"), F.col("mask")
+    in_share = F.pmod(F.xxhash64(fingerprint.bitwiseXOR(mask)), F.lit(shares)) == share
     # Rows multiply by hundreds below, so their present size says little about the tasks needed.
     tasks = shuffle_partitions(distinct.sparkSession)
     spread = distinct.select(fingerprint).repartition(tasks, fingerprint)
     hubs = (
         spread.withColumn("mask", F.explode(_masks(half)))
-        .groupBy(fingerprint.bitwiseXOR(F.col("mask")).alias("variant"))
+        .where(in_share)
+        .groupBy(fingerprint.bitwiseXOR(mask).alias("variant"))
         .agg(F.min(fingerprint).alias("hub"))
     )
 
-    masks, mask = _masks(half + odd), F.col("mask")
+    masks = _masks(half + odd)
+    needed = (F.bit_count(mask) <= half) | (fingerprint.bitwiseAND(mask) == mask)
     ball = spread.select(fingerprint, F.posexplode(masks).alias("mask_no", "mask"))
-    ball = ball.where((F.bit_count(mask) <= half) | (fingerprint.bitwiseAND(mask) == mask))
+    ball = ball.where(needed & in_share)
     # A variant travels as its fingerprint and the number of its mask, which compress far better.
     variant = fingerprint.bitwiseXOR(F.get(masks, "mask_no"))
     # Spark's size estimates ignore the multiplying, and would have it broadcast one of the sides.
     collisions = ball.join(hubs.hint("merge"), (variant == F.col("variant")) & (fingerprint != hub))
-    pairs = collisions.select(
+    return collisions.select(
         F.least(fingerprint, hub).alias("one"), F.greatest(fingerprint, hub).alias("other")
-    )
-    distance = F.bit_count(F.col("one").bitwiseXOR(F.col("other")))
-    return pairs.distinct().where(distance <= max_distance)
+    ).distinct()
 
 
 def _masks(most_bits: int) -> Column:

@@ -10,6 +10,7 @@ import xxhash
 from dosetally.llm.queries import simhash_dedup
 from dosetally.llm.simhash import (
     close_fingerprints,
+    colliding_pairs,
     drop_near_duplicates,
     simhash_groups,
     with_fingerprints,
@@ -61,7 +62,7 @@ def test_ball_hashing_connects_exactly_what_all_pairs_connect(spark, many_tasks,
 
 
 def test_variants_are_never_broadcast_however_few_the_fingerprints_seem(spark):
-    plan = plan_of(close_fingerprints(spark.range(100_000).toDF("fingerprint"), 3))
+    plan = plan_of(colliding_pairs(spark.range(100_000).toDF("fingerprint"), 3, share=0, shares=2))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
