@@ -10,8 +10,8 @@ task's unit of work. It returns link counts and a spanning forest, never the pai
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosetally.llm.batches import Columns, with_computed
+from dosetally.llm.batches import Columns, pieces, with_computed
 from dosetally.llm.groups import with_component_ids
 from dosetally.llm.training import bounded_sample
 from dosetally.llm.words import list_bounds
 from dosetally.operators.joins import broadcast_if_small
 from dosetally.workspace import checkpoint
 
-# The most cosines that a task holds at once.
-_PRODUCTS = 2**20
+# A task holds the cosines of a square of this side at once.
+_TILE = 2**10
+# The most components in a block, which bounds a task's memory however long the vectors are.
+_BLOCK_COMPONENTS = 2**22
 
 
 @dataclass(frozen=True)
@@ -36,16 +38,26 @@ class CellIndex:
 
     There are ``cells`` cells, by default twice the square root of the distinct vectors. They are
     fitted on ``sample_per_cell`` vectors each, but on ``max_sample`` at most; every vector is then
-    assigned. More ``probes``, the cells per vector, find more pairs and shuffle more.
+    assigned. More ``probes``, the cells per vector, find more pairs and shuffle more. A crowded
+    cell is cut into blocks of ``block_rows``, or of fewer if so many would not fit in a task.
     """
 
     cells: int | None = None
     probes: int = 4
-    block_rows: int = 4096
+    block_rows: int | None = None
     sample_per_cell: int = 16
     max_sample: int = 2**17
     iterations: int = 8
 
+    def sized_for(self, vectors: int) -> CellIndex:
+        """The same index, with its open sizes set for so many distinct vectors.
+
+        A member is shuffled once per block of its cell, so a block holds twice the average cell.
+        """
+        cells = self.cells or min(2 * math.isqrt(vectors) + 1, self.max_sample)
+        block_rows = self.block_rows or max(2 * vectors * self.probes // cells, 4 * _TILE)
+        return replace(self, cells=cells, block_rows=block_rows)
+
 
 def embedding_groups(
     vectors: DataFrame,
@@ -75,6 +87,7 @@ def embedding_groups(
     def compare(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         return _compare_blocks(members, threshold, *(part.as_py() for part in key))
 
+    index = index.sized_for(distinct.count())
     assigned = _with_cells(distinct, _fit_centres(distinct, index), index.probes)
     block_pairs = _block_pairs(assigned, index.block_rows).groupBy("cell", "width", "low", "high")
     found = block_pairs.applyInArrow(compare, "node long, root long, n_links long")
@@ -120,27 +133,23 @@ def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1)
 
 
-def _products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The dot products of all left and right rows in strips, each with its first left row."""
-    height = max(_PRODUCTS // max(len(right), 1), 1)
-    for start in range(0, len(left), height):
-        yield start, left[start : start + height] @ right.T
+def _cut(rows: np.ndarray, height: int) -> list[np.ndarray]:
+    return [rows[start : start + height] for start in range(0, len(rows), height)]
 
 
 def _nearest(rows: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    strips = (cosines for _, cosines in _products(rows, centres))
+    strips = (strip @ centres.T for strip in _cut(rows, max(_TILE**2 // len(centres), 1)))
     return np.vstack([np.argpartition(strip, -count)[:, -count:].copy() for strip in strips])
 
 
 def _fit_centres(distinct: DataFrame, index: CellIndex) -> np.ndarray:
-    cells = index.cells or 2 * math.isqrt(distinct.count()) + 1
-    size = min(cells * index.sample_per_cell, index.max_sample)
+    size = min(index.cells * index.sample_per_cell, index.max_sample)
     sample = bounded_sample(distinct.select("vector"), F.col("vector"), size).toArrow()["vector"]
     if not len(sample):
         return np.ones((1, 1), np.float32)
     usual_width = pc.mode(pc.list_value_length(sample))[0]["mode"].as_py()
     units = _unit_rows(sample.combine_chunks(), usual_width).astype(np.float32)
-    return spherical_k_means(units, cells, index.iterations)
+    return spherical_k_means(units, index.cells, index.iterations)
 
 
 def _with_cells(distinct: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
@@ -159,7 +168,9 @@ def _with_cells(distinct: DataFrame, centres: np.ndarray, probes: int) -> DataFr
 def _block_pairs(assigned: DataFrame, block_rows: int) -> DataFrame:
     """Each vector once for every pair of blocks, ``low`` and ``high``, that its own is part of."""
     members = assigned.withColumns({"cell": F.explode("cells"), "width": F.array_size("vector")})
-    blocks = members.groupBy("cell", "width").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    rows = F.least(F.lit(block_rows), F.ceil(_BLOCK_COMPONENTS / F.col("width")))
+    sizes = members.groupBy("cell", "width").count()
+    blocks = sizes.select("cell", "width", F.ceil(F.col("count") / rows).alias("blocks"))
     members = members.join(broadcast_if_small(blocks), ["cell", "width"]).withColumns(
         {
             "block": F.pmod(F.xxhash64("node"), "blocks"),
@@ -175,20 +186,24 @@ def _compare_blocks(
 ) -> pa.Table:
     """For each node linked between two blocks: its root there, and the rows it is linked to."""
     nodes, copies, blocks = (members[name].to_numpy() for name in ("node", "copies", "block"))
-    units = _unit_rows(members["vector"].combine_chunks(), width)
+    vectors = pa.record_batch({"vector": members["vector"].combine_chunks()})
+    units = np.vstack([_unit_rows(piece["vector"], width) for piece in pieces(vectors)])
     cells = pc.list_flatten(members["cells"]).to_numpy().reshape(len(members), -1)
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     n_links, roots = np.zeros(len(members), np.int64), np.arange(len(members))
-    for start, cosines in _products(units[left], units[right]):
-        ours = left[start : start + len(cosines)]
-        close = (cosines >= threshold) & ((low != high) | (ours[:, None] < right))
+    for ours, theirs in product(_cut(left, _TILE), _cut(right, _TILE)):
+        if low == high and ours[0] > theirs[0]:
+            continue
+        close = units[ours] @ units[theirs].T >= threshold
+        if ours[0] == theirs[0]:
+            close = np.triu(close, 1)
         if not close.any():
             continue
         for lower_cell in np.where(cells[ours] < cell, cells[ours], -1).T:
-            for their_cell in cells[right].T.copy():
+            for their_cell in cells[theirs].T.copy():
                 close &= lower_cell[:, None] != their_cell
         rows, columns = np.nonzero(close)
-        ones, others = ours[rows], right[columns]
+        ones, others = ours[rows], theirs[columns]
         np.add.at(n_links, ones, copies[others])
         np.add.at(n_links, others, copies[ones])
         _unite(roots, ones, others)

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from dosetally.llm.embeddings import CellIndex, embedding_groups, spherical_k_means
 from tests.llm.support import by_id, components, with_clashing_columns
@@ -48,6 +49,21 @@ def test_crowds_chains_and_copies_are_counted_once_across_cells_and_blocks(spark
     assert found(spark, rows, CellIndex(cells=5, probes=3, block_rows=64)) == brute_force(rows)
 
 
+@pytest.mark.parametrize("block_rows", [None, 1_300])
+def test_a_cell_of_several_tiles_counts_each_pair_once(spark, block_rows):
+    chance = np.random.default_rng(3)
+    seeds = unit(chance.normal(size=(1_250, 16)))
+    rows = chance.permutation(np.vstack([seeds, turned(seeds, 0.96, chance)]))
+    assert found(spark, rows, CellIndex(cells=1, block_rows=block_rows)) == brute_force(rows)
+
+
+@pytest.mark.parametrize("vectors", [0, 10**4, 10**8, 10**11])
+def test_blocks_grow_with_the_average_cell(vectors):
+    index = CellIndex().sized_for(vectors)
+    assert vectors * index.probes / index.cells < index.block_rows
+    assert 0 < index.cells <= index.max_sample
+
+
 def test_default_index_finds_pairs_at_the_threshold_and_none_below(spark):
     chance = np.random.default_rng(1)
     seeds = unit(chance.normal(size=(1_500, 64)))
