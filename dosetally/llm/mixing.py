@@ -6,7 +6,9 @@ released block with the earliest deadline meets all deadlines, so after any numb
 source is less than one block from its share (Baruah et al., "Proportionate Progress", 1996).
 
 With whole-number weights the schedule repeats once every source has had its weight in blocks. Only
-that period is worked out ahead; each row then finds its own slot by arithmetic.
+that period is worked out ahead; each row then finds its own slot by a join and arithmetic. A period
+can be as long as the corpus, so tasks schedule it in stretches, which add up to the very schedule
+that one pass would give.
 """
 
 from __future__ import annotations
@@ -14,18 +16,20 @@ from __future__ import annotations
 import heapq
 import math
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dosetally.llm.batches import spare_name, with_looked_up
+from dosetally.llm.batches import map_tasks, spare_name, with_looked_up
 from dosetally.operators.joins import broadcast_if_small
 from dosetally.session import shuffle_partitions
 
-# The most slots in a period. It bounds the number of sources, and how finely weights can differ.
-MAX_PERIOD = 2**16
+# Every scheduling task holds the weights of all sources. More sources than this are an error.
+MAX_SOURCES = 2**16
+# The fewest slots that are worth a task. It divides the work and never changes the schedule.
+STRETCH_SLOTS = 2**16
 
 BLOCK_SIZE = 8
 
@@ -57,31 +61,48 @@ def mix_sources(
     source, size = F.col(source_column).cast("string"), _size(size_column)
     supply = _blocks_per_source(docs, source, size, block_size)
     names = sorted((name for name in supply if weights.get(name)), key=lambda n: (n is None, n))
-    turns = pfair_period([int(weights[name]) for name in names])
-    period = sum(map(len, turns))
-    laps = (divmod(supply[name], len(own)) for name, own in zip(names, turns))
-    end = min((lap * period + own[turn] for (lap, turn), own in zip(laps, turns)), default=0)
-
-    offset, own_turns = spare_name("offset"), spare_name("turns")
-    timetable = pa.table(
-        {"source": pa.array(names, pa.string()), own_turns: pa.array(turns, pa.list_(pa.int32()))}
+    shares = _lowest_terms([int(weights[name]) for name in names])
+    blocks, period = [supply[name] for name in names], sum(shares)
+    if any((n // share + 1) * period >= 2**63 for n, share in zip(blocks, shares)):
+        raise ValueError("under these weights the deadlines do not fit in 64 bits")
+
+    spark = docs.sparkSession
+    sources = pa.table(
+        {
+            "source": pa.array(names, pa.string()),
+            "number": pa.array(range(len(names)), pa.int64()),
+            "weight": pa.array(shares, pa.int64()),
+            "blocks": pa.array(blocks, pa.int64()),
+        }
     )
+    sources = spark.createDataFrame(sources)
+    # No block is used twice, so the stream has no more slots than there are blocks.
+    timetable = broadcast_if_small(_timetable(spark, shares, min(period, sum(blocks))))
+    missed = timetable.join(sources, "number").where("turn = blocks % weight")
+    gap = F.min(_divide(F.col("blocks"), F.col("weight")) * period + F.col("slot"))
+    end = missed.agg(F.least(gap, F.lit(sum(blocks)))).first()[0]
+
+    offset, owner, share, own_slot = map(spare_name, ["offset", "owner", "share", "own_slot"])
+    weighted = sources.drop("blocks").toDF("source", owner, share)
+    weight, block = F.col(share), _divide(F.col(offset), F.lit(block_size))
     rows = _with_offsets(docs, offset, source, size, F.xxhash64(F.lit(seed), id_column))
-    rows = with_looked_up(rows, [source], F.broadcast(docs.sparkSession.createDataFrame(timetable)))
-    weight = F.array_size(own_turns)
-    block = _divide(F.col(offset), F.lit(block_size))
-    slot = _divide(block, weight) * period + F.get(own_turns, (block % weight).cast("int"))
+    rows = with_looked_up(rows, [source], F.broadcast(weighted))
+    turn = [F.col(owner), block % weight]
+    rows = with_looked_up(rows, turn, timetable.withColumnRenamed("slot", own_slot))
+    slot = _divide(block, weight) * period + F.col(own_slot)
     slot = F.when(slot < end, slot)
+    # Both factors grow with the corpus, so their product can pass 64 bits.
+    elapsed = block.cast("decimal(19, 0)") * period
     return rows.withColumns(
         {
             "target_weight": F.coalesce(weight / max(period, 1), F.lit(0.0)),
             "block": block,
-            "release_slot": _divide(block * period, weight),
-            "deadline_slot": _divide((block + 1) * period + weight - 1, weight),
+            "release_slot": _divide(elapsed, weight),
+            "deadline_slot": _divide(elapsed + period + weight - 1, weight),
             "slot": slot,
             "mix_position": slot * block_size + F.col(offset) % block_size,
         }
-    ).drop(offset, own_turns)
+    ).drop(offset, owner, share, own_slot)
 
 
 def balanced_weights(
@@ -94,7 +115,7 @@ def balanced_weights(
     """The most even weights under which a mix still uses the share ``keep`` of the corpus.
 
     Small sources are used whole and the largest are cut to a common level, as in Chung et al.,
-    "UniMax", 2023. So no stray source ends the mix early. Shares round down to ``1 / MAX_PERIOD``.
+    "UniMax", 2023. So no stray source ends the mix early. A weight is an exact number of blocks.
     """
     source = F.col(source_column).cast("string")
     supply = _blocks_per_source(docs, source, _size(size_column), block_size)
@@ -106,31 +127,118 @@ def balanced_weights(
 
     least, most = min(supply.values()), max(supply.values())
     level = bisect_left(range(most), keep * used(most), lo=least, key=used)
-    scale = max(used(level), MAX_PERIOD)
-    return {name: min(blocks, level) * MAX_PERIOD // scale for name, blocks in supply.items()}
+    return {name: min(blocks, level) for name, blocks in supply.items()}
 
 
-def pfair_period(weights: Sequence[int]) -> list[list[int]]:
-    """For each positive weight, the slots that its source gets in one period."""
-    common = math.gcd(*weights)
-    weights = [weight // common for weight in weights]
+def pfair_period(
+    weights: Sequence[int], stretch: range | None = None, behind: bytes | None = None
+) -> list[list[int]]:
+    """For each positive weight, the slots that its source gets in one period, or a stretch of it.
+
+    ``behind`` flags the sources that enter the stretch with an earlier block still waiting.
+    """
+    weights = _lowest_terms(weights)
     period = sum(weights)
-    if period > MAX_PERIOD:
-        raise ValueError(f"the weights, in lowest terms, must add up to {MAX_PERIOD} at most")
+    stretch = range(period) if stretch is None else stretch
+    blocks = _next_blocks(weights, stretch.start, behind)
     turns: list[list[int]] = [[] for _ in weights]
-    waiting = [(0, source) for source in range(len(weights))]
+    waiting = sorted((n * period // weights[source], source) for source, n in enumerate(blocks))
     released: list[tuple[int, int]] = []
-    for slot in range(period):
+    for slot in stretch:
         while waiting and waiting[0][0] <= slot:
             _, source = heapq.heappop(waiting)
-            deadline = -(-(len(turns[source]) + 1) * period // weights[source])
+            deadline = -(-(blocks[source] + 1) * period // weights[source])
             heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        turns[source].append(slot)
-        heapq.heappush(waiting, (len(turns[source]) * period // weights[source], source))
+        if released:
+            _, source = heapq.heappop(released)
+            turns[source].append(slot)
+            blocks[source] += 1
+            heapq.heappush(waiting, (blocks[source] * period // weights[source], source))
     return turns
 
 
+def _timetable(spark: SparkSession, weights: Sequence[int], slots: int) -> DataFrame:
+    """For each of a period's first slots, its source's ``number`` and that source's ``turn``.
+
+    Each stretch is first scheduled as if no source were behind. What is left over then tells who
+    really is behind at the start of each, and a second pass gives the true slots.
+    """
+    # Linking the stretches takes a step per source and stretch. This length keeps it to one task's.
+    length = max(STRETCH_SLOTS, math.isqrt(slots * len(weights)))
+    stretches = [range(start, min(start + length, slots)) for start in range(0, slots, length)]
+    behind = [bytes(len(weights))]
+
+    def rehearse(index: int) -> dict[str, list]:
+        return {"index": [index], "left_over": [_left_over(weights, stretches[index])]}
+
+    def schedule(index: int) -> dict[str, list]:
+        firsts = _next_blocks(weights, stretches[index].start, behind[index])
+        turns = pfair_period(weights, stretches[index], behind[index])
+        return {
+            "number": [source for source, own in enumerate(turns) for _ in own],
+            "turn": [first + n for first, own in zip(firsts, turns) for n in range(len(own))],
+            "slot": [slot for own in turns for slot in own],
+        }
+
+    if len(stretches) > 1:
+        rehearsed = _in_tasks(spark, len(stretches) - 1, rehearse, "index long, left_over binary")
+        for index, left_over in sorted(rehearsed.collect()):
+            behind.append(_behind_after(weights, stretches[index], behind[index], left_over))
+    return _in_tasks(spark, len(stretches), schedule, "number long, turn long, slot long")
+
+
+def _left_over(weights: Sequence[int], stretch: range) -> bytes:
+    """Flags for the sources that end a stretch behind even if none begins it so."""
+    firsts, lasts = _next_blocks(weights, stretch.start), _next_blocks(weights, stretch.stop)
+    turns = pfair_period(weights, stretch)
+    return bytes(last - first - len(own) for first, last, own in zip(firsts, lasts, turns))
+
+
+def _behind_after(weights: Sequence[int], stretch: range, behind: bytes, left_over: bytes) -> bytes:
+    """Flags for the sources that end a stretch behind, given those that begin it so.
+
+    A block that is carried in takes the slot of the first less urgent one, which displaces another
+    in turn. So what is left over stays so, and is joined by the least urgent of all other blocks.
+    As all deadlines are met, only a source's latest block can be among them.
+    """
+    period = sum(weights)
+    firsts, lasts = _next_blocks(weights, stretch.start), _next_blocks(weights, stretch.stop)
+    others = [
+        (-(-lasts[source] * period // weight), source)
+        for source, weight in enumerate(weights)
+        if (behind[source] or lasts[source] > firsts[source]) and not left_over[source]
+    ]
+    flags = bytearray(left_over)
+    for _, source in heapq.nlargest(sum(lasts) - stretch.stop - sum(left_over), others):
+        flags[source] = 1
+    return bytes(flags)
+
+
+def _next_blocks(weights: Sequence[int], slot: int, behind: bytes | None = None) -> list[int]:
+    """Each source's first block to be released from a slot on, or the one before if behind."""
+    period, behind = sum(weights), behind or bytes(len(weights))
+    return [-(-slot * weight // period) - late for weight, late in zip(weights, behind)]
+
+
+def _in_tasks(
+    spark: SparkSession, count: int, compute: Callable[[int], dict[str, list]], schema: str
+) -> DataFrame:
+    """The rows that ``compute`` makes of each index below ``count``."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index in batch["id"].to_pylist():
+                yield from pa.table(compute(index)).to_batches(STRETCH_SLOTS)
+
+    tasks = max(min(count, shuffle_partitions(spark)), 1)
+    return map_tasks(spark.range(count, numPartitions=tasks), apply, schema)
+
+
+def _lowest_terms(weights: Sequence[int]) -> list[int]:
+    common = math.gcd(*weights)
+    return [weight // common for weight in weights]
+
+
 def _size(size_column: str | None) -> Column:
     one = F.lit(1).cast("long")
     return F.greatest(F.col(size_column).cast("long"), one) if size_column else one
@@ -143,9 +251,9 @@ def _divide(dividend: Column, divisor: Column) -> Column:
 def _blocks_per_source(
     docs: DataFrame, source: Column, size: Column, block_size: int
 ) -> dict[str | None, int]:
-    totals = docs.groupBy(source).agg(F.sum(size)).limit(MAX_PERIOD + 1).collect()
-    if len(totals) > MAX_PERIOD:
-        raise ValueError(f"there are more than {MAX_PERIOD} sources; group them first")
+    totals = docs.groupBy(source).agg(F.sum(size)).limit(MAX_SOURCES + 1).collect()
+    if len(totals) > MAX_SOURCES:
+        raise ValueError(f"there are more than {MAX_SOURCES} sources; group them first")
     return {name: -(-total // block_size) for name, total in totals}
 
 

@@ -7,7 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dosetally.llm.mixing import MAX_PERIOD, balanced_weights, mix_sources, pfair_period
+from corpus_pipeline import mix_to_weights
+from dosetally.llm import mixing
+from dosetally.llm.mixing import balanced_weights, mix_sources, pfair_period
 from dosetally.llm.queries import source_mix
 from tests.llm.support import by_id, with_clashing_columns
 from tests.support import data_dir, frame
@@ -85,12 +87,46 @@ def test_balanced_weights_cut_only_the_largest_and_survive_a_stray_source(spark)
     assert Counter(slot_order(mix_sources(docs, weights, block_size=1).collect())[:800]) == weights
 
 
-def test_balanced_weights_of_many_blocks_fit_one_period(spark):
-    docs = spark.range(3 * MAX_PERIOD).selectExpr("id AS doc_id", "least(id % 7, 2) AS source")
-    assert MAX_PERIOD - 3 < sum(balanced_weights(docs, block_size=1).values()) <= MAX_PERIOD
+def test_balanced_weights_of_many_blocks_are_exact(spark):
+    docs = spark.range(3 * 2**16).selectExpr("id AS doc_id", "least(id % 7, 2) AS source")
+    assert balanced_weights(docs, block_size=1) == {"0": 28_087, "1": 28_087, "2": 101_113}
 
 
-@pytest.mark.parametrize("weights", [{"a": -1}, {"a": 0.5}, {"a": MAX_PERIOD, "b": 1}])
+def test_a_long_tail_of_small_sources_keeps_its_rows_in_a_large_mix(spark):
+    # 1,000 sources of one block and 500 of three, beside three of 30,000.
+    source = """CASE WHEN id < 8000 THEN concat('tiny', id % 1000)
+        WHEN id < 20000 THEN concat('small', id % 500) ELSE concat('large', id % 3) END"""
+    docs = spark.range(740_000).selectExpr(
+        "id AS doc_id", "'' AS text", "'en' AS lang", f"{source} AS source", "0L AS n_chars"
+    )
+    kept = mix_to_weights(spark, docs, "").select("doc_id").toArrow()["doc_id"].to_pylist()
+    assert sum(doc_id < 20_000 for doc_id in kept) == 20_000
+    assert len(set(kept)) == len(kept) >= 0.8 * 740_000 > 8 * 2**16
+
+
+@pytest.mark.parametrize(
+    "weights", [[997, 1], [400, 299, 100, 7, 1], [301, 150, *[1, 2, 3, 5] * 6], range(1, 30)]
+)
+def test_stretches_add_up_to_the_schedule_of_one_pass(spark, many_tasks, monkeypatch, weights):
+    monkeypatch.setattr(mixing, "STRETCH_SLOTS", 16)
+    sizes = {f"s{number:02}": weight for number, weight in enumerate(weights)}
+    rows = mix_sources(corpus(spark, sizes), sizes, block_size=1).collect()
+    turns = zip(sizes, pfair_period(weights))
+    expected = {(name, block): slot for name, own in turns for block, slot in enumerate(own)}
+    assert {(row.source, row.block): row.slot for row in rows} == expected
+    assert worst_lag(slot_order(rows), sizes) < 1
+
+
+@pytest.mark.parametrize("heavy", [2**16, 2**60])
+def test_a_period_may_be_far_longer_than_the_corpus(spark, heavy):
+    rows = mix_sources(corpus(spark, {"a": 20, "b": 1}), {"a": heavy, "b": 1}, 1).collect()
+    assert {(row.source, row.release_slot, row.slot, row.deadline_slot) for row in rows} == {
+        *(("a", n, n, n + 2) for n in range(20)),
+        ("b", 0, None, heavy + 1),
+    }
+
+
+@pytest.mark.parametrize("weights", [{"a": -1}, {"a": 0.5}, {"a": 2**63, "b": 1}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="weights"):
         mix_sources(corpus(spark, {"a": 1, "b": 1}), weights)
