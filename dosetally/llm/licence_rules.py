@@ -158,8 +158,9 @@ RULES = (
     ),
 )
 
-# Every sentence worth matching holds one of these, in any case. Other sentences are not looked at.
+# Whatever a sentence pattern matches holds one of these once it is folded. Each lies within a word,
+# so no punctuation or line break can hide it. Other sentences are not looked at.
 CUES = (
-    r"licen[cs]|reserved|permission|software|liable|distribut|domain|commons"
-    r"|gpl|gfdl|apache|bsd|\bcc|\b[em]pl|under\s+(?:the\s+)?(?:mit|isc|zlib|bsl)"
+    r"licen[cs]|reserved|permission|software|liable|distribut|domain|commons|gpl|gfdl|apache|bsd"
+    r"|(?:\b|_)(?:cc|[em]pl|bsl|(?:mit|expat|isc|zlib)(?:\b|_))"
 )

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Mapping, Sequence
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -54,9 +54,9 @@ class LicenceRecogniser:
         """The identifiers of a text's sentences in order, with one for each run of others."""
         found = []
         for sentence in filter(None, _SENTENCE_END.split(text)):
-            if self.cues.search(sentence):
-                found += self._known_in(normalise(sentence)) or [OTHER]
-            elif sum(map(str.isalpha, sentence[:80])) > 3:
+            if self.cues.search(_fold(sentence)) and (known := self._known_in(normalise(sentence))):
+                found += known
+            elif _has_four_letters(sentence):
                 found.append(OTHER)
         return [name for name, _ in groupby(found)]
 
@@ -87,7 +87,7 @@ def normalise(sentence: str) -> str:
     if _TAG.match(sentence):
         # Each licence of an expression such as "MIT OR ISC" is granted like the first.
         sentence = re.sub(r" (OR|AND) ", r" \1 under ", sentence)
-    folded = unicodedata.normalize("NFKC", sentence).casefold().replace("licenc", "licens")
+    folded = _fold(sentence).replace("licenc", "licens")
     return _NOT_A_WORD.sub(" ", re.sub(r"(?<=\d)\+", " or later", folded)).strip()
 
 
@@ -113,9 +113,19 @@ def scan_licences(
 
     def scan(texts: pa.Array) -> Columns:
         rows = [describe("")] * len(texts)
-        flagged = pc.match_substring_regex(texts, recogniser.cues.pattern).fill_null(False)
+        folded = pa.array([_fold(text or "") for text in texts.to_pylist()], pa.large_string())
+        flagged = pc.match_substring_regex(folded, recogniser.cues.pattern)
         for row in np.flatnonzero(flagged):
             rows[row] = describe(texts[row].as_py())
         return dict(zip(["licences", "licence", "licence_kind", "licence_sentences"], zip(*rows)))
 
     return with_computed(docs, scan, [F.make_valid_utf8(text_column)], _RESULT)
+
+
+def _fold(text: str) -> str:
+    return unicodedata.normalize("NFKC", text).casefold()
+
+
+def _has_four_letters(sentence: str) -> bool:
+    """Whether a sentence is more than a list's number or a ruled line."""
+    return any(islice(filter(str.isalpha, sentence), 3, None))

@@ -1,7 +1,13 @@
 """Licence recognition, on notices and on excerpts of licence texts. The holders are made up."""
 
+import re
+import string
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from dosetally.llm.licence_rules import CUES, SENTENCES
 from dosetally.llm.licences import LicenceRecogniser, normalise, scan_licences
 from dosetally.llm.queries import licence_scan
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
@@ -72,6 +78,41 @@ def test_sentences_and_their_order_decide_the_licence(text, expected):
     assert [rule.licence for rule in recogniser.match(recogniser.identify(text))] == expected
 
 
+@pytest.mark.parametrize("identifier", SENTENCES)
+@settings(deadline=None, max_examples=30, derandomize=True)
+@given(st.data())
+def test_every_known_sentence_holds_a_cue(identifier, data):
+    alphabet = f"{string.ascii_lowercase}{string.digits} ."
+    sentence = data.draw(st.from_regex(SENTENCES[identifier], fullmatch=True, alphabet=alphabet))
+    for gap in (" ", "_", "\n * "):
+        assert re.search(CUES, sentence.replace(" ", gap))
+
+
+def test_short_names_are_found_in_any_wording(spark):
+    notices = {
+        "Released under Expat.": ["MIT"],
+        "Released under the terms of the MIT.": ["MIT"],
+        'Released under\n * "MIT".': ["MIT"],
+        "Released under ＭＩＴ.": ["MIT"],
+        "Governed by ISC.": ["ISC"],
+        "Subject to zlib.": ["Zlib"],
+        "Subject to BSL1.0.": ["BSL-1.0"],
+        "Shared under _CC0_.": ["CC0-1.0"],
+    }
+    rows = by_id(scan_licences(documents(spark, notices)))
+    assert [row.licences for row in rows] == list(notices.values())
+
+
+@pytest.mark.parametrize(
+    ("clause", "expected"),
+    [("You must pay us", [RESERVED, "NOASSERTION"]), ("iii", ["BSD-2-Clause"])],
+)
+def test_a_clause_interrupts_a_rule_wherever_its_letters_stand(clause, expected):
+    recogniser = LicenceRecogniser()
+    text = f"{BSD_GRANT}{BSD_SOURCE}{'-' * 500} {clause}. {BSD_BINARY}"
+    assert [rule.licence for rule in recogniser.match(recogniser.identify(text))] == expected
+
+
 def test_normalising_keeps_only_words_and_versions():
     assert normalise(' * The “Ｆoo” Licence,\n * v2.0.') == "the foo license v2.0"
 
