@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dosetally.functions.columns import present, sum_or_zero
 from dosetally.operators.joins import broadcast_if_small, stack
 from dosetally.plans.loading.restatements import AREA_DAY
+from dosetally.session import sized_session
 from dosetally.sources.stored import store_snapshot
 from dosetally.sources.tables import read_tables
 from dosetally.workspace import checkpoint, scratch_path, side_by_side
@@ -60,7 +61,10 @@ def build_clean_summary(spark: SparkSession, data_dir: str, output: str | None =
 
     The table is at ``<output>/rows``, and rows without area or day at ``<output>/set_aside``.
     """
-    feeds = read_tables(spark, data_dir, "dose_detail", "dose_summary", "summary_updates")
+    names = "dose_detail", "dose_summary", "summary_updates"
+    feeds = read_tables(spark, data_dir, *names)
+    sized = sized_session(spark, sum(rows.count() for rows in feeds))
+    sized_feeds = read_tables(sized, data_dir, *names)
     output = output or scratch_path(spark, "clean_summary")
     unusable = stack(
         rows.where(~present(*AREA_DAY)).withColumn("source_name", F.lit(name))
@@ -68,7 +72,7 @@ def build_clean_summary(spark: SparkSession, data_dir: str, output: str | None =
     )
     stored, _ = side_by_side(
         spark,
-        lambda: store_snapshot(clean_days(*feeds), f"{output}/rows"),
+        lambda: store_snapshot(clean_days(*sized_feeds), f"{output}/rows", reader=spark),
         lambda: store_snapshot(unusable, f"{output}/set_aside"),
     )
     return stored

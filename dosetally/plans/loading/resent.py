@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dosetally.session import sized_session
 from dosetally.sources.stored import store_snapshot
 from dosetally.sources.tables import read_table
 from dosetally.workspace import scratch_path
@@ -22,5 +23,6 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
 
 def drop_resent_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The detail table, stored without the rows that were sent again."""
-    cleaned = collapse_copies(read_table(spark, data_dir, "dose_detail"))
-    return store_snapshot(cleaned, output or scratch_path(spark, "detail"))
+    sized = sized_session(spark, read_table(spark, data_dir, "dose_detail").count())
+    cleaned = collapse_copies(read_table(sized, data_dir, "dose_detail"))
+    return store_snapshot(cleaned, output or scratch_path(spark, "detail"), reader=spark)

@@ -5,10 +5,14 @@ Every job also runs on a session that the caller made; none changes its settings
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# A dose row that is a group of its own takes about 200 bytes of its task's memory.
+ROWS_PER_TASK = 1_000_000
+
 _SETTINGS = {
     # Adaptive execution sizes the shuffles and splits the partitions of hot join keys.
     "spark.sql.adaptive.enabled": "true",
@@ -49,6 +53,23 @@ def private_session(spark: SparkSession, settings: Mapping[str, object]) -> Spar
     return copy
 
 
+def sized_session(spark: SparkSession, n_rows: int) -> SparkSession:
+    """A session with enough scan and shuffle tasks to group this many mostly distinct rows.
+
+    Spark sizes scans by compressed bytes and never adds partitions to an aggregation, so a task's
+    groups would grow with the table. The given session is returned if it has tasks enough.
+    """
+    tasks, settings = math.ceil(n_rows / ROWS_PER_TASK), {}
+    scans = "spark.sql.files.minPartitionNum"
+    if tasks > int(spark.conf.get(scans, None) or spark.sparkContext.defaultParallelism):
+        settings[scans] = tasks
+    if tasks > shuffle_partitions(spark):
+        settings["spark.sql.shuffle.partitions"] = tasks
+        # Merging also goes by compressed bytes, and would put these partitions together again.
+        settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
+    return private_session(spark, settings) if settings else spark
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with, before any are merged."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

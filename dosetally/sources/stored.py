@@ -203,8 +203,11 @@ class DatedAppendTable(_DividedByDate, AppendTable):
         return [folder for _, folder in self._period_folders()]
 
 
-def store_snapshot(rows: DataFrame, path: str) -> DataFrame:
-    """Make these rows the table at a path, and return them as read back from it."""
-    table = SnapshotTable(rows.sparkSession, path, rows.schema)
+def store_snapshot(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    """Make these rows the table at a path, and return them as read back from it.
+
+    The result belongs to the session ``reader``, or else to that of the rows.
+    """
+    table = SnapshotTable(reader or rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
